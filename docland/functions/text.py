@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Characters that count as white space around a value: the Unicode white
 # space set (ASCII blanks, separators, no-break and typographic spaces).
@@ -24,7 +25,7 @@ def clean_lower(text: Column) -> Column:
     return F.lower(trim_blanks(text))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfc(values: pd.Series) -> pd.Series:
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 

@@ -25,7 +25,9 @@ def recency_key(cursor: str = "updatedAt", exported: str | None = "_exported_at"
     """Ascending sort key that puts the newest version first.
 
     Newest means: greatest cursor (NULL older than any value), then greatest
-    export time, then the smallest ``tie`` text by code point.
+    export time, then the smallest ``tie`` text by code point. Rows still
+    tied are ordered by their payload columns, smallest first (NULL
+    smallest), so the pick never depends on row order.
     """
     key = [_newest_first(F.col(cursor))]
     if exported:
@@ -93,9 +95,9 @@ def merge_current(target: DataFrame, incoming: DataFrame, key: str = "_id",
     newest_in = latest_per_key(incoming.select(*columns), key, order)
     tagged_t = target.select(*columns, F.lit(1).alias("_side"))
     tagged_i = newest_in.select(*columns, F.lit(0).alias("_side"))
-    # Ties between the target row and an incoming version keep the target.
-    return latest_per_key(tagged_t.unionByName(tagged_i), key, order + [-F.col("_side")], columns + ["_side"]) \
-        .drop("_side")
+    # Rows tied on the order are settled by their payload, as in the
+    # current-state table, so merging equals rebuilding from all versions.
+    return latest_per_key(tagged_t.unionByName(tagged_i), key, order, columns + ["_side"]).drop("_side")
 
 
 def mailing_latest(mailings: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -160,3 +160,97 @@ def source_delete_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     campaigns = _campaigns(spark, tables_dir)
     landed = campaign_current_rows(campaigns.where(F.col("_exported_at") < _utc(MERGE_CUTOFF)))
     return detect_source_deletes(landed, campaigns.select("_id")).select("_id", "updatedAt", "_exported_at")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names), used
+# by the tests to check the queries above on real tables.
+# ---------------------------------------------------------------------------
+
+_CURRENT_RANKED = """
+SELECT *, owner.id AS owner_id,
+       row_number() OVER (PARTITION BY _id
+                          ORDER BY updatedAt DESC NULLS LAST, _exported_at DESC NULLS LAST, name ASC NULLS FIRST,
+                                                 owner.id ASC NULLS FIRST, archived ASC NULLS FIRST) AS rn
+FROM campaign_docs
+"""
+
+CAMPAIGN_CURRENT_STATE_SQL = f"""
+WITH ranked AS ({_CURRENT_RANKED}),
+     counts AS (SELECT _id, count(DISTINCT updatedAt) + max(CASE WHEN updatedAt IS NULL THEN 1 ELSE 0 END) AS n
+                FROM campaign_docs GROUP BY _id)
+SELECT r._id, r.updatedAt, r._exported_at, r.name, r.owner_id, r.archived, c.n AS n_versions
+FROM ranked r JOIN counts c ON c._id = r._id
+WHERE r.rn = 1
+"""
+
+CAMPAIGN_CURRENT_ROWS_SQL = f"""
+SELECT _id, updatedAt, _exported_at, name, owner_id, archived FROM ({_CURRENT_RANKED}) WHERE rn = 1
+"""
+
+CAMPAIGN_STEP_CHANNEL_MIX_SQL = f"""
+WITH cur AS (SELECT * FROM ({_CURRENT_RANKED}) WHERE rn = 1),
+     s AS (SELECT _id, unnest(steps) AS st FROM cur)
+SELECT lower(trim(st.channel)) AS channel, count(*) AS n_steps, count(DISTINCT _id) AS n_campaigns
+FROM s WHERE st IS NOT NULL GROUP BY 1
+"""
+
+LATE_CAMPAIGN_VERSIONS_SQL = """
+WITH m AS (SELECT date_trunc('second', max(last_processed_datetime)) AS m
+           FROM last_processed_date WHERE table_name = 'campaign')
+SELECT _id, updatedAt, _exported_at,
+       CAST(floor((epoch_us(_exported_at) - epoch_us(updatedAt)) / 1000000.0) AS BIGINT) AS lateness_seconds,
+       count(*) AS copies
+FROM campaign_docs, m
+WHERE updatedAt < m.m AND _exported_at >= m.m
+GROUP BY _id, updatedAt, _exported_at
+"""
+
+SIBLING_ARRAY_FANOUT_SQL = """
+SELECT _id, updatedAt, n_tags, n_steps, n_days,
+       CAST(greatest(n_tags, 1) AS BIGINT) * greatest(n_steps, 1) * greatest(n_days, 1) AS fanout
+FROM (SELECT _id, updatedAt,
+             coalesce(len(tags), 0) AS n_tags, coalesce(len(steps), 0) AS n_steps,
+             coalesce(json_array_length(settings, '$.window.days'), 0) AS n_days
+      FROM campaign_docs)
+"""
+
+CAMPAIGN_TAG_COUNTS_SQL = f"""
+WITH cur AS (SELECT * FROM ({_CURRENT_RANKED}) WHERE rn = 1),
+     t AS (SELECT _id, lower(trim(nfc_normalize(unnest(tags)))) AS tag FROM cur)
+SELECT tag, count(DISTINCT _id) AS n_campaigns FROM t WHERE tag IS NOT NULL AND tag <> '' GROUP BY tag
+"""
+
+CAMPAIGN_OWNER_FLATTEN_SQL = """
+SELECT _id, updatedAt, owner.id AS owner_id, owner.email AS owner_email, owner.name AS owner_name,
+       owner.geo.city AS owner_geo_city, owner.geo.country AS owner_geo_country
+FROM campaign_docs
+"""
+
+CAMPAIGN_TAGS_EXPLODE_SQL = """
+SELECT _id, updatedAt, unnest(CASE WHEN coalesce(len(tags), 0) = 0 THEN [NULL]::VARCHAR[] ELSE tags END) AS tags
+FROM campaign_docs
+"""
+
+CAMPAIGN_STEPS_EXPLODE_SQL = """
+WITH s AS (SELECT _id, updatedAt, unnest(CASE WHEN coalesce(len(steps), 0) = 0 THEN [NULL] ELSE steps END) AS st
+           FROM campaign_docs)
+SELECT _id, updatedAt, st.n AS steps_n, st.channel AS steps_channel, st.delay_days AS steps_delay_days,
+       st.template_id AS steps_template_id, st.body AS steps_body
+FROM s
+"""
+
+CAMPAIGN_TAGS_TO_SLOTS_SQL = """
+SELECT _id, updatedAt, tags[1] AS tags_other_1, tags[2] AS tags_other_2, tags[3] AS tags_other_3,
+       tags[4] AS tags_other_4
+FROM campaign_docs
+"""
+
+SOURCE_DELETE_DETECTION_SQL = f"""
+WITH before_cut AS (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC NULLS LAST,
+                                                 _exported_at DESC NULLS LAST, name ASC NULLS FIRST,
+                                                 owner.id ASC NULLS FIRST, archived ASC NULLS FIRST) AS rn
+                    FROM campaign_docs WHERE _exported_at < TIMESTAMPTZ '{MERGE_CUTOFF}+00')
+SELECT _id, updatedAt, _exported_at FROM before_cut
+WHERE rn = 1 AND _id NOT IN (SELECT _id FROM campaign_docs WHERE _id IS NOT NULL)
+"""

@@ -142,3 +142,98 @@ def owner_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
 def custom_json_schemas(spark: SparkSession, tables_dir: str):
     """JSON decisions for the contact custom column over the whole table."""
     return infer_json_schemas(_contacts(spark, tables_dir).select("custom"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+# ---------------------------------------------------------------------------
+
+_VALID = "x.invalid = false"
+_PRIMARY = "x.invalid = false AND x.isPrimary = true"
+_OTHER = "x.invalid = false AND x.isPrimary = false"
+
+CONTACT_VALID_EMAILS_SQL = f"SELECT _id, list_filter(emails, lambda x: {_VALID}) AS valid_emails FROM contact_docs"
+
+CONTACT_PRIMARY_EMAIL_SQL = f"""
+SELECT c._id, p.e.value AS emails_primary_value, p.e.isPrimary AS emails_primary_isPrimary,
+       p.e.invalid AS emails_primary_invalid, p.e.type AS emails_primary_type
+FROM contact_docs c
+LEFT JOIN (SELECT _id, unnest(list_filter(emails, lambda x: {_PRIMARY})) AS e FROM contact_docs) p ON p._id = c._id
+"""
+
+
+def _slots_sql(array: str, fields: tuple) -> str:
+    return ", ".join(f"o[{k}].{f} AS {array}_other_{k}_{f}" for k in range(1, 5) for f in fields)
+
+
+CONTACT_OTHER_EMAIL_SLOTS_SQL = f"""
+SELECT _id, {_slots_sql("emails", ("value", "isPrimary", "invalid", "type"))}
+FROM (SELECT _id, list_filter(emails, lambda x: {_OTHER}) AS o FROM contact_docs)
+"""
+
+CONTACT_PHONE_SLOTS_SQL = f"""
+SELECT c._id, p.e.value AS phones_primary_value, p.e.isPrimary AS phones_primary_isPrimary,
+       p.e.invalid AS phones_primary_invalid, p.e.kind AS phones_primary_kind,
+       {_slots_sql("phones", ("value", "isPrimary", "invalid", "kind"))}
+FROM (SELECT _id, list_filter(phones, lambda x: {_OTHER}) AS o FROM contact_docs) c
+LEFT JOIN (SELECT _id, unnest(list_filter(phones, lambda x: {_PRIMARY})) AS e FROM contact_docs) p ON p._id = c._id
+"""
+
+CONTACT_PRIMARY_EMAIL_DUPLICATES_SQL = f"""
+WITH a AS (SELECT DISTINCT id, lower(trim(e.value)) AS email
+           FROM (SELECT id, unnest(list_filter(emails, lambda x: {_PRIMARY})) AS e FROM contact_docs)
+           WHERE e.value IS NOT NULL)
+SELECT email, count(*) AS n_contacts, list_sort(list(id)) AS contact_ids FROM a GROUP BY email HAVING count(*) >= 2
+"""
+
+CONTACT_CAMPAIGN_ENROLLMENT_SQL = """
+WITH e AS (SELECT id, unnest(campaign_ids) AS campaign_id FROM contact_docs)
+SELECT campaign_id, count(DISTINCT id) AS n_contacts,
+       campaign_id IN (SELECT _id FROM campaign_docs WHERE _id IS NOT NULL) AS exported
+FROM e WHERE campaign_id IS NOT NULL GROUP BY campaign_id
+"""
+
+CONTACT_EMAIL_DOMAIN_COUNTS_SQL = f"""
+WITH a AS (SELECT id, lower(trim(e.value)) AS address
+           FROM (SELECT id, unnest(list_filter(emails, lambda x: {_VALID})) AS e FROM contact_docs))
+SELECT string_split(address, '@')[-1] AS domain, count(DISTINCT id) AS n_contacts,
+       count(DISTINCT address) AS n_addresses
+FROM a WHERE address LIKE '%@%' GROUP BY 1
+"""
+
+CONTACT_CUSTOM_PARSE_SQL = """
+SELECT _id, json_extract_string(custom, '$.linkedin') AS custom_linkedin,
+       CAST(json_extract(json_extract_string(custom, '$.prefs'), '$.digest') AS BOOLEAN) AS custom_prefs_digest,
+       json_extract_string(json_extract_string(custom, '$.prefs'), '$.lang') AS custom_prefs_lang,
+       CAST(json_extract(custom, '$.score') AS DOUBLE) AS custom_score,
+       json_extract_string(custom, '$.source') AS custom_source
+FROM contact_docs
+"""
+
+CONTACT_CURSOR_COERCE_SQL = r"""
+SELECT _id, updatedAt, cursor, (updatedAt IS NULL OR cursor IS NOT NULL) AS readable
+FROM (SELECT _id, updatedAt,
+             CASE WHEN regexp_full_match(updatedAt, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+                       THEN TRY_CAST(updatedAt AS TIMESTAMPTZ)
+                  WHEN regexp_full_match(updatedAt, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?')
+                       THEN TRY_CAST(updatedAt || '+00' AS TIMESTAMPTZ)
+                  WHEN regexp_full_match(updatedAt, '\d{1,18}')
+                       THEN CAST(epoch_ms(CAST(updatedAt AS BIGINT)) AS TIMESTAMPTZ) END AS cursor
+      FROM contact_docs)
+"""
+
+OWNER_WORKLOAD_SQL = """
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC NULLS LAST,
+                                                         _exported_at DESC NULLS LAST, name ASC NULLS FIRST,
+                                                 owner.id ASC NULLS FIRST, archived ASC NULLS FIRST) AS rn
+                            FROM campaign_docs) WHERE rn = 1),
+     a AS (SELECT owner.id AS owner_id, count(DISTINCT _id) AS n_campaigns FROM cur GROUP BY 1),
+     b AS (SELECT owner_id, count(DISTINCT id) AS n_contacts FROM contact_docs GROUP BY 1)
+SELECT coalesce(a.owner_id, b.owner_id) AS owner_id, coalesce(n_campaigns, 0) AS n_campaigns,
+       coalesce(n_contacts, 0) AS n_contacts
+FROM a FULL JOIN b ON a.owner_id IS NOT DISTINCT FROM b.owner_id
+"""
+
+PROJECT_CONFIGURED_COLUMNS_SQL = """
+SELECT _id, id, updatedAt, firstName, lastName, owner_id, emails, phones, custom, stage FROM contact_docs
+"""

@@ -56,3 +56,44 @@ def campaign_incremental_filter(spark: SparkSession, tables_dir: str) -> DataFra
     return campaigns.agg(
         F.count_if(selected).alias("selected"), F.count_if(in_second).alias("in_mark_second"),
         F.count_if(below).alias("below_mark"), F.count_if(cursor.isNull()).alias("null_cursor"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+# ---------------------------------------------------------------------------
+
+HIGH_WATER_MARK_PER_TABLE_SQL = """
+SELECT table_name, max(last_processed_datetime) AS mark,
+       CAST(floor(epoch_us(max(last_processed_datetime)) / 1000000.0) AS BIGINT) * 1000 AS mark_ms
+FROM last_processed_date GROUP BY table_name
+"""
+
+HIGH_WATER_MARK_GLOBAL_SQL = """
+SELECT max(last_processed_datetime) AS mark,
+       CAST(floor(epoch_us(max(last_processed_datetime)) / 1000000.0) AS BIGINT) * 1000 AS mark_ms
+FROM last_processed_date
+"""
+
+MARK_EPOCH_MILLIS_SQL = """
+SELECT table_name, last_processed_datetime,
+       CAST(floor(epoch_us(last_processed_datetime) / 1000000.0) AS BIGINT) * 1000 AS mark_ms,
+       CAST(floor(epoch_us(last_processed_datetime) / 1000.0) AS BIGINT) AS exact_ms
+FROM last_processed_date
+"""
+
+CAMPAIGN_INCREMENTAL_FILTER_SQL = """
+WITH m AS (SELECT date_trunc('second', max(last_processed_datetime)) AS m
+           FROM last_processed_date WHERE table_name = 'campaign')
+SELECT count(*) FILTER (WHERE updatedAt >= m.m) AS selected,
+       count(*) FILTER (WHERE updatedAt >= m.m AND updatedAt < m.m + INTERVAL 1 SECOND) AS in_mark_second,
+       count(*) FILTER (WHERE updatedAt < m.m) AS below_mark,
+       count(*) FILTER (WHERE updatedAt IS NULL) AS null_cursor
+FROM campaign_docs, m
+"""
+
+COLUMN_LIST_LOOKUP_SQL = """
+WITH numbered AS (SELECT table_name, column_name, file_row_number AS r
+                  FROM read_parquet(getvariable('table_column_list_path'), file_row_number = true))
+SELECT table_name, column_name, CAST(row_number() OVER (PARTITION BY table_name ORDER BY min(r)) AS INTEGER) AS position
+FROM numbered GROUP BY table_name, column_name
+"""

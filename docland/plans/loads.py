@@ -257,3 +257,141 @@ def write_mode_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spec_for(table: str) -> TableSpec:
     return SOURCES[table][1]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names). The
+# JSON paths spell out the schemas the inference gives on these tables.
+# ---------------------------------------------------------------------------
+
+
+def _mark_sql(table: str) -> str:
+    return (f"(SELECT date_trunc('second', max(last_processed_datetime)) FROM last_processed_date "
+            f"WHERE table_name = '{table}')")
+
+
+def _campaign_flat_sql(where: str, with_all_columns: bool) -> str:
+    extra_head = "createdAt, " if with_all_columns else ""
+    extra_tail = ", archived, custom_fields, _exported_at" if with_all_columns else ""
+    return f"""
+WITH c AS (SELECT * FROM campaign_docs WHERE {where}),
+     t1 AS (SELECT *, unnest(CASE WHEN coalesce(len(tags), 0) = 0 THEN [NULL]::VARCHAR[] ELSE tags END) AS tag FROM c),
+     t2 AS (SELECT *, unnest(CASE WHEN coalesce(len(steps), 0) = 0 THEN [NULL] ELSE steps END) AS st FROM t1),
+     t3 AS (SELECT *, unnest(CASE WHEN coalesce(json_array_length(settings, '$.window.days'), 0) = 0
+                                  THEN [NULL]::BIGINT[]
+                                  ELSE CAST(json_extract(settings, '$.window.days') AS BIGINT[]) END) AS day FROM t2)
+SELECT _id, updatedAt, {extra_head}name, owner.id AS owner_id, owner.email AS owner_email, owner.name AS owner_name,
+       owner.geo.city AS owner_geo_city, owner.geo.country AS owner_geo_country, tag AS tags,
+       st.n AS steps_n, st.channel AS steps_channel, st.delay_days AS steps_delay_days,
+       st.template_id AS steps_template_id, st.body AS steps_body,
+       json_extract_string(settings, '$.cap') AS settings_cap, json_extract_string(settings, '$.mode') AS settings_mode,
+       json_extract_string(settings, '$.startsOn') AS settings_startsOn,
+       CAST(json_extract(json_extract_string(settings, '$.throttle'), '$.burst') AS BOOLEAN) AS settings_throttle_burst,
+       CAST(json_extract(json_extract_string(settings, '$.throttle'), '$.per_hour') AS BIGINT)
+           AS settings_throttle_per_hour,
+       json_extract_string(settings, '$.tz') AS settings_tz, day AS settings_window_days,
+       json_extract_string(settings, '$.window.end') AS settings_window_end,
+       json_extract_string(settings, '$.window.start') AS settings_window_start,
+       integration, notes{extra_tail}
+FROM t3
+"""
+
+
+CAMPAIGN_INCREMENTAL_EXTRACT_SQL = _campaign_flat_sql(f"updatedAt >= {_mark_sql('campaign')}", False)
+CAMPAIGN_FULL_RELOAD_SQL = _campaign_flat_sql("true", False)
+CAMPAIGN_FLATTEN_RECURSIVE_SQL = _campaign_flat_sql("true", True)
+
+
+def _mailing_flat_sql(where: str, with_all_columns: bool, distinct: bool = False) -> str:
+    head = "_id, campaign_id, contact_id, step, state, subject, bodyPreview, sentAt, updatedAt" if with_all_columns \
+        else "_id, campaign_id, contact_id, state, sentAt, updatedAt"
+    tail = ", error, _exported_at" if with_all_columns else ""
+    source = "(SELECT DISTINCT * FROM mailing_docs)" if distinct else "mailing_docs"
+    return f"""
+WITH m AS (SELECT * FROM {source} WHERE {where}),
+     e AS (SELECT *, unnest(CASE WHEN coalesce(len(events), 0) = 0 THEN [NULL] ELSE events END) AS ev FROM m)
+SELECT {head}, ev.type AS events_type, ev.at AS events_at, ev.ua AS events_ua,
+       json_extract_string(headers, '$.list') AS headers_list, json_extract_string(headers, '$.msgId') AS headers_msgId,
+       CAST(json_extract(headers, '$.thread.depth') AS BIGINT) AS headers_thread_depth,
+       json_extract_string(headers, '$.thread.root') AS headers_thread_root,
+       CAST(json_extract(headers, '$."x-prio"') AS BIGINT) AS headers_x_prio{tail}
+FROM e
+"""
+
+
+MAILING_INCREMENTAL_EXTRACT_SQL = _mailing_flat_sql(f"updatedAt >= {_mark_sql('mailing')}", False)
+MAILING_DEDUP_LANDING_SQL = _mailing_flat_sql(f"updatedAt >= {_mark_sql('mailing')}", False, distinct=True)
+MAILING_FLATTEN_RECURSIVE_SQL = _mailing_flat_sql("true", True)
+
+CONTACT_CURSOR_SQL = r"""
+CASE WHEN regexp_full_match(updatedAt, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+          THEN TRY_CAST(updatedAt AS TIMESTAMPTZ)
+     WHEN regexp_full_match(updatedAt, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?')
+          THEN TRY_CAST(updatedAt || '+00' AS TIMESTAMPTZ)
+     WHEN regexp_full_match(updatedAt, '\d{1,18}')
+          THEN CAST(epoch_ms(CAST(updatedAt AS BIGINT)) AS TIMESTAMPTZ) END
+"""
+
+
+def _slot_columns(array: str, fields: tuple) -> str:
+    return ",\n       ".join(f"{array}_o[{k}].{f} AS {array}_other_{k}_{f}" for k in range(1, 5) for f in fields)
+
+
+def _contact_flat_sql(where: str, incremental: bool) -> str:
+    email_fields = ("value", "isPrimary", "invalid", "type")
+    phone_fields = ("value", "isPrimary", "invalid", "kind")
+    head = "_id, id, updatedAt, firstName, lastName, owner_id" if incremental \
+        else "_id, id, updatedAt, createdAt, owner_id, firstName, lastName, company, title"
+    campaign = "" if incremental else "cid AS campaign_ids,"
+    explode_campaigns = "SELECT * FROM u2" if incremental else (
+        "SELECT *, unnest(CASE WHEN coalesce(len(campaign_ids), 0) = 0 THEN [NULL]::VARCHAR[] "
+        "ELSE campaign_ids END) AS cid FROM u2")
+    tail = "stage" if incremental else "stage, optedOut"
+    return f"""
+WITH c AS (SELECT *, {CONTACT_CURSOR_SQL} AS cursor,
+                  list_filter(emails, lambda x: x.invalid = false AND x.isPrimary = true) AS emails_p,
+                  list_filter(emails, lambda x: x.invalid = false AND x.isPrimary = false) AS emails_o,
+                  list_filter(phones, lambda x: x.invalid = false AND x.isPrimary = true) AS phones_p,
+                  list_filter(phones, lambda x: x.invalid = false AND x.isPrimary = false) AS phones_o
+           FROM contact_docs),
+     s AS (SELECT * FROM c WHERE {where}),
+     u1 AS (SELECT *, unnest(CASE WHEN coalesce(len(emails_p), 0) = 0 THEN [NULL] ELSE emails_p END) AS e1 FROM s),
+     u2 AS (SELECT *, unnest(CASE WHEN coalesce(len(phones_p), 0) = 0 THEN [NULL] ELSE phones_p END) AS p1 FROM u1),
+     u3 AS ({explode_campaigns})
+SELECT {head},
+       {", ".join(f"e1.{f} AS emails_primary_{f}" for f in email_fields)},
+       {_slot_columns("emails", email_fields)},
+       {", ".join(f"p1.{f} AS phones_primary_{f}" for f in phone_fields)},
+       {_slot_columns("phones", phone_fields)},
+       {campaign}
+       json_extract_string(custom, '$.linkedin') AS custom_linkedin,
+       CAST(json_extract(json_extract_string(custom, '$.prefs'), '$.digest') AS BOOLEAN) AS custom_prefs_digest,
+       json_extract_string(json_extract_string(custom, '$.prefs'), '$.lang') AS custom_prefs_lang,
+       CAST(json_extract(custom, '$.score') AS DOUBLE) AS custom_score,
+       json_extract_string(custom, '$.source') AS custom_source,
+       {tail}
+FROM u3
+"""
+
+
+CONTACT_INCREMENTAL_EXTRACT_SQL = _contact_flat_sql(f"cursor >= {_mark_sql('contact')}", True)
+CONTACT_FLATTEN_WITH_SLOTS_SQL = _contact_flat_sql("true", False)
+
+CAMPAIGN_PUSHDOWN_SCAN_SQL = f"SELECT * FROM campaign_docs WHERE updatedAt >= {_mark_sql('campaign')}"
+
+_SLICE_COLUMNS = "_id, campaign_id, contact_id, state, updatedAt"
+SINK_APPEND_ROUNDTRIP_SQL = f"SELECT {_SLICE_COLUMNS} FROM mailing_docs"
+SINK_OVERWRITE_ROUNDTRIP_SQL = (f"SELECT {_SLICE_COLUMNS} FROM mailing_docs "
+                                f"WHERE NOT coalesce(_exported_at < TIMESTAMPTZ '{SLICE_BOUNDARY}+00', false)")
+
+LANDING_SCHEMA_ALIGN_SQL = f"""
+SELECT * EXCLUDE (notes), CAST(NULL AS BOOLEAN) AS archived
+FROM ({CAMPAIGN_INCREMENTAL_EXTRACT_SQL})
+"""
+
+WRITE_MODE_CHECK_SQL = """
+SELECT mode, accepted, CASE WHEN accepted THEN (SELECT count(*) FROM table_column_list) ELSE 0 END AS rows_in_target
+FROM (VALUES ('append', true), ('APPEND', true), ('Overwrite', true), ('overwrite', true), ('ignore', false),
+             ('errorifexists', false), ('merge', false), (' append', false), ('', false), (NULL, false))
+     AS modes(mode, accepted)
+"""

@@ -117,3 +117,90 @@ def headers_json_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mailing_flatten_recursive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every mailing document flattened (events exploded, headers parsed)."""
     return flatten(_mailings(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+# ---------------------------------------------------------------------------
+
+_LATEST_MAILINGS = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC, _exported_at DESC) AS rn
+               FROM mailing_docs) WHERE rn = 1
+"""
+
+MAILING_LATEST_STATE_SQL = f"""
+SELECT _id, campaign_id, contact_id, lower(trim(state)) AS state, sentAt, updatedAt FROM ({_LATEST_MAILINGS})
+"""
+
+
+def _typed_count(name: str, wanted: str) -> str:
+    return (f"sum(coalesce(len(list_filter(events, lambda x: lower(trim(x.type)) = '{wanted}')), 0)) "
+            f"AS {name}")
+
+
+MAILING_EVENT_COUNTS_BY_CAMPAIGN_SQL = f"""
+SELECT campaign_id, count(*) AS n_mailings,
+       {", ".join(_typed_count(name, t) for t, name in EVENT_TYPES.items())}
+FROM ({_LATEST_MAILINGS}) GROUP BY campaign_id
+"""
+
+MAILING_DAILY_FUNNEL_SQL = f"""
+WITH s AS (SELECT CAST(sentAt AT TIME ZONE 'UTC' AS DATE) AS day,
+                  list_transform(events, lambda x: lower(trim(x.type))) AS types
+           FROM ({_LATEST_MAILINGS}) WHERE sentAt IS NOT NULL)
+SELECT day, count(*) AS n_sent,
+       count(*) FILTER (WHERE list_contains(types, 'delivered')) AS n_delivered,
+       count(*) FILTER (WHERE list_contains(types, 'open')) AS n_opened,
+       count(*) FILTER (WHERE list_contains(types, 'click')) AS n_clicked,
+       count(*) FILTER (WHERE list_contains(types, 'reply')) AS n_replied,
+       count(*) FILTER (WHERE list_contains(types, 'bounce')) AS n_bounced
+FROM s GROUP BY day
+"""
+
+MAILING_ERROR_SUMMARY_SQL = f"""
+SELECT campaign_id, lower(trim(error)) AS reason, count(*) AS n_mailings
+FROM ({_LATEST_MAILINGS}) WHERE error IS NOT NULL GROUP BY 1, 2
+"""
+
+ORPHAN_MAILINGS_SQL = """
+SELECT campaign_id, count(DISTINCT _id) AS n_mailings, min(sentAt) AS first_sent, max(sentAt) AS last_sent
+FROM mailing_docs
+WHERE campaign_id NOT IN (SELECT _id FROM campaign_docs WHERE _id IS NOT NULL)
+GROUP BY campaign_id
+"""
+
+MAILING_CAMPAIGN_ENRICH_SQL = f"""
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC NULLS LAST,
+                                                         _exported_at DESC NULLS LAST, name ASC NULLS FIRST,
+                                                 owner.id ASC NULLS FIRST, archived ASC NULLS FIRST) AS rn
+                            FROM campaign_docs) WHERE rn = 1)
+SELECT m._id, m.campaign_id, lower(trim(m.state)) AS state, m.sentAt, c.name AS campaign_name, c.owner.id AS owner_id
+FROM ({_LATEST_MAILINGS}) m LEFT JOIN cur c ON c._id = m.campaign_id
+"""
+
+OBJECT_ID_CREATION_TIME_SQL = """
+WITH m AS (SELECT _id, max(sentAt) AS sent_at FROM mailing_docs GROUP BY _id),
+     c AS (SELECT _id, sent_at,
+                  CASE WHEN regexp_full_match(_id, '[0-9a-fA-F]{24}')
+                       THEN to_timestamp(CAST(('0x' || substr(_id, 1, 8)) AS BIGINT)) END AS created
+           FROM m)
+SELECT _id, created, sent_at,
+       CAST(floor((epoch_us(sent_at) - epoch_us(created)) / 1000000.0) AS BIGINT) AS lag_seconds
+FROM c
+"""
+
+HEADERS_JSON_PARSE_SQL = """
+SELECT _id, updatedAt, json_extract_string(headers, '$.list') AS headers_list,
+       json_extract_string(headers, '$.msgId') AS headers_msgId,
+       CAST(json_extract(headers, '$.thread.depth') AS BIGINT) AS headers_thread_depth,
+       json_extract_string(headers, '$.thread.root') AS headers_thread_root,
+       CAST(json_extract(headers, '$."x-prio"') AS BIGINT) AS headers_x_prio
+FROM mailing_docs
+"""
+
+MAILING_EVENTS_HOURLY_SQL = """
+WITH e AS (SELECT DISTINCT _id, lower(trim(ev.type)) AS event_type, ev.at AS at
+           FROM (SELECT _id, unnest(events) AS ev FROM mailing_docs))
+SELECT to_timestamp(floor(epoch(at) / 3600) * 3600) AS window_start, event_type, count(*) AS n_events
+FROM e WHERE event_type IS NOT NULL AND at IS NOT NULL GROUP BY 1, 2
+"""
