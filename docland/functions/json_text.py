@@ -21,6 +21,10 @@ from pyspark.sql.types import (
 )
 
 
+_JSON_BLANKS = " \t\n\r"
+"""White space allowed around a JSON text."""
+
+
 def is_json_object(text: Column) -> Column:
     """True when the whole text, white space aside, is exactly one JSON object.
 
@@ -29,9 +33,15 @@ def is_json_object(text: Column) -> Column:
     the array length closes that gap: one complete value followed by anything
     other than white space either breaks the array or changes its length.
     NULL text gives false.
+
+    A cheap test on the first and last non-blank characters runs first; the
+    parsers only see text that starts with ``{`` and ends with ``}``.
     """
+    bare = F.trim(text, F.lit(_JSON_BLANKS))
+    braced = (F.substring(bare, 1, 1) == F.lit("{")) & (F.substring(bare, -1, 1) == F.lit("}"))
     whole = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.coalesce(F.json_object_keys(text).isNotNull() & whole, F.lit(False))
+    return F.when(braced, F.coalesce(F.json_object_keys(text).isNotNull() & whole, F.lit(False))) \
+        .otherwise(F.lit(False))
 
 
 def parse_object_variant(text: Column) -> Column:
