@@ -270,11 +270,11 @@ def _mark_sql(table: str) -> str:
             f"WHERE table_name = '{table}')")
 
 
-def _campaign_flat_sql(where: str, with_all_columns: bool) -> str:
+def _campaign_flat_sql(where: str, with_all_columns: bool, source: str = "campaign_docs") -> str:
     extra_head = "createdAt, " if with_all_columns else ""
     extra_tail = ", archived, custom_fields, _exported_at" if with_all_columns else ""
     return f"""
-WITH c AS (SELECT * FROM campaign_docs WHERE {where}),
+WITH c AS (SELECT * FROM {source} WHERE {where}),
      t1 AS (SELECT *, unnest(CASE WHEN coalesce(len(tags), 0) = 0 THEN [NULL]::VARCHAR[] ELSE tags END) AS tag FROM c),
      t2 AS (SELECT *, unnest(CASE WHEN coalesce(len(steps), 0) = 0 THEN [NULL] ELSE steps END) AS st FROM t1),
      t3 AS (SELECT *, unnest(CASE WHEN coalesce(json_array_length(settings, '$.window.days'), 0) = 0
