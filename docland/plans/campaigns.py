@@ -210,8 +210,8 @@ SIBLING_ARRAY_FANOUT_SQL = """
 SELECT _id, updatedAt, n_tags, n_steps, n_days,
        CAST(greatest(n_tags, 1) AS BIGINT) * greatest(n_steps, 1) * greatest(n_days, 1) AS fanout
 FROM (SELECT _id, updatedAt,
-             coalesce(len(tags), 0) AS n_tags, coalesce(len(steps), 0) AS n_steps,
-             coalesce(json_array_length(settings, '$.window.days'), 0) AS n_days
+             CAST(coalesce(len(tags), 0) AS INTEGER) AS n_tags, CAST(coalesce(len(steps), 0) AS INTEGER) AS n_steps,
+             CAST(coalesce(json_array_length(settings, '$.window.days'), 0) AS INTEGER) AS n_days
       FROM campaign_docs)
 """
 

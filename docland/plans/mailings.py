@@ -134,8 +134,8 @@ SELECT _id, campaign_id, contact_id, lower(trim(state)) AS state, sentAt, update
 
 
 def _typed_count(name: str, wanted: str) -> str:
-    return (f"sum(coalesce(len(list_filter(events, lambda x: lower(trim(x.type)) = '{wanted}')), 0)) "
-            f"AS {name}")
+    return (f"CAST(sum(coalesce(len(list_filter(events, lambda x: lower(trim(x.type)) = '{wanted}')), 0)) "
+            f"AS BIGINT) AS {name}")
 
 
 MAILING_EVENT_COUNTS_BY_CAMPAIGN_SQL = f"""
@@ -199,8 +199,8 @@ FROM mailing_docs
 """
 
 MAILING_EVENTS_HOURLY_SQL = """
-WITH e AS (SELECT DISTINCT _id, lower(trim(ev.type)) AS event_type, ev.at AS at
+WITH e AS (SELECT DISTINCT _id, lower(trim(ev.type)) AS event_type, ev.at AS event_at
            FROM (SELECT _id, unnest(events) AS ev FROM mailing_docs))
-SELECT to_timestamp(floor(epoch(at) / 3600) * 3600) AS window_start, event_type, count(*) AS n_events
-FROM e WHERE event_type IS NOT NULL AND at IS NOT NULL GROUP BY 1, 2
+SELECT to_timestamp(floor(epoch(event_at) / 3600) * 3600) AS window_start, event_type, count(*) AS n_events
+FROM e WHERE event_type IS NOT NULL AND event_at IS NOT NULL GROUP BY 1, 2
 """
