@@ -15,10 +15,12 @@ rows whose text cannot be read are set aside for quarantine.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docland.functions.timestamps import text_is_readable, text_to_instant
 from docland.operators.flatten import JsonSchemas, flatten, infer_json_schemas
@@ -56,10 +58,13 @@ def select_since(source: DataFrame, spec: TableSpec, mark_micros: int | None) ->
 
 
 def unreadable_cursors(source: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows whose cursor text is present but cannot be read as an instant."""
+    """Key and cursor text of rows whose cursor is present but cannot be read.
+
+    Only the two columns are read, so setting them aside costs a narrow scan.
+    """
     if not spec.cursor_is_text:
-        return source.limit(0)
-    return source.where(~text_is_readable(F.col(spec.cursor)))
+        return source.select(spec.key, spec.cursor).limit(0)
+    return source.select(spec.key, spec.cursor).where(~text_is_readable(F.col(spec.cursor)))
 
 
 def skip_landed(increment: DataFrame, landed: DataFrame, spec: TableSpec, mark_micros: int | None) -> DataFrame:
@@ -79,6 +84,17 @@ def pinned_json_schemas(source: DataFrame, columns: list[str]) -> JsonSchemas:
     return infer_json_schemas(project_configured(source, columns))
 
 
+def json_schemas_to_text(schemas: JsonSchemas) -> str:
+    """Serialise pinned JSON decisions, so recurring loads can reuse them without a scan."""
+    return json.dumps([{"path": list(path), "schema": None if t is None else json.loads(t.json())}
+                       for path, t in sorted(schemas.items())])
+
+
+def json_schemas_from_text(text: str) -> JsonSchemas:
+    return {tuple(e["path"]): None if e["schema"] is None else StructType.fromJson(e["schema"])
+            for e in json.loads(text)}
+
+
 def flatten_increment(increment: DataFrame, spec: TableSpec, columns: list[str], json_schemas: JsonSchemas,
                       infer_missing: bool = True) -> DataFrame:
     """Project to the configured columns and flatten with the pinned schemas."""

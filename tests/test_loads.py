@@ -73,9 +73,8 @@ def test_first_load_takes_everything_then_the_mark_advances(spark, run_dir):
     landed = spark.read.parquet(f"{run_dir}/landing")
     assert landed.columns == ["_id", "updatedAt", "tags"]
     assert result.rows_written == landed.count() == 1 + 2 + 2 + 1
-    stored = marks.read().collect()
-    assert [(r.table_name, r.last_processed_datetime.replace(tzinfo=None)) for r in stored] == [
-        ("campaign", marks.read().select("last_processed_datetime").first()[0].replace(tzinfo=None))]
+    stored = marks.read().select("table_name", F.unix_micros("last_processed_datetime").alias("us")).collect()
+    assert [tuple(r) for r in stored] == [("campaign", result.new_mark_micros)]
     assert result.new_mark_micros == int(_ts("2025-02-01T00:00:00.250").timestamp() * 1_000_000)
 
     # The second run sees the mark floored to 00:00:00 and re-selects c2 (same
@@ -137,3 +136,27 @@ def test_alignment_fills_missing_and_refuses_new_columns(spark):
     aligned = align_to_target(df, target, drop_new=True)
     assert aligned.schema == target
     assert tuple(aligned.first()) == (1, None)
+
+
+def test_pinned_json_schemas_round_trip_as_text(spark):
+    from docland.operators.incremental import json_schemas_from_text, json_schemas_to_text, pinned_json_schemas
+
+    df = spark.createDataFrame([("a", '{"x":1,"y":{"z":"q"}}', "plain")], "_id string, j string, t string")
+    schemas = pinned_json_schemas(df, ["_id", "j", "t"])
+    assert json_schemas_from_text(json_schemas_to_text(schemas)) == schemas
+
+
+def test_a_failing_table_leaves_the_other_loads_intact(spark, sf001):
+    from docland.plans.loads import all_tables_landing_run
+
+    tables = _scratch(spark, "tables")
+    for name in ("campaign_docs", "contact_docs", "mailing_docs", "last_processed_date"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    configured = spark.read.parquet(f"{sf001}/table_column_list.parquet")
+    broken = configured.unionByName(spark.createDataFrame([("contact", "no_such_column")],
+                                                          "table_name string, column_name string"))
+    broken.coalesce(1).write.parquet(f"{tables}/table_column_list.parquet")
+    report = {r.table_name: (r.rows_written, r.new_mark) for r in all_tables_landing_run(spark, tables).collect()}
+    assert report["contact"] == (0, None)
+    assert report["campaign"][0] > 0 and report["campaign"][1] is not None
+    assert report["mailing"][0] > 0 and report["mailing"][1] is not None
