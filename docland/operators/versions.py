@@ -89,15 +89,23 @@ def merge_current(target: DataFrame, incoming: DataFrame, key: str = "_id",
     The newest incoming version of each key is compared with the target row:
     a key absent from the target is inserted, a newer version replaces the
     row, an older or equal one changes nothing, and no target row is deleted.
+
+    Only target rows whose key arrives in the increment take part in the
+    comparison; the others pass through an anti join on the incoming keys,
+    which AQE turns into a broadcast when the key list is measured small, so
+    the bulk of the target is not shuffled.
     """
     order = order or recency_key(tie="name")
     columns = target.columns
     newest_in = latest_per_key(incoming.select(*columns), key, order)
-    tagged_t = target.select(*columns, F.lit(1).alias("_side"))
-    tagged_i = newest_in.select(*columns, F.lit(0).alias("_side"))
+    keys = newest_in.select(key)
+    untouched = target.join(keys, key, "left_anti").select(*columns)
+    touched = target.join(keys, key, "left_semi").select(*columns, F.lit(1).alias("_side"))
     # Rows tied on the order are settled by their payload, as in the
     # current-state table, so merging equals rebuilding from all versions.
-    return latest_per_key(tagged_t.unionByName(tagged_i), key, order, columns + ["_side"]).drop("_side")
+    compared = latest_per_key(touched.unionByName(newest_in.select(*columns, F.lit(0).alias("_side"))), key, order,
+                              columns + ["_side"]).drop("_side")
+    return untouched.unionByName(compared)
 
 
 def mailing_latest(mailings: DataFrame, columns: list[str] | None = None) -> DataFrame:

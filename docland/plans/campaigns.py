@@ -104,10 +104,16 @@ def sibling_array_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def campaign_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current campaigns per tag, tags normalised (NFC, trimmed, lower-cased)."""
+    """Current campaigns per tag, tags normalised (NFC, trimmed, lower-cased).
+
+    Unicode composition has no Spark built-in, so it runs in Python, but only
+    over the distinct raw tag texts (the tag vocabulary), never per tag row;
+    the normalised vocabulary is joined back, broadcast by AQE when small.
+    """
     current = _current_with(spark, tables_dir, ["tags"])
-    tags = current.select("_id", F.explode("tags").alias("tag")).where(F.col("tag").isNotNull())
-    normal = tags.select("_id", clean_lower_nfc(F.col("tag")).alias("tag")).where(F.col("tag") != "")
+    tags = current.select("_id", F.explode("tags").alias("raw")).where(F.col("raw").isNotNull())
+    vocabulary = tags.select("raw").distinct().select("raw", clean_lower_nfc(F.col("raw")).alias("tag"))
+    normal = tags.join(vocabulary, "raw").where(F.col("tag") != "")
     return normal.groupBy("tag").agg(F.count_distinct("_id").alias("n_campaigns"))
 
 

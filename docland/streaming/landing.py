@@ -16,12 +16,15 @@ from pyspark.sql.types import StructType
 from docland.operators.flatten import JsonSchemas
 from docland.operators.incremental import TableSpec, flatten_increment, select_since, unreadable_cursors
 
+MAX_FILES_PER_TRIGGER = 1000
+"""Upper bound on export files per micro-batch, so a backlog is taken in steps."""
+
 DEDUP_WATERMARK = "7 days"
 """How long repeated exports of one version are remembered, in export time."""
 
 
-def read_exports(spark: SparkSession, export_dir: str, schema: StructType, max_files_per_trigger: int | None = None,
-                 fmt: str = "parquet") -> DataFrame:
+def read_exports(spark: SparkSession, export_dir: str, schema: StructType,
+                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, fmt: str = "parquet") -> DataFrame:
     """File stream over an export folder; new files are picked up as they arrive."""
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
