@@ -29,10 +29,15 @@ from docland.sources.control import MarkStore, configured_columns
 
 @dataclass
 class LoadResult:
+    """What one load did, gathered while its data was written."""
+
     table_name: str
     rows_written: int
     new_mark_micros: int | None
     quarantined: int = 0
+    versions_selected: int = 0
+    versions_skipped: int = 0
+    mark_before_micros: int | None = None
 
 
 def run_landing_load(spark: SparkSession, source: DataFrame, spec: TableSpec, column_list: DataFrame,
@@ -60,11 +65,14 @@ def run_landing_load(spark: SparkSession, source: DataFrame, spec: TableSpec, co
         json_schemas = pinned_json_schemas(source, columns)
 
     selected = select_since(source, spec, mark)
-    if skip_landed_versions and checked_mode == "append" and landed is not None:
-        selected = skip_landed(selected, landed, spec, mark)
+    skipping = skip_landed_versions and checked_mode == "append" and landed is not None
+    if skipping:
+        before_skip = Observation(f"{spec.name}_before_skip")
+        selected = skip_landed(selected.observe(before_skip, F.count(F.lit(1)).alias("versions")), landed, spec, mark)
 
     source_stats = Observation(f"{spec.name}_selected")
-    selected = selected.observe(source_stats, F.unix_micros(F.max(spec.cursor_instant())).alias("new_mark"))
+    selected = selected.observe(source_stats, F.unix_micros(F.max(spec.cursor_instant())).alias("new_mark"),
+                                F.count(F.lit(1)).alias("versions"))
     flat = flatten_increment(selected, spec, columns, json_schemas, infer_missing=False)
     flat_stats = Observation(f"{spec.name}_written")
     flat = flat.observe(flat_stats, F.count(F.lit(1)).alias("rows"))
@@ -72,6 +80,8 @@ def run_landing_load(spark: SparkSession, source: DataFrame, spec: TableSpec, co
     flat.write.mode(checked_mode).parquet(landing_path)
     new_mark = source_stats.get.get("new_mark")
     rows = flat_stats.get.get("rows", 0)
+    versions = source_stats.get.get("versions", 0)
+    skipped = before_skip.get.get("versions", 0) - versions if skipping else 0
 
     quarantined = 0
     if quarantine_path is not None and spec.cursor_is_text:
@@ -82,4 +92,4 @@ def run_landing_load(spark: SparkSession, source: DataFrame, spec: TableSpec, co
 
     if marks is not None:
         marks.advance(spec.name, new_mark)
-    return LoadResult(spec.name, rows, new_mark, quarantined)
+    return LoadResult(spec.name, rows, new_mark, quarantined, versions, skipped, mark)

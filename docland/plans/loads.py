@@ -155,18 +155,54 @@ def campaign_full_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.read_landing("campaign")
 
 
-def incremental_runs_converge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly sequence of campaign loads over what had been exported by each month's end."""
-    run = LoadRun(spark, tables_dir, "incremental_runs_converge", with_marks=False)
+def _monthly_campaign_loads(spark: SparkSession, tables_dir: str, name: str) -> tuple[LoadRun, list]:
+    """Campaign loads over what had been exported by the end of each month of exports.
+
+    The first run has no mark and loads everything visible; each later run
+    starts at the floored previous mark and skips versions already landed.
+    Returns the run area and, per run, (window end or None, load result).
+    """
+    run = LoadRun(spark, tables_dir, name, with_marks=False)
     campaigns = read_table(spark, tables_dir, "campaign_docs")
     ends = [r[0] for r in campaigns.select(F.unix_micros(utc_month_start_after(F.col("_exported_at"))).alias("end"))
             .distinct().orderBy("end").collect()]
+    results = []
     for k, end in enumerate(ends):
-        visible = campaigns if k == len(ends) - 1 else campaigns.where(F.col("_exported_at") < mark_literal(end))
-        run.load("campaign", source=visible, skip_landed_versions=True)
+        last = k == len(ends) - 1
+        visible = campaigns if last else campaigns.where(F.col("_exported_at") < mark_literal(end))
+        results.append((None if last else end, run.load("campaign", source=visible, skip_landed_versions=True)))
+    return run, results
+
+
+def incremental_runs_converge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sequence of campaign loads over what had been exported by each month's end."""
+    run, _ = _monthly_campaign_loads(spark, tables_dir, "incremental_runs_converge")
     return run.read_landing("campaign")
 
 
+def landing_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One audit row per run of the monthly campaign load sequence.
+
+    Per run: the export window's end (NULL for the last run, which sees
+    everything), the floored mark it started from, the document versions it
+    selected and landed, those it skipped as already landed, the flat rows it
+    wrote and the mark it left. The figures are observed while each run
+    writes, so auditing costs no extra pass.
+    """
+    _, results = _monthly_campaign_loads(spark, tables_dir, "landing_load_audit")
+    rows, mark = [], None
+    for k, (end, result) in enumerate(results):
+        after = result.new_mark_micros if result.new_mark_micros is not None else mark
+        rows.append((k + 1, end, result.mark_before_micros, result.versions_selected, result.versions_skipped,
+                     result.rows_written, after))
+        mark = after
+    report = spark.createDataFrame(rows, "run int, visible_before bigint, mark_before bigint, versions_selected bigint, "
+                                         "versions_skipped bigint, rows_written bigint, mark_after bigint")
+    return report.select("run", F.timestamp_micros("visible_before").alias("visible_before"),
+                         F.timestamp_micros("mark_before").alias("mark_before"), "versions_selected",
+                         "versions_skipped", "rows_written", F.timestamp_micros("mark_after").alias("mark_after"))
+
+
 def landing_schema_align(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaign increment appended to a landing table with different columns.
 

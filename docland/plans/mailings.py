@@ -109,6 +109,30 @@ def object_id_creation_time(spark: SparkSession, tables_dir: str) -> DataFrame:
                          seconds_between(F.col("sent_at"), created).alias("lag_seconds"))
 
 
+LATE_AFTER_SECONDS = 86_400
+"""A version exported more than this long after its cursor counts as late."""
+
+
+def mailing_export_lateness_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC export day: versions exported, how many arrived late, and how late.
+
+    Lateness is the export time minus the version's cursor, in seconds. The
+    median and 99th percentile come from a quantile sketch (rank error about
+    1/10,000 of the day's rows); the count of late versions and the maximum
+    are exact. This sizes the event-time watermark of the mailing streams.
+    """
+    lateness = (F.unix_micros("_exported_at") - F.unix_micros("updatedAt")) / F.lit(1e6)
+    versions = _mailings(spark, tables_dir).select(utc_date(F.col("_exported_at")).alias("export_day"),
+                                                   lateness.alias("lateness"))
+    quantiles = F.percentile_approx("lateness", F.array(F.lit(0.5), F.lit(0.99)), 10_000)
+    return (versions.groupBy("export_day")
+            .agg(F.count(F.lit(1)).alias("n_versions"),
+                 F.count_if(F.col("lateness") > LATE_AFTER_SECONDS).alias("n_late"),
+                 quantiles.alias("q"), F.max("lateness").alias("max_lateness_seconds"))
+            .select("export_day", "n_versions", "n_late", F.col("q")[0].alias("p50_lateness_seconds"),
+                    F.col("q")[1].alias("p99_lateness_seconds"), "max_lateness_seconds"))
+
+
 def headers_json_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mailing headers JSON flattened into columns for every mailing row."""
     return flatten(_mailings(spark, tables_dir).select("_id", "updatedAt", "headers"))

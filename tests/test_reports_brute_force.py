@@ -358,3 +358,81 @@ def test_all_tables_report_counts_and_marks(spark, sf001):
     got = {r.table_name: (r.rows_written, r.mark_us) for r in loads.all_tables_landing_run(spark, sf001)
            .selectExpr("table_name", "rows_written", "unix_micros(new_mark) AS mark_us").collect()}
     assert got == expected
+
+
+# ---------------------------------------------------------------------------
+# Load audit, export lateness, JSON drift
+# ---------------------------------------------------------------------------
+
+
+def test_load_audit_matches_step_by_step_runs(spark, sf001):
+    con = duck(sf001)
+    ends = [r[0] for r in con.sql(
+        "SELECT DISTINCT date_trunc('month', _exported_at AT TIME ZONE 'UTC') + INTERVAL 1 MONTH AS e "
+        "FROM campaign_docs ORDER BY e").fetchall()]
+    con.execute("CREATE OR REPLACE TEMP TABLE landed AS SELECT _id, updatedAt FROM campaign_docs WHERE false")
+    expected, mark = [], None
+    for k, end in enumerate(ends):
+        visible = "true" if k == len(ends) - 1 else f"_exported_at < TIMESTAMPTZ '{end.isoformat()}+00'"
+        since = visible if mark is None else (
+            f"{visible} AND updatedAt >= date_trunc('second', TIMESTAMPTZ '{mark.isoformat()}')")
+        con.execute(f"CREATE OR REPLACE TEMP TABLE since_mark AS SELECT * FROM campaign_docs c0 WHERE {since}")
+        con.execute("CREATE OR REPLACE TEMP TABLE run_rows AS SELECT * FROM since_mark c0 WHERE NOT EXISTS "
+                    "(SELECT 1 FROM landed l WHERE l._id = c0._id AND l.updatedAt = c0.updatedAt)")
+        selected = con.sql("SELECT count(*) FROM run_rows").fetchall()[0][0]
+        skipped = con.sql("SELECT count(*) FROM since_mark").fetchall()[0][0] - selected
+        written = con.sql(f"SELECT count(*) FROM ({loads._campaign_flat_sql('true', False, 'run_rows')})").fetchall()[0][0]
+        new_mark = con.sql("SELECT max(updatedAt) FROM run_rows").fetchall()[0][0]
+        mark = new_mark if new_mark is not None else mark
+        expected.append((k + 1, selected, skipped if k else 0, written, round(mark.timestamp() * 1_000_000)))
+        con.execute("INSERT INTO landed SELECT _id, updatedAt FROM run_rows WHERE updatedAt IS NOT NULL")
+    got = [tuple(r) for r in loads.landing_load_audit(spark, sf001).selectExpr(
+        "run", "versions_selected", "versions_skipped", "rows_written", "unix_micros(mark_after)").orderBy("run")
+        .collect()]
+    assert got == expected
+
+
+def test_export_lateness_by_day(spark, sf001):
+    from docland.plans import mailings
+
+    rows = _table(sf001, "mailing_docs")
+    by_day: dict = {}
+    for r in rows:
+        day = r["_exported_at"].astimezone(UTC).date()
+        by_day.setdefault(day, []).append((r["_exported_at"] - r["updatedAt"]).total_seconds())
+    got = {r.export_day: r for r in mailings.mailing_export_lateness_by_day(spark, sf001).collect()}
+    assert set(got) == set(by_day)
+    for day, values in by_day.items():
+        r = got[day]
+        values.sort()
+        assert r.n_versions == len(values)
+        assert r.n_late == sum(1 for v in values if v > mailings.LATE_AFTER_SECONDS)
+        assert abs(r.max_lateness_seconds - values[-1]) < 1e-6
+        for q, est in ((0.5, r.p50_lateness_seconds), (0.99, r.p99_lateness_seconds)):
+            rank = sum(1 for v in values if v <= est + 1e-9)
+            assert rank >= math.floor(q * len(values)) - 1
+
+
+def test_json_drift_reports_new_keys_and_type_changes(spark, tmp_path):
+    def ts(text):
+        return dt.datetime.fromisoformat(text).replace(tzinfo=UTC)
+
+    folder = str(tmp_path)
+    spark.createDataFrame([
+        (ts("2025-01-01T00:00:00"), '{"cap":1,"mode":"a"}', None),
+        (ts("2025-07-01T00:00:00"), '{"cap":1.5,"mode":"b","tz":"UTC"}', '{"provider":"p"}'),
+    ], "updatedAt timestamp, settings string, integration string").write.parquet(f"{folder}/campaign_docs.parquet")
+    spark.createDataFrame([("2025-01-01T00:00:00Z", '{"score":1}')], "updatedAt string, custom string") \
+        .write.parquet(f"{folder}/contact_docs.parquet")
+    spark.createDataFrame([(ts("2025-07-01T00:00:00"), '{"list":"x"}')], "updatedAt timestamp, headers string") \
+        .write.parquet(f"{folder}/mailing_docs.parquet")
+    spark.createDataFrame([("campaign", ts("2025-06-01T00:00:00")), ("contact", ts("2025-06-01T00:00:00")),
+                           ("mailing", None)], "table_name string, last_processed_datetime timestamp") \
+        .write.parquet(f"{folder}/last_processed_date.parquet")
+    got = sorted(tuple(r) for r in json_reports.json_schema_drift(spark, folder).collect())
+    assert got == sorted([
+        ("campaign_docs", "settings", "cap", "bigint", "double", "type_change"),
+        ("campaign_docs", "settings", "tz", None, "string", "new_key"),
+        ("campaign_docs", "integration", "provider", None, "string", "new_key"),
+        ("mailing_docs", "headers", "list", None, "string", "new_key"),
+    ])
