@@ -17,9 +17,10 @@ from docland.functions.timestamps import utc_month_start_after
 from docland.operators.incremental import CAMPAIGN, CONTACT, MAILING, TableSpec, incremental_extract, \
     pinned_json_schemas
 from docland.plans.landing import LoadResult, run_landing_load
-from docland.runtime import new_run_dir, read_table
+from docland.runtime import new_run_dir, read_table, table_path
 from docland.sinks.writer import SchemaMismatchError, WriteModeError, append_aligned, write_table
 from docland.sources.control import MarkStore, configured_columns, latest_mark_micros, mark_literal
+from docland.sources.documents import scan_since
 
 log = logging.getLogger(__name__)
 
@@ -67,8 +68,7 @@ def mailing_incremental_extract(spark: SparkSession, tables_dir: str) -> DataFra
 def campaign_pushdown_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaign versions at or after the floored mark, the predicate evaluated by the scan."""
     mark = latest_mark_micros(read_table(spark, tables_dir, "last_processed_date"), "campaign")
-    campaigns = read_table(spark, tables_dir, "campaign_docs")
-    return campaigns if mark is None else campaigns.where(F.col("updatedAt") >= mark_literal(mark))
+    return scan_since(spark, "updatedAt", mark, table_path(tables_dir, "campaign_docs"))
 
 
 class LoadRun:

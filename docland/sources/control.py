@@ -3,7 +3,7 @@
 ``table_column_list(table_name, column_name)`` names the columns to keep per
 target table; ``last_processed_date(table_name, last_processed_datetime)``
 holds the history of load marks. Both are small configuration tables, so
-their values may travel to the driver as plain Python values.
+their values may travel to the Spark driver as plain Python values.
 """
 
 from __future__ import annotations
@@ -73,7 +73,7 @@ def latest_mark_micros(marks: DataFrame, table_name: str | None, floor: bool = T
     when no name is given, as epoch microseconds; floored to the whole second
     by default. None means the table was never loaded (a full load follows).
 
-    Marks stay integers on the driver so no time zone is applied on the way.
+    Marks stay integers on the Spark driver so no time zone is applied on the way.
     """
     scoped = marks if table_name is None else marks.where(F.col("table_name") == F.lit(table_name))
     mark = F.max("last_processed_datetime")

@@ -160,3 +160,18 @@ def test_a_failing_table_leaves_the_other_loads_intact(spark, sf001):
     assert report["contact"] == (0, None)
     assert report["campaign"][0] > 0 and report["campaign"][1] is not None
     assert report["mailing"][0] > 0 and report["mailing"][1] is not None
+
+
+def test_scan_since_reads_json_and_parquet_and_compares_cursors_in_their_type(spark, tmp_path):
+    from docland.sources.documents import scan_since
+
+    folder = str(tmp_path)
+    (tmp_path / "docs.jsonl").write_text('{"_id":"a","ms":1000,"t":"1970-01-01T00:00:02Z"}\n'
+                                         '{"_id":"b","ms":3000,"t":"1970-01-01T00:00:04Z"}\n')
+    by_number = scan_since(spark, "ms", 2_000_000, f"{folder}/docs.jsonl", fmt="json")
+    by_text = scan_since(spark, "t", 3_000_000, f"{folder}/docs.jsonl", fmt="json",
+                         schema="_id string, ms bigint, t string")
+    assert [r._id for r in by_number.collect()] == ["b"]
+    assert [r._id for r in by_text.collect()] == ["b"]
+    with pytest.raises(ValueError):
+        scan_since(spark, "ms", None, f"{folder}/docs.jsonl", fmt="json", pipeline='[{"$match": {}}]')
