@@ -339,3 +339,12 @@ def test_array_type_nested_in_json(spark):
 def test_json_array_leaf_types(spark):
     schemas = infer_json_schemas(_json_frame(spark, ['{"d":[1,2]}']))
     assert schemas[("j",)].fields[0].dataType == ArrayType(LongType(), True)
+
+
+def test_partitioning_does_not_change_the_flat_rows(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/campaign_docs.parquet")
+    schemas = infer_json_schemas(docs)
+    one = flatten(docs.coalesce(1), json_schemas=schemas).withColumn("custom_fields", F.to_json("custom_fields"))
+    many = flatten(docs.repartition(13, "_id"), json_schemas=schemas) \
+        .withColumn("custom_fields", F.to_json("custom_fields"))
+    assert one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
