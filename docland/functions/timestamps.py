@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Accepted textual cursor forms.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 PLAIN_UTC = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
-EPOCH_MILLIS = r"^\d{1,18}$"
+EPOCH_MILLIS = r"^\d{1,15}$"
 
 OBJECT_ID = r"^[0-9a-fA-F]{24}$"
 
@@ -32,6 +32,15 @@ def epoch_millis(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
+MAX_EPOCH_MILLIS = 10**15
+"""Epoch milliseconds beyond this (about year 33,600) are not read as instants."""
+
+
+def millis_to_instant(millis: Column) -> Column:
+    """Epoch milliseconds as an instant; NULL when out of range instead of an overflow error."""
+    return F.when(millis.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), F.timestamp_millis(millis))
+
+
 def text_to_instant(text: Column) -> Column:
     """Read cursor text as an instant; NULL for NULL or unreadable text.
 
@@ -42,7 +51,7 @@ def text_to_instant(text: Column) -> Column:
     return (
         F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
         .when(text.rlike(PLAIN_UTC), F.concat(text, F.lit("Z")).try_cast("timestamp"))
-        .when(text.rlike(EPOCH_MILLIS), F.timestamp_millis(text.try_cast("bigint")))
+        .when(text.rlike(EPOCH_MILLIS), millis_to_instant(text.try_cast("bigint")))
     )
 
 

@@ -217,7 +217,7 @@ FROM (SELECT _id, updatedAt,
                        THEN TRY_CAST(updatedAt AS TIMESTAMPTZ)
                   WHEN regexp_full_match(updatedAt, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?')
                        THEN TRY_CAST(updatedAt || '+00' AS TIMESTAMPTZ)
-                  WHEN regexp_full_match(updatedAt, '\d{1,18}')
+                  WHEN regexp_full_match(updatedAt, '\d{1,15}')
                        THEN TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(CAST(updatedAt AS BIGINT))
                   END AS cursor
       FROM contact_docs)

@@ -24,7 +24,7 @@ from pyspark.sql.types import DataType, LongType, StringType, TimestampType
 
 from docland.functions.json_text import is_json_object, spark_type_from_variant_schema
 from docland.functions.text import trim_blanks
-from docland.functions.timestamps import text_to_instant
+from docland.functions.timestamps import millis_to_instant, text_to_instant
 
 SOURCE_COLUMNS = ("file_name", "line_no")
 
@@ -107,10 +107,10 @@ def unwrap_field(doc: Column, key: str, form: str, dtype: DataType) -> Column:
         return F.coalesce(probe["oid"], plain_text)
     if form == "date":
         return F.coalesce(text_to_instant(probe["date_text"]),
-                          F.timestamp_millis(probe["date_long"].try_cast("bigint")),
+                          millis_to_instant(probe["date_long"].try_cast("bigint")),
                           F.when(F.schema_of_variant(F.variant_get(doc, _path(key), "variant")) == "STRING",
                                  text_to_instant(plain_text)),
-                          F.timestamp_millis(F.try_variant_get(doc, _path(key), "bigint")))
+                          millis_to_instant(F.try_variant_get(doc, _path(key), "bigint")))
     if form == "long":
         return F.coalesce(probe["long"].try_cast("bigint"), F.try_variant_get(doc, _path(key), "bigint"))
     if isinstance(dtype, StringType):

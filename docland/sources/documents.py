@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructType, TimestampNTZType, TimestampType
 
-from docland.functions.timestamps import text_to_instant
+from docland.functions.timestamps import millis_to_instant, text_to_instant
 from docland.sources.control import mark_literal
 
 FILE_FORMATS = ("parquet", "json", "orc", "avro")
@@ -42,7 +42,7 @@ def cursor_instant(column: Column, dtype: DataType) -> Column:
     if isinstance(dtype, TimestampNTZType):
         return column.cast("timestamp")
     if isinstance(dtype, NumericType):
-        return F.timestamp_millis(column.cast("bigint"))
+        return millis_to_instant(column.cast("bigint"))
     if isinstance(dtype, StringType):
         return text_to_instant(column)
     raise TypeError(f"a cursor cannot be of type {dtype.simpleString()}")

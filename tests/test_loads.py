@@ -175,3 +175,9 @@ def test_scan_since_reads_json_and_parquet_and_compares_cursors_in_their_type(sp
     assert [r._id for r in by_text.collect()] == ["b"]
     with pytest.raises(ValueError):
         scan_since(spark, "ms", None, f"{folder}/docs.jsonl", fmt="json", pipeline='[{"$match": {}}]')
+
+
+def test_out_of_range_cursor_text_is_unreadable_rather_than_an_error(spark):
+    df = spark.createDataFrame([("999999999999999",), ("9999999999999999",), ("99999999999999999999",)], "t string")
+    got = [r[0] for r in df.select(text_to_instant(F.col("t")).isNull()).collect()]
+    assert got == [False, True, True]
