@@ -348,3 +348,29 @@ def test_partitioning_does_not_change_the_flat_rows(spark, sf001):
     many = flatten(docs.repartition(13, "_id"), json_schemas=schemas) \
         .withColumn("custom_fields", F.to_json("custom_fields"))
     assert one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
+
+
+_scalars = st.none() | st.booleans() | st.integers(-10**6, 10**6) | st.floats(-1e6, 1e6, allow_nan=False).map(
+    lambda f: f if f != int(f) else f + 0.5) | st.text("abcxyz ", max_size=5)
+_values = st.recursive(_scalars, lambda inner: st.lists(inner, max_size=3)
+                       | st.dictionaries(st.sampled_from(["a", "b", "c"]), inner, max_size=3), max_leaves=8)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.dictionaries(st.sampled_from(["k", "m", "n", "x-y"]), _values, max_size=4), min_size=1, max_size=5))
+def test_json_inference_matches_a_python_merge(spark, documents):
+    from tests.json_model import _leaves, _merge, _type_of
+
+    merged = "null"
+    for doc in documents:
+        merged = _merge(merged, _type_of(doc))
+    expected: list = []
+    _leaves(merged, "", expected)
+    df = spark.createDataFrame([(i, json.dumps(d)) for i, d in enumerate(documents)], "id int, j string")
+    schema = infer_json_schemas(df).get(("j",))
+    got: list = []
+    if schema is not None and schema.fields:
+        from docland.plans.json_reports import _leaf_types
+
+        _leaf_types(schema, "", got)
+    assert sorted(got) == sorted(expected)
