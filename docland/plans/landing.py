@@ -44,14 +44,14 @@ def run_landing_load(spark: SparkSession, source: DataFrame, spec: TableSpec, co
                      marks: MarkStore | None, landing_path: str, mode: str = "append",
                      json_schemas: JsonSchemas | None = None, skip_landed_versions: bool = False,
                      quarantine_path: str | None = None, use_mark: bool = True,
-                     landed: DataFrame | None = None) -> LoadResult:
+                     landed: DataFrame | None = None, columns: list[str] | None = None) -> LoadResult:
     """One load of ``spec`` from ``source`` into the file table at ``landing_path``.
 
     * the write mode is checked before anything else happens;
     * the mark is the latest non-NULL mark of the table floored to the second
       (no mark, or ``use_mark=False``: every row, NULL cursors included);
-    * columns are the configured ones, JSON schemas are pinned to the whole
-      source unless given;
+    * columns are the configured ones (read from ``column_list`` unless
+      given), JSON schemas are pinned to the whole source unless given;
     * with ``skip_landed_versions``, (key, cursor) pairs already in ``landed``
       (the landing table's current rows) are dropped before flattening;
     * unreadable text cursors go to ``quarantine_path`` when given;
@@ -59,7 +59,8 @@ def run_landing_load(spark: SparkSession, source: DataFrame, spec: TableSpec, co
       cursor; an empty increment leaves it alone.
     """
     checked_mode = check_write_mode(mode)
-    columns = configured_columns(column_list, spec.name)
+    if columns is None:
+        columns = configured_columns(column_list, spec.name)
     mark = marks.latest_floored(spec.name) if (marks is not None and use_mark) else None
     if json_schemas is None:
         json_schemas = pinned_json_schemas(source, columns)

@@ -82,14 +82,20 @@ class LoadRun:
             read_table(spark, tables_dir, "last_processed_date") if with_marks else None)
         self.column_list = read_table(spark, tables_dir, "table_column_list")
         self._schemas: dict = {}
+        self._columns: dict = {}
         self._written: set = set()
 
+    def columns(self, table: str) -> list[str]:
+        """Configured columns of a table, read once per run area."""
+        if table not in self._columns:
+            self._columns[table] = configured_columns(self.column_list, SOURCES[table][1].name)
+        return self._columns[table]
+
     def json_schemas(self, table: str):
         """JSON decisions pinned to the whole source table, inferred once per run."""
         if table not in self._schemas:
-            source_name, spec = SOURCES[table]
-            full = read_table(self.spark, self.tables_dir, source_name)
-            self._schemas[table] = pinned_json_schemas(full, configured_columns(self.column_list, spec.name))
+            full = read_table(self.spark, self.tables_dir, SOURCES[table][0])
+            self._schemas[table] = pinned_json_schemas(full, self.columns(table))
         return self._schemas[table]
 
     def landing(self, table: str) -> str:
@@ -102,6 +108,7 @@ class LoadRun:
         source_name, spec = SOURCES[table]
         full = read_table(self.spark, self.tables_dir, source_name)
         kwargs.setdefault("json_schemas", self.json_schemas(table))
+        kwargs.setdefault("columns", self.columns(table))
         if kwargs.get("skip_landed_versions") and table in self._written:
             kwargs["landed"] = self.read_landing(table)
         result = run_landing_load(self.spark, full if source is None else source, spec, self.column_list,
