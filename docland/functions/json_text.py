@@ -181,8 +181,3 @@ def spark_type_from_variant_schema(text: str | None) -> DataType | None:
     if text is None:
         return None
     return _to_spark(_TypeText(text).read())
-
-
-def simple_type_name(dtype: DataType) -> str:
-    """Spark's simple form of a type, e.g. ``array<bigint>``."""
-    return dtype.simpleString()

@@ -34,7 +34,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from docland.functions.json_text import is_json_object, spark_type_from_variant_schema
 
@@ -362,9 +362,3 @@ def flatten_struct(df: DataFrame, column: str) -> DataFrame:
         else:
             cols.append(col_ref(f.name))
     return df.select(*cols)
-
-
-def has_nested(schema: StructType) -> bool:
-    """True when some column is still a struct or an array (maps are leaves)."""
-    return any(isinstance(f.dataType, (StructType, ArrayType)) and not isinstance(f.dataType, MapType)
-               for f in schema.fields)

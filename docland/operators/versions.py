@@ -55,9 +55,6 @@ def version_counts(df: DataFrame, key: str, cursor: str) -> DataFrame:
         (F.count_distinct(F.col(cursor)) + F.max(F.col(cursor).isNull().cast("int"))).alias("n_versions"))
 
 
-CURRENT_STATE_COLUMNS = ["_id", "updatedAt", "_exported_at", "name", "owner_id", "archived"]
-
-
 def campaign_current_rows(campaigns: DataFrame) -> DataFrame:
     """Latest version of each campaign (cursor, then export time, then name)."""
     shaped = campaigns.select("_id", "updatedAt", "_exported_at", "name",

@@ -33,12 +33,6 @@ def mark_epoch_millis(spark: SparkSession, tables_dir: str) -> DataFrame:
                         epoch_millis(ts).alias("exact_ms"))
 
 
-def latest_marks_by_query(marks: DataFrame) -> DataFrame:
-    """Latest non-NULL mark per table, as the control database's query returns it."""
-    return (marks.where(F.col("last_processed_datetime").isNotNull())
-            .groupBy("table_name").agg(F.max("last_processed_datetime").alias("last_processed_datetime")))
-
-
 def campaign_incremental_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of campaign versions selected by the floored mark, in its second, below it, without cursor."""
     mark = latest_mark_micros(read_table(spark, tables_dir, "last_processed_date"), "campaign")

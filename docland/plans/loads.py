@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from docland.functions.timestamps import utc_month_start_after
-from docland.operators.incremental import CAMPAIGN, CONTACT, MAILING, TableSpec, incremental_extract, \
+from docland.operators.incremental import CAMPAIGN, CONTACT, MAILING, incremental_extract, \
     pinned_json_schemas
 from docland.plans.landing import LoadResult, run_landing_load
 from docland.runtime import new_run_dir, read_table, table_path
@@ -298,8 +298,6 @@ def write_mode_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "mode string, accepted boolean, rows_in_target bigint")
 
 
-def spec_for(table: str) -> TableSpec:
-    return SOURCES[table][1]
 
 
 # ---------------------------------------------------------------------------

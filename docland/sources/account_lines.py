@@ -26,9 +26,6 @@ from docland.functions.json_text import is_json_object, spark_type_from_variant_
 from docland.functions.text import trim_blanks
 from docland.functions.timestamps import millis_to_instant, text_to_instant
 
-SOURCE_COLUMNS = ("file_name", "line_no")
-
-
 def _path(key: str, *inner: str) -> str:
     parts = [key, *inner]
     return "$" + "".join("['" + p.replace("\\", "\\\\").replace("'", "\\'") + "']" for p in parts)

@@ -46,7 +46,10 @@ def land_stream(stream: DataFrame, spec: TableSpec, columns: list[str], json_sch
 
     With ``drop_repeated_versions`` a version (key, cursor) lands once: the
     state remembers versions seen within the export-time watermark, and the
-    export time is part of the state key so old entries are dropped.
+    export time is part of the state key so old entries are dropped. Repeats
+    of a version carry the same export time; a row more than the watermark
+    behind the newest export seen is late and dropped, which a stream read
+    in export-time order does not produce.
     """
     selected = select_since(stream, spec, mark_micros)
     if drop_repeated_versions:
