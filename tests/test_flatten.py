@@ -374,3 +374,12 @@ def test_json_inference_matches_a_python_merge(spark, documents):
 
         _leaf_types(schema, "", got)
     assert sorted(got) == sorted(expected)
+
+
+@pytest.mark.parametrize("table, spread", [("campaign_docs", []), ("mailing_docs", []),
+                                           ("contact_docs", ["emails", "phones"])])
+def test_no_struct_or_array_survives_and_a_second_pass_changes_nothing(spark, sf001, table, spread):
+    flat = flatten(spark.read.parquet(f"{sf001}/{table}.parquet"), spread=spread)
+    assert not [f.name for f in flat.schema.fields if isinstance(f.dataType, (StructType, ArrayType))]
+    again = flatten(flat)
+    assert again.schema == flat.schema
