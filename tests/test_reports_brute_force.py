@@ -373,3 +373,37 @@ def test_json_drift_reports_new_keys_and_type_changes(spark, tmp_path):
         ("campaign_docs", "integration", "provider", None, "string", "new_key"),
         ("mailing_docs", "headers", "list", None, "string", "new_key"),
     ])
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_quarantine_report_matches_python(spark, which):
+    import re
+
+    from docland.plans.quarantine import load_quarantine_report
+
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    forms = [r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})",
+             r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?", r"\d{1,15}"]
+
+    def readable(text):
+        if not any(re.fullmatch(f, text) for f in forms):
+            return False
+        if text.isdigit():
+            return True
+        try:
+            _instant(text if "T" in text else text.replace(" ", "T") + "Z")
+            return True
+        except ValueError:
+            return False
+
+    expected = Counter()
+    for row in _table(tables_dir, "contact_docs"):
+        if row["updatedAt"] is not None and not readable(row["updatedAt"]):
+            expected[("contact_docs", row["_id"], row["updatedAt"], "unreadable_cursor")] += 1
+    for row in _table(tables_dir, "account_export_lines"):
+        text = row["line"].lstrip("﻿").strip()
+        if text and _object(text) is None:
+            expected[("account_export_lines", f"{row['file_name']}:{row['line_no']}", row["line"],
+                      "not_one_json_object")] += 1
+    got = Counter(tuple(r) for r in load_quarantine_report(spark, tables_dir).collect())
+    assert got == expected
