@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from docland.operators.flatten import flatten
+from docland.operators.flatten import flatten, infer_json_schemas
 from docland.runtime import new_run_dir, read_table
 from docland.sinks.writer import check_write_mode
 from docland.sources.account_lines import date_forms, scan_documents, split_lines
@@ -45,9 +45,13 @@ def load_account_lines(spark: SparkSession, lines: DataFrame, landing_path: str,
     docs, quarantine = scan_documents(lines)
     quarantine.select("file_name", "line_no", "line").write.mode("append").parquet(quarantine_path)
     documents = docs.drop("line_id", "file_name", "line_no")
-    flatten(documents).write.mode(checked).parquet(landing_path)
-    new_mark = documents.agg(F.unix_micros(F.max("updatedAt"))).first()[0] if "updatedAt" in documents.columns \
-        else None
+    schemas = infer_json_schemas(documents)
+    stats = Observation("account_documents")
+    has_cursor = "updatedAt" in documents.columns
+    if has_cursor:
+        documents = documents.observe(stats, F.unix_micros(F.max("updatedAt")).alias("new_mark"))
+    flatten(documents, json_schemas=schemas, infer_missing=False).write.mode(checked).parquet(landing_path)
+    new_mark = stats.get.get("new_mark") if has_cursor else None
     if marks is not None:
         marks.advance("account", new_mark)
     return new_mark

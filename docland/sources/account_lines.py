@@ -58,41 +58,35 @@ def _wrapper_probe(doc: Column, key: str) -> dict[str, Column]:
     }
 
 
-def _is_wrapped(doc: Column, key: str) -> Column:
-    value = F.variant_get(doc, _path(key), "variant")
-    schema = F.schema_of_variant(value)
-    return schema.rlike(r"^OBJECT<`?\$(oid|date|numberLong)`?:")
+_WRAPPER = r"^OBJECT<`?\$({names})`?:"
 
 
 def infer_document_types(docs: DataFrame, doc: str = "doc") -> dict[str, tuple[str, DataType]]:
     """Field name -> (form, Spark type) for every top-level key of the documents.
 
-    Forms: 'oid', 'date', 'long' for wrapped fields, 'plain' otherwise.
+    Forms: 'oid', 'date', 'long' for wrapped fields, 'plain' otherwise. One
+    aggregation grouped by key over the documents' top-level entries finds
+    the keys, counts each wrapper form and merges the plain values' types;
+    it is combined on each task first, so every key costs one row per task.
     """
-    d = F.col(doc)
-    keys = sorted(r[0] for r in docs.select(
-        F.explode(F.variant_get(d, "$", "map<string,variant>")).alias("k", "v")).select("k").distinct().collect())
-    aggs = []
-    for i, key in enumerate(keys):
-        probe = _wrapper_probe(d, key)
-        wrapped = _is_wrapped(d, key)
-        aggs += [
-            F.count(probe["oid"]).alias(f"oid{i}"),
-            F.count(F.coalesce(probe["date_text"], probe["date_long"])).alias(f"date{i}"),
-            F.count(probe["long"]).alias(f"long{i}"),
-            F.schema_of_variant_agg(F.when(~wrapped, F.variant_get(d, _path(key), "variant"))).alias(f"s{i}"),
-        ]
-    row = docs.agg(*aggs).first() if aggs else None
+    entries = docs.select(F.explode(F.variant_get(F.col(doc), "$", "map<string,variant>")).alias("key", "value"))
+    schema = F.schema_of_variant(F.col("value"))
+    wrapped = schema.rlike(_WRAPPER.format(names="oid|date|numberLong"))
+    stats = entries.groupBy("key").agg(
+        F.count_if(schema.rlike(_WRAPPER.format(names="date"))).alias("date"),
+        F.count_if(schema.rlike(_WRAPPER.format(names="oid"))).alias("oid"),
+        F.count_if(schema.rlike(_WRAPPER.format(names="numberLong"))).alias("long"),
+        F.schema_of_variant_agg(F.when(~wrapped, F.col("value"))).alias("plain"))
     out: dict[str, tuple[str, DataType]] = {}
-    for i, key in enumerate(keys):
-        if row[f"date{i}"]:
-            out[key] = ("date", TimestampType())
-        elif row[f"oid{i}"]:
-            out[key] = ("oid", StringType())
-        elif row[f"long{i}"]:
-            out[key] = ("long", LongType())
+    for row in sorted(stats.collect(), key=lambda r: r.key):
+        if row.date:
+            out[row.key] = ("date", TimestampType())
+        elif row.oid:
+            out[row.key] = ("oid", StringType())
+        elif row.long:
+            out[row.key] = ("long", LongType())
         else:
-            out[key] = ("plain", spark_type_from_variant_schema(row[f"s{i}"]) or StringType())
+            out[row.key] = ("plain", spark_type_from_variant_schema(row.plain) or StringType())
     return out
 
 

@@ -407,3 +407,18 @@ def test_quarantine_report_matches_python(spark, which):
                       "not_one_json_object")] += 1
     got = Counter(tuple(r) for r in load_quarantine_report(spark, tables_dir).collect())
     assert got == expected
+
+
+def test_account_load_advances_the_account_mark(spark, sf001):
+    from docland.plans.accounts import load_account_lines
+    from docland.runtime import new_run_dir
+    from docland.sources.control import MarkStore
+
+    run = new_run_dir(spark, "account-mark-test")
+    marks = MarkStore(spark, f"{run}/marks").initialise()
+    lines = spark.read.parquet(f"{sf001}/account_export_lines.parquet")
+    new_mark = load_account_lines(spark, lines, f"{run}/landing", f"{run}/quarantine", marks)
+    latest = max(_micros(_unwrap_date(v.get("updatedAt"))[1]) or 0 for _, v in _account_docs(sf001))
+    assert new_mark == latest
+    assert [tuple(r) for r in marks.read().selectExpr("table_name", "unix_micros(last_processed_datetime)").collect()] \
+        == [("account", latest)]
