@@ -181,3 +181,20 @@ def test_out_of_range_cursor_text_is_unreadable_rather_than_an_error(spark):
     df = spark.createDataFrame([("999999999999999",), ("9999999999999999",), ("99999999999999999999",)], "t string")
     got = [r[0] for r in df.select(text_to_instant(F.col("t")).isNull()).collect()]
     assert got == [False, True, True]
+
+
+def test_command_line_loads_tables_and_pins_schemas(spark, sf001):
+    from docland.cli import main
+
+    root = _scratch(spark, "cli")
+    args = ["land", "--sources", sf001, "--control", sf001, "--landing", f"{root}/landing",
+            "--marks", f"{root}/marks", "--schemas", f"{root}/schemas", "--tables", "campaign", "mailing"]
+    assert main(args) == 0
+    first = spark.read.parquet(f"{root}/landing/campaign").count()
+    assert first > 0
+    # A second run starts at the advanced mark, reuses the pinned schemas and
+    # skips what it already landed.
+    assert main(args + ["--skip-landed"]) == 0
+    assert spark.read.parquet(f"{root}/landing/campaign").count() == first
+    marks = {r.table_name for r in spark.read.parquet(f"{root}/marks").collect()}
+    assert {"campaign", "mailing"} <= marks
