@@ -16,9 +16,10 @@ Rules, applied until no struct, array or JSON-object string is left:
   schema merged over all its values, and the resulting struct is flattened in
   turn (JSON inside JSON included).
 
-Names join the path with ``_``; characters other than letters, digits and
-``_`` in a JSON key become ``_``. Names that would collide ignoring case are
-refused before any row is produced.
+Names join the path with ``_``; in field and JSON key names, characters other
+than ASCII letters, digits and ``_`` become ``_`` (``x-prio`` gives
+``x_prio``). Top-level column names are kept as they are. Names that would
+collide ignoring case are refused before any row is produced.
 
 Everything is expressed as ``select`` and ``explode_outer`` over built-in
 expressions, so Catalyst keeps the plan narrow: no shuffle, no Python. The
