@@ -57,15 +57,20 @@ def campaign_current_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def campaign_step_channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Steps and campaigns per normalised channel over current campaign versions."""
-    current = _current_with(spark, tables_dir, ["steps"])
-    steps = current.select("_id", F.explode("steps").alias("step")).where(F.col("step").isNotNull())
-    return (steps.select("_id", clean_lower(F.col("step.channel")).alias("channel"))
+    """Steps and campaigns per normalised channel over current campaign versions.
+
+    Versions carry only their steps' channels (NULL elements removed) into
+    the latest-version pick, not the steps with their bodies.
+    """
+    channels = F.transform(F.filter("steps", lambda s: s.isNotNull()), lambda s: s.getField("channel"))
+    current = _current_with(spark, tables_dir, [channels.alias("channels")])
+    steps = current.select("_id", F.explode("channels").alias("channel"))
+    return (steps.select("_id", clean_lower(F.col("channel")).alias("channel"))
             .groupBy("channel")
             .agg(F.count(F.lit(1)).alias("n_steps"), F.count_distinct("_id").alias("n_campaigns")))
 
 
-def _current_with(spark: SparkSession, tables_dir: str, extra: list[str]) -> DataFrame:
+def _current_with(spark: SparkSession, tables_dir: str, extra: list) -> DataFrame:
     """Current campaign versions (as in the current-state table) with extra payload columns."""
     campaigns = _campaigns(spark, tables_dir)
     shaped = campaigns.select("_id", "updatedAt", "_exported_at", "name",

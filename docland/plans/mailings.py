@@ -44,22 +44,38 @@ def mailing_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mailing_event_counts_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per campaign: mailings and delivery/open/click/reply/bounce events of latest versions."""
-    latest = mailing_latest(_mailings(spark, tables_dir), ["_id", "campaign_id", "events", "updatedAt", "_exported_at"])
-    typed = latest.select("_id", "campaign_id", _event_types(F.col("events")).alias("types"))
-    counts = [F.sum(_count_type(F.col("types"), t)).cast("bigint").alias(name) for t, name in EVENT_TYPES.items()]
-    return typed.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("n_mailings"), *counts)
+    """Per campaign: mailings and delivery/open/click/reply/bounce events of latest versions.
+
+    Each version's event counts are computed before the latest version is
+    picked, so the pick shuffles five integers per version, not its events.
+    """
+    types = _event_types(F.col("events"))
+    counted = _mailings(spark, tables_dir).select(
+        "_id", "campaign_id", "updatedAt", "_exported_at",
+        *[_count_type(types, t).alias(name) for t, name in EVENT_TYPES.items()])
+    latest = mailing_latest(counted)
+    sums = [F.sum(name).cast("bigint").alias(name) for name in EVENT_TYPES.values()]
+    return latest.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("n_mailings"), *sums)
+
+
+FUNNEL_STEPS = {"delivered": "n_delivered", "open": "n_opened", "click": "n_clicked", "reply": "n_replied",
+                "bounce": "n_bounced"}
+"""Funnel steps: the event type that marks each step and its count column."""
 
 
 def mailing_daily_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per UTC day of sending: sent mailings and how many reached each funnel step."""
-    latest = mailing_latest(_mailings(spark, tables_dir), ["_id", "sentAt", "events", "updatedAt", "_exported_at"])
-    sent = latest.where(F.col("sentAt").isNotNull()).select(
-        utc_date(F.col("sentAt")).alias("day"), _event_types(F.col("events")).alias("types"))
-    steps = {"delivered": "n_delivered", "open": "n_opened", "click": "n_clicked", "reply": "n_replied",
-             "bounce": "n_bounced"}
-    counts = [F.count_if(F.array_contains(F.col("types"), t)).alias(name) for t, name in steps.items()]
-    return sent.groupBy("day").agg(F.count(F.lit(1)).alias("n_sent"), *counts)
+    """Per UTC day of sending: sent mailings and how many reached each funnel step.
+
+    Each version is reduced to its send day and five step flags before the
+    latest version is picked.
+    """
+    types = _event_types(F.col("events"))
+    flagged = _mailings(spark, tables_dir).select(
+        "_id", "updatedAt", "_exported_at", utc_date(F.col("sentAt")).alias("day"),
+        *[F.array_contains(types, t).alias(name) for t, name in FUNNEL_STEPS.items()])
+    latest = mailing_latest(flagged).where(F.col("day").isNotNull())
+    counts = [F.count_if(F.col(name)).alias(name) for name in FUNNEL_STEPS.values()]
+    return latest.groupBy("day").agg(F.count(F.lit(1)).alias("n_sent"), *counts)
 
 
 def mailing_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
