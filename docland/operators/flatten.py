@@ -154,27 +154,30 @@ def infer_json_schemas(df: DataFrame, pinned: JsonSchemas | None = None, max_dep
         leaves = _string_leaves(df.schema, decided)
         if not leaves:
             break
-        aggs = []
+        # Values and object flags are projected first, so each value is tested
+        # once even though two aggregates read the flag.
+        projected, aggs = [], []
         for i, (_, expr, multi) in enumerate(leaves):
+            value, flag = F.col(f"_v{i}"), F.col(f"_o{i}")
             if multi:
-                objects = _object_texts(expr)
-                n_objects = F.coalesce(F.size(objects), F.lit(0))
+                projected += [expr.alias(f"_v{i}"), _object_texts(expr).alias(f"_o{i}")]
+                n_objects = F.coalesce(F.size(flag), F.lit(0))
                 aggs += [
-                    F.sum(F.coalesce(F.size(F.filter(expr, lambda v: v.isNotNull())), F.lit(0))).alias(f"n{i}"),
+                    F.sum(F.coalesce(F.size(F.filter(value, lambda v: v.isNotNull())), F.lit(0))).alias(f"n{i}"),
                     F.sum(n_objects).alias(f"o{i}"),
                     F.schema_of_variant_agg(
                         F.when(n_objects > 0, F.try_parse_json(
-                            F.concat(F.lit("["), F.array_join(objects, ","), F.lit("]"))))
+                            F.concat(F.lit("["), F.array_join(flag, ","), F.lit("]"))))
                     ).alias(f"s{i}"),
                 ]
             else:
-                obj = is_json_object(expr)
+                projected += [expr.alias(f"_v{i}"), is_json_object(expr).alias(f"_o{i}")]
                 aggs += [
-                    F.count(expr).alias(f"n{i}"),
-                    F.count_if(obj).alias(f"o{i}"),
-                    F.schema_of_variant_agg(F.when(obj, F.try_parse_json(expr))).alias(f"s{i}"),
+                    F.count(value).alias(f"n{i}"),
+                    F.count_if(flag).alias(f"o{i}"),
+                    F.schema_of_variant_agg(F.when(flag, F.try_parse_json(value))).alias(f"s{i}"),
                 ]
-        row = df.agg(*aggs).first()
+        row = df.select(*projected).agg(*aggs).first()
         for i, (path, _, multi) in enumerate(leaves):
             n_nonnull, n_objects, text = row[f"n{i}"] or 0, row[f"o{i}"] or 0, row[f"s{i}"]
             if n_nonnull > 0 and n_objects == n_nonnull:
