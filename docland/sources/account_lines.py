@@ -70,9 +70,10 @@ def infer_document_types(docs: DataFrame, doc: str = "doc") -> dict[str, tuple[s
     it is combined on each task first, so every key costs one row per task.
     """
     entries = docs.select(F.explode(F.variant_get(F.col(doc), "$", "map<string,variant>")).alias("key", "value"))
-    schema = F.schema_of_variant(F.col("value"))
+    typed = entries.select("key", "value", F.schema_of_variant(F.col("value")).alias("schema"))
+    schema = F.col("schema")
     wrapped = schema.rlike(_WRAPPER.format(names="oid|date|numberLong"))
-    stats = entries.groupBy("key").agg(
+    stats = typed.groupBy("key").agg(
         F.count_if(schema.rlike(_WRAPPER.format(names="date"))).alias("date"),
         F.count_if(schema.rlike(_WRAPPER.format(names="oid"))).alias("oid"),
         F.count_if(schema.rlike(_WRAPPER.format(names="numberLong"))).alias("long"),
