@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ def load_account_lines(spark: SparkSession, lines: DataFrame, landing_path: str,
     quarantine.select("file_name", "line_no", "line").write.mode("append").parquet(quarantine_path)
     documents = docs.drop("line_id", "file_name", "line_no")
     schemas = infer_json_schemas(documents)
-    stats = Observation("account_documents")
+    stats = Observation(f"account_documents_{uuid.uuid4().hex[:8]}")
     has_cursor = "updatedAt" in documents.columns
     if has_cursor:
         documents = documents.observe(stats, F.unix_micros(F.max("updatedAt")).alias("new_mark"))

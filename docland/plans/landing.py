@@ -9,6 +9,7 @@ needed for them.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -65,17 +66,18 @@ def run_landing_load(spark: SparkSession, source: DataFrame, spec: TableSpec, co
     if json_schemas is None:
         json_schemas = pinned_json_schemas(source, columns)
 
+    tag = f"{spec.name}_{uuid.uuid4().hex[:8]}"  # observations of concurrent runs stay apart
     selected = select_since(source, spec, mark)
     skipping = skip_landed_versions and checked_mode == "append" and landed is not None
     if skipping:
-        before_skip = Observation(f"{spec.name}_before_skip")
+        before_skip = Observation(f"{tag}_before_skip")
         selected = skip_landed(selected.observe(before_skip, F.count(F.lit(1)).alias("versions")), landed, spec, mark)
 
-    source_stats = Observation(f"{spec.name}_selected")
+    source_stats = Observation(f"{tag}_selected")
     selected = selected.observe(source_stats, F.unix_micros(F.max(spec.cursor_instant())).alias("new_mark"),
                                 F.count(F.lit(1)).alias("versions"))
     flat = flatten_increment(selected, spec, columns, json_schemas, infer_missing=False)
-    flat_stats = Observation(f"{spec.name}_written")
+    flat_stats = Observation(f"{tag}_written")
     flat = flat.observe(flat_stats, F.count(F.lit(1)).alias("rows"))
 
     flat.write.mode(checked_mode).parquet(landing_path)
@@ -86,7 +88,7 @@ def run_landing_load(spark: SparkSession, source: DataFrame, spec: TableSpec, co
 
     quarantined = 0
     if quarantine_path is not None and spec.cursor_is_text:
-        bad_stats = Observation(f"{spec.name}_quarantine")
+        bad_stats = Observation(f"{tag}_quarantine")
         (unreadable_cursors(source, spec).observe(bad_stats, F.count(F.lit(1)).alias("rows"))
          .write.mode("append").parquet(quarantine_path))
         quarantined = bad_stats.get.get("rows", 0)
