@@ -8,6 +8,7 @@ quarantine. The functions return the landing table read back.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -236,21 +237,27 @@ def landing_schema_align(spark: SparkSession, tables_dir: str) -> DataFrame:
 def all_tables_landing_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load campaign, contact and mailing in one run; report rows written and new marks.
 
-    Each table has its own mark and column list; a failure in one table is
-    reported and leaves the other loads and marks intact.
+    Each table has its own mark and column list. The three loads run as
+    concurrent Spark jobs (they write different landing tables; the shared
+    marks table serialises its own reads and appends), and a failure in one
+    table is reported and leaves the other loads and marks intact.
     """
     run = LoadRun(spark, tables_dir, "all_tables_landing_run")
-    rows = []
-    failures = {}
-    for table in ("campaign", "contact", "mailing"):
+    tables = ("campaign", "contact", "mailing")
+
+    def load(table: str):
         try:
             result = run.load(table, mode="append")
-            rows.append((table, result.rows_written, result.new_mark_micros))
+            return table, result.rows_written, result.new_mark_micros, None
         except Exception as error:
-            failures[table] = error
-            rows.append((table, 0, None))
-    for table, error in failures.items():
-        log.warning("load of %s failed; other tables are unaffected: %s", table, error)
+            return table, 0, None, error
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        outcomes = list(pool.map(load, tables))
+    for table, _, _, error in outcomes:
+        if error is not None:
+            log.warning("load of %s failed; other tables are unaffected: %s", table, error)
+    rows = [(table, written, mark) for table, written, mark, _ in outcomes]
     report = spark.createDataFrame(rows, "table_name string, rows_written bigint, new_mark_micros bigint")
     return report.select("table_name", "rows_written", F.timestamp_micros("new_mark_micros").alias("new_mark"))
 

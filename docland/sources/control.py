@@ -8,6 +8,8 @@ their values may travel to the Spark driver as plain Python values.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -88,11 +90,17 @@ def mark_literal(micros: int) -> Column:
 
 
 class MarkStore:
-    """Load marks kept as an append-only Parquet table at ``path``."""
+    """Load marks kept as an append-only Parquet table at ``path``.
+
+    Loads of different tables may run concurrently in one application; their
+    reads and appends of the marks are serialised by a lock, so two appends
+    never commit into the same folder at once.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._lock = threading.Lock()
 
     def initialise(self, marks: DataFrame | None = None) -> "MarkStore":
         """Start the store, empty or from existing marks (a control table export)."""
@@ -106,11 +114,13 @@ class MarkStore:
         return self.spark.read.schema(MARK_SCHEMA).parquet(self.path)
 
     def latest_floored(self, table_name: str) -> int | None:
-        return latest_mark_micros(self.read(), table_name)
+        with self._lock:
+            return latest_mark_micros(self.read(), table_name)
 
     def advance(self, table_name: str, mark_micros: int | None) -> None:
         """Append a new mark; nothing happens for None (an empty increment)."""
         if mark_micros is not None:
             row = self.spark.range(1).select(F.lit(table_name).alias("table_name"),
                                              mark_literal(mark_micros).alias("last_processed_datetime"))
-            row.write.mode("append").parquet(self.path)
+            with self._lock:
+                row.write.mode("append").parquet(self.path)
