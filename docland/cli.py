@@ -10,8 +10,8 @@ append-only table at ``--marks`` (initialised from
 ``<landing>/<table>``, quarantined rows ``<landing>/_quarantine/<table>``.
 JSON schemas are inferred over the whole source unless ``--schemas`` names a
 folder of pinned schemas (``<table>.json``), which is written on first use.
-A failing table is reported and the others still load; the exit status is
-non-zero when any table failed.
+Tables load as concurrent Spark jobs; a failing table is reported and the
+others still load; the exit status is non-zero when any table failed.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import argparse
 import json
 import logging
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -45,36 +46,43 @@ def _marks(spark: SparkSession, path: str, control: str) -> MarkStore:
     return store
 
 
+def _land_one(spark: SparkSession, args: argparse.Namespace, table: str, column_list, marks: MarkStore) -> dict:
+    source_name, spec = SOURCES[table]
+    source = spark.read.parquet(f"{args.sources}/{source_name}.parquet")
+    columns = configured_columns(column_list, spec.name)
+    schemas = None
+    if args.schemas:
+        text = _read_text(spark, f"{args.schemas}/{table}.json")
+        if text:
+            schemas = json_schemas_from_text(text)
+        else:
+            schemas = pinned_json_schemas(source, columns)
+            spark.createDataFrame([(json_schemas_to_text(schemas),)], "value string").coalesce(1) \
+                .write.mode("overwrite").text(f"{args.schemas}/{table}.json")
+    result = run_landing_load(spark, source, spec, column_list, marks, f"{args.landing}/{table}",
+                              mode=args.mode, json_schemas=schemas, columns=columns,
+                              skip_landed_versions=args.skip_landed,
+                              landed=_existing(spark, f"{args.landing}/{table}") if args.skip_landed else None,
+                              quarantine_path=f"{args.landing}/_quarantine/{table}")
+    return {"rows_written": result.rows_written, "versions": result.versions_selected,
+            "skipped": result.versions_skipped, "quarantined": result.quarantined,
+            "new_mark_micros": result.new_mark_micros}
+
+
 def land(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Load every named table as a concurrent Spark job; one failure leaves the others intact."""
     column_list = spark.read.parquet(f"{args.control}/table_column_list.parquet")
     marks = _marks(spark, args.marks, args.control)
-    report = {}
-    for table in args.tables:
+
+    def one(table: str):
         try:
-            source_name, spec = SOURCES[table]
-            source = spark.read.parquet(f"{args.sources}/{source_name}.parquet")
-            columns = configured_columns(column_list, spec.name)
-            schemas = None
-            if args.schemas:
-                text = _read_text(spark, f"{args.schemas}/{table}.json")
-                if text:
-                    schemas = json_schemas_from_text(text)
-                else:
-                    schemas = pinned_json_schemas(source, columns)
-                    spark.createDataFrame([(json_schemas_to_text(schemas),)], "value string").coalesce(1) \
-                        .write.mode("overwrite").text(f"{args.schemas}/{table}.json")
-            result = run_landing_load(spark, source, spec, column_list, marks, f"{args.landing}/{table}",
-                                      mode=args.mode, json_schemas=schemas, columns=columns,
-                                      skip_landed_versions=args.skip_landed,
-                                      landed=_existing(spark, f"{args.landing}/{table}") if args.skip_landed else None,
-                                      quarantine_path=f"{args.landing}/_quarantine/{table}")
-            report[table] = {"rows_written": result.rows_written, "versions": result.versions_selected,
-                             "skipped": result.versions_skipped, "quarantined": result.quarantined,
-                             "new_mark_micros": result.new_mark_micros}
+            return table, _land_one(spark, args, table, column_list, marks)
         except Exception as error:
             log.error("load of %s failed: %s", table, error)
-            report[table] = {"error": str(error)}
-    return report
+            return table, {"error": str(error)}
+
+    with ThreadPoolExecutor(max_workers=max(1, len(args.tables))) as pool:
+        return dict(pool.map(one, args.tables))
 
 
 def _existing(spark: SparkSession, path: str):
