@@ -32,13 +32,52 @@ def _upsert_log(path: str):
     return write
 
 
+SNAPSHOTS = "_snapshots"
+"""Sub-folder of a keyed table holding compacted snapshots (hidden from the log's listing)."""
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> tuple[DataFrame | None, int | None]:
+    try:
+        snapshots = spark.read.parquet(f"{path}/{SNAPSHOTS}")
+    except Exception:
+        return None, None
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    return snapshots.where(F.col("upto") == F.lit(upto)).drop("upto"), upto
+
+
 def read_keyed(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current rows of a keyed table written by :func:`_upsert_log`: newest batch per key."""
+    """Current rows of a keyed table written by :func:`_upsert_log`: newest batch per key.
+
+    Reading starts from the latest compacted snapshot, if any, and only the
+    log batches after it (partition pruning on ``batch_id``).
+    """
     log = spark.read.parquet(path)
+    base, upto = _latest_snapshot(spark, path)
+    if base is not None:
+        log = log.where(F.col("batch_id") > F.lit(upto)).unionByName(base.withColumn("batch_id", F.lit(upto)))
     newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return log.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank", "batch_id")
 
 
+def compact_keyed(spark: SparkSession, path: str, keys: list[str]) -> int | None:
+    """Fold the update log into a new snapshot, so later reads skip the older batches.
+
+    The snapshot holds the current row of every key as of the newest batch;
+    nothing is deleted, older batches are simply no longer read. Run it
+    while the stream is stopped or between micro-batches of its own.
+    """
+    upto = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    _, previous = _latest_snapshot(spark, path)
+    if previous is not None and previous >= upto:
+        return previous
+    current = read_keyed(spark, path, keys)
+    (current.withColumn("upto", F.lit(upto)).write.mode("append").partitionBy("upto")
+     .parquet(f"{path}/{SNAPSHOTS}"))
+    return upto
+
+
 def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = (df.writeStream.outputMode("update").foreachBatch(_upsert_log(path))
               .option("checkpointLocation", checkpoint))

@@ -128,3 +128,27 @@ def test_hourly_events_count_each_event_once(spark, root):
     counts = {(r.window_start.astimezone(UTC).hour, r.event_type): r.n_events
               for r in read_hourly_events(spark, f"{root}/hourly").collect()}
     assert counts == {(0, "open"): 2, (0, "click"): 1}
+
+
+def test_compacted_keyed_table_reads_the_same(spark, root):
+    from docland.streaming.state import compact_keyed
+
+    rows = _campaign_rows()
+    reference = spark.createDataFrame(rows, CAMPAIGN_SCHEMA)
+
+    def run():
+        stream = read_exports(spark, f"{root}/exports", reference.schema, max_files_per_trigger=1)
+        await_all([current_state_stream(stream, f"{root}/state", f"{root}/ckpt")])
+
+    def state():
+        return {r._id: (r.name, r.archived) for r in read_current_state(spark, f"{root}/state").collect()}
+
+    _export(spark, rows[:1], CAMPAIGN_SCHEMA, f"{root}/exports")
+    _export(spark, rows[1:2], CAMPAIGN_SCHEMA, f"{root}/exports")
+    run()
+    before = state()
+    assert compact_keyed(spark, f"{root}/state", ["_id"]) is not None
+    assert state() == before
+    _export(spark, rows[2:], CAMPAIGN_SCHEMA, f"{root}/exports")
+    run()
+    assert state() == {"c1": ("one b", True), "c2": ("two", False)}
