@@ -55,7 +55,9 @@ def test_settings_schema_matches_a_python_merge(spark, sf001):
     assert got == sorted(json_reports.SETTINGS_SCHEMA_INFER_EXPECTED)
 
 
-def test_settings_parse_keeps_json_text_for_string_fields(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_settings_parse_keeps_json_text_for_string_fields(spark, which):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], which)
     expected = Counter()
     for row in _table(sf001, "campaign_docs"):
         value = _object(row["settings"])
@@ -76,7 +78,9 @@ def _paths(value, prefix, out):
             _paths(v, path, out)
 
 
-def test_json_type_conflicts_match_a_python_walk(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_json_type_conflicts_match_a_python_walk(spark, which):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], which)
     kinds: dict = {}
     for table, column in json_reports.JSON_COLUMNS:
         for row in _table(sf001, table):
@@ -133,7 +137,9 @@ def _micros(t):
     return None if t is None else round(t.timestamp() * 1_000_000)
 
 
-def test_account_dates_match_python(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_account_dates_match_python(spark, which):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], which)
     expected = Counter()
     for row, value in _account_docs(sf001):
         form, instant = _unwrap_date(value.get("updatedAt"))
@@ -422,3 +428,59 @@ def test_account_load_advances_the_account_mark(spark, sf001):
     assert new_mark == latest
     assert [tuple(r) for r in marks.read().selectExpr("table_name", "unix_micros(last_processed_datetime)").collect()] \
         == [("account", latest)]
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_json_drift_matches_a_python_merge(spark, which):
+    import re
+
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    marks: dict = {}
+    for row in _table(tables_dir, "last_processed_date"):
+        if row["last_processed_datetime"] is not None:
+            t = row["table_name"]
+            marks[t] = max(marks.get(t, row["last_processed_datetime"]), row["last_processed_datetime"])
+    marks = {t: m.replace(microsecond=0) for t, m in marks.items()}
+    names = {"campaign_docs": "campaign", "contact_docs": "contact", "mailing_docs": "mailing"}
+
+    def cursor(table, value):
+        if value is None or not isinstance(value, str):
+            return value
+        if re.fullmatch(r"\d{1,15}", value):
+            return dt.datetime.fromtimestamp(int(value) / 1000, UTC)
+        for form in (r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})",
+                     r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?"):
+            if re.fullmatch(form, value):
+                try:
+                    return _instant(value if "T" in value else value.replace(" ", "T") + "Z")
+                except ValueError:
+                    return None
+        return None
+
+    expected = set()
+    for table, column in json_reports.JSON_COLUMNS:
+        mark = marks.get(names[table])
+        before, after = "null", "null"
+        for row in _table(tables_dir, table):
+            value = _object(row[column])
+            if value is None:
+                continue
+            t = _type_of(value)
+            after = _merge(after, t)
+            c = cursor(table, row["updatedAt"])
+            if mark is not None and c is not None and c < mark:
+                before = _merge(before, t)
+        leaves_before: list = []
+        leaves_after: list = []
+        if before != "null":
+            _leaves(before, "", leaves_before)
+        if after != "null":
+            _leaves(after, "", leaves_after)
+        b, a = dict(leaves_before), dict(leaves_after)
+        for path, merged in a.items():
+            if path not in b:
+                expected.add((table, column, path, None, merged, "new_key"))
+            elif b[path] != merged:
+                expected.add((table, column, path, b[path], merged, "type_change"))
+    got = {tuple(r) for r in json_reports.json_schema_drift(spark, tables_dir).collect()}
+    assert got == expected
