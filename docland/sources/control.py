@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import threading
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -22,17 +23,29 @@ MARK_SCHEMA = StructType([
 ])
 
 
+def _stored_order(df: DataFrame) -> Column:
+    """Sort key of each row's position in storage.
+
+    File tables expose their file path and row index; other sources (a JDBC
+    query, rows built in memory) fall back to the order in which Spark reads
+    their rows.
+    """
+    try:
+        df.select("_metadata.file_path", "_metadata.row_index")
+        return F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    except AnalysisException:
+        return F.struct(F.lit(""), F.monotonically_increasing_id())
+
+
 def column_positions(column_list: DataFrame) -> DataFrame:
     """Distinct (table_name, column_name) pairs with the 1-based rank of their
     first occurrence among the table's rows, in stored order.
 
     Stored order is the file path and row index of each row, read from the
-    Parquet scan's metadata, so it does not depend on how tasks are split.
+    file scan's metadata, so it does not depend on how tasks are split.
     """
-    ordered = column_list.select(
-        "table_name", "column_name",
-        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    first = ordered.groupBy("table_name", "column_name").agg(F.min(F.struct("_file", "_row")).alias("_first"))
+    ordered = column_list.select("table_name", "column_name", _stored_order(column_list).alias("_order"))
+    first = ordered.groupBy("table_name", "column_name").agg(F.min("_order").alias("_first"))
     rank = Window.partitionBy("table_name").orderBy("_first")
     return first.select("table_name", "column_name", F.row_number().over(rank).cast("int").alias("position"))
 

@@ -198,3 +198,9 @@ def test_command_line_loads_tables_and_pins_schemas(spark, sf001):
     assert spark.read.parquet(f"{root}/landing/campaign").count() == first
     marks = {r.table_name for r in spark.read.parquet(f"{root}/marks").collect()}
     assert {"campaign", "mailing"} <= marks
+
+
+def test_column_list_from_a_non_file_source_keeps_its_row_order(spark):
+    rows = [("campaign", "b"), ("campaign", "a"), ("campaign", "b")]
+    in_memory = spark.createDataFrame(rows, "table_name string, column_name string").coalesce(1)
+    assert configured_columns(in_memory, "campaign") == ["b", "a"]
