@@ -9,7 +9,7 @@ contributes one small row per task to the shuffle instead of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docland.functions.text import clean_lower
@@ -125,6 +125,26 @@ def object_id_creation_time(spark: SparkSession, tables_dir: str) -> DataFrame:
                          seconds_between(F.col("sent_at"), created).alias("lag_seconds"))
 
 
+def mailing_state_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How mailings move between states from one version to the next.
+
+    Versions of each mailing are ordered by cursor in one window partitioned
+    by mailing id (a single shuffle; ids are never hot). Each version after
+    the first gives one transition from the previous version's state to its
+    own, states trimmed and lower-cased; exact repeats of a version share its
+    cursor and are not transitions. One row per (from_state, to_state) with
+    the number of transitions and of distinct mailings making them.
+    """
+    versions = _mailings(spark, tables_dir).select("_id", "updatedAt", clean_lower(F.col("state")).alias("state"))
+    order = Window.partitionBy("_id").orderBy("updatedAt")
+    paired = versions.select("_id", "updatedAt", F.col("state").alias("to_state"),
+                             F.lag("state").over(order).alias("from_state"),
+                             F.lag("updatedAt").over(order).alias("previous_cursor"))
+    steps = paired.where(F.col("previous_cursor").isNotNull() & (F.col("previous_cursor") != F.col("updatedAt")))
+    return steps.groupBy("from_state", "to_state").agg(F.count(F.lit(1)).alias("n_transitions"),
+                                                       F.count_distinct("_id").alias("n_mailings"))
+
+
 LATE_AFTER_SECONDS = 86_400
 """A version exported more than this long after its cursor counts as late."""
 

@@ -484,3 +484,24 @@ def test_json_drift_matches_a_python_merge(spark, which):
                 expected.add((table, column, path, b[path], merged, "type_change"))
     got = {tuple(r) for r in json_reports.json_schema_drift(spark, tables_dir).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_state_transitions_match_python(spark, which):
+    from docland.plans import mailings
+
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    versions: dict = {}
+    for row in _table(tables_dir, "mailing_docs"):
+        state = row["state"].strip().lower() if row["state"] is not None else None
+        versions.setdefault(row["_id"], {})[row["updatedAt"]] = state
+    transitions: Counter = Counter()
+    mailing_sets: dict = {}
+    for mailing, by_cursor in versions.items():
+        ordered = [by_cursor[c] for c in sorted(by_cursor)]
+        for a, b in zip(ordered, ordered[1:]):
+            transitions[(a, b)] += 1
+            mailing_sets.setdefault((a, b), set()).add(mailing)
+    expected = {(a, b, n, len(mailing_sets[(a, b)])) for (a, b), n in transitions.items()}
+    got = {tuple(r) for r in mailings.mailing_state_transitions(spark, tables_dir).collect()}
+    assert got == expected
