@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from docland.functions.text import clean_lower
 from docland.functions.timestamps import object_id_instant, seconds_between, utc_date
 from docland.operators.flatten import flatten
+from docland.operators.joins import skew_safe_join
 from docland.operators.versions import campaign_current_rows, mailing_latest
 from docland.runtime import read_table
 
@@ -106,14 +107,15 @@ def mailing_campaign_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     The join is on the campaign id, whose hot value holds a tenth of the
     mailings. The campaign side has one row per campaign (current versions
     only); AQE broadcasts it when its measured size allows and otherwise
-    splits the hot partition (skew join), so no task receives the whole hot
+    splits the hot partition (skew join); with adaptive skew handling off the
+    join is salted by mailing id instead, so no task receives the whole hot
     campaign.
     """
     latest = mailing_latest(_mailings(spark, tables_dir),
                             ["_id", "campaign_id", "state", "sentAt", "updatedAt", "_exported_at"])
     current = campaign_current_rows(read_table(spark, tables_dir, "campaign_docs")).select(
         F.col("_id").alias("campaign_id"), F.col("name").alias("campaign_name"), "owner_id")
-    return latest.join(current, "campaign_id", "left").select(
+    return skew_safe_join(latest, current, "campaign_id", "left", spread_by="_id").select(
         "_id", "campaign_id", clean_lower(F.col("state")).alias("state"), "sentAt", "campaign_name", "owner_id")
 
 

@@ -92,3 +92,13 @@ ODD_CASES = sorted(set(CASES) - {
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, odd), duck(odd), sql)
+
+
+def test_enrich_join_is_salted_when_adaptive_skew_handling_is_off(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        df = mailings.mailing_campaign_enrich(spark, sf001)
+        assert "_salt" in df._jdf.queryExecution().optimizedPlan().toString()
+        assert_same_rows(df, duck(sf001), mailings.MAILING_CAMPAIGN_ENRICH_SQL)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.skewJoin.enabled")
