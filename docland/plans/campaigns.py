@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from docland.functions.text import clean_lower, clean_lower_nfc
 from docland.functions.timestamps import seconds_between
 from docland.operators.flatten import explode_rows, flatten, flatten_struct
+from docland.operators.joins import skew_safe_join
 from docland.operators.versions import (
     campaign_current_rows,
     latest_per_key,
@@ -113,12 +114,13 @@ def campaign_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Unicode composition has no Spark built-in, so it runs in Python, but only
     over the distinct raw tag texts (the tag vocabulary), never per tag row;
-    the normalised vocabulary is joined back, broadcast by AQE when small.
+    the normalised vocabulary is joined back (broadcast by AQE when small; a
+    popular tag is a hot join key, handled by the skew-safe join).
     """
     current = _current_with(spark, tables_dir, ["tags"])
     tags = current.select("_id", F.explode("tags").alias("raw")).where(F.col("raw").isNotNull())
     vocabulary = tags.select("raw").distinct().select("raw", clean_lower_nfc(F.col("raw")).alias("tag"))
-    normal = tags.join(vocabulary, "raw").where(F.col("tag") != "")
+    normal = skew_safe_join(tags, vocabulary, "raw", "inner", spread_by="_id").where(F.col("tag") != "")
     return normal.groupBy("tag").agg(F.count_distinct("_id").alias("n_campaigns"))
 
 
