@@ -204,3 +204,19 @@ def test_column_list_from_a_non_file_source_keeps_its_row_order(spark):
     rows = [("campaign", "b"), ("campaign", "a"), ("campaign", "b")]
     in_memory = spark.createDataFrame(rows, "table_name string, column_name string").coalesce(1)
     assert configured_columns(in_memory, "campaign") == ["b", "a"]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_equals_a_plain_join(spark, how):
+    from docland.operators.joins import skew_safe_join
+
+    left = spark.createDataFrame([(f"m{i}", "hot" if i % 3 else f"k{i}") for i in range(60)] + [("mx", None)],
+                                 "_id string, key string")
+    right = spark.createDataFrame([("hot", 1), ("hot", 2), ("k3", 3), ("other", 4)], "key string, v int")
+    plain = sorted(map(tuple, left.join(right, "key", how).select("_id", "key", "v").collect()), key=repr)
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        salted = skew_safe_join(left, right, "key", how, spread_by="_id").select("_id", "key", "v")
+        assert sorted(map(tuple, salted.collect()), key=repr) == plain
+    finally:
+        spark.conf.unset("spark.sql.adaptive.skewJoin.enabled")

@@ -147,7 +147,9 @@ def test_compacted_keyed_table_reads_the_same(spark, root):
     _export(spark, rows[1:2], CAMPAIGN_SCHEMA, f"{root}/exports")
     run()
     before = state()
-    assert compact_keyed(spark, f"{root}/state", ["_id"]) is not None
+    upto = compact_keyed(spark, f"{root}/state", ["_id"])
+    assert upto is not None
+    assert compact_keyed(spark, f"{root}/state", ["_id"]) == upto  # nothing new to fold in
     assert state() == before
     _export(spark, rows[2:], CAMPAIGN_SCHEMA, f"{root}/exports")
     run()
