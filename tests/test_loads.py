@@ -220,3 +220,33 @@ def test_salted_join_equals_a_plain_join(spark, how):
         assert sorted(map(tuple, salted.collect()), key=repr) == plain
     finally:
         spark.conf.unset("spark.sql.adaptive.skewJoin.enabled")
+
+
+def test_rows_are_prepared_for_a_relational_table(spark, sf001):
+    import json as json_module
+
+    from docland.plans.campaigns import campaign_flatten_recursive
+    from docland.sinks.writer import prepare_for_warehouse
+
+    flat = campaign_flatten_recursive(spark, sf001)
+    ready = prepare_for_warehouse(flat)
+    assert ready.columns == flat.columns
+    assert dict((f.name, f.dataType.simpleString()) for f in ready.schema.fields)["custom_fields"] == "string"
+    assert all(f.nullable for f in ready.schema.fields)
+    def pairs(value):
+        return None if value is None else tuple(sorted(value.items()))
+
+    from collections import Counter
+
+    original = Counter((r._id, pairs(r.custom_fields)) for r in flat.select("_id", "custom_fields").collect())
+    written = Counter((r._id, pairs(json_module.loads(r.custom_fields)) if r.custom_fields is not None else None)
+                      for r in ready.select("_id", "custom_fields").collect())
+    assert written == original
+
+
+def test_jdbc_write_refuses_a_bad_mode_before_connecting(spark):
+    from docland.sinks.writer import write_jdbc
+
+    df = spark.createDataFrame([(1,)], "a int")
+    with pytest.raises(WriteModeError):
+        write_jdbc(df, "jdbc:unused://nowhere", "t", "ignore")
