@@ -383,3 +383,20 @@ def test_no_struct_or_array_survives_and_a_second_pass_changes_nothing(spark, sf
     assert not [f.name for f in flat.schema.fields if isinstance(f.dataType, (StructType, ArrayType))]
     again = flatten(flat)
     assert again.schema == flat.schema
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.integers(0, 100))
+def test_merging_a_later_increment_equals_rebuilding_the_current_state(spark, sf001, percentile):
+    from docland.operators.versions import campaign_current_rows, merge_current
+
+    docs = spark.read.parquet(f"{sf001}/campaign_docs.parquet")
+    micros = docs.selectExpr(
+        f"percentile_disc({percentile / 100}) WITHIN GROUP (ORDER BY unix_micros(_exported_at))").first()[0]
+    cutoff = F.timestamp_micros(F.lit(int(micros)))
+    before = docs.where(F.col("_exported_at") < cutoff)
+    after = docs.where(F.col("_exported_at") >= cutoff).select(
+        "_id", "updatedAt", "_exported_at", "name", F.col("owner.id").alias("owner_id"), "archived")
+    merged = merge_current(campaign_current_rows(before), after)
+    rebuilt = campaign_current_rows(docs)
+    assert merged.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(merged).isEmpty()
