@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docland.llm.block_lookup import in_blocks, looked_up
+from docland.llm.block_lookup import answers_to, even_firsts, in_blocks, with_answers
 from docland.llm.components import components
 from docland.llm.stored import stored
 from docland.llm.words import runs, sliced_words
@@ -31,6 +31,9 @@ from docland.runtime import read_table
 #: A shingle is frequent if documents of more components than this have it in their prefix.
 FREQUENT = 64
 
+#: Documents meet one other at a time as long as more than this part of them find a link.
+WORTHWHILE = 0.02
+
 
 def _shingle_sets(texts: pa.ChunkedArray, n: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingles of each text; a text with fewer words is one shingle."""
@@ -62,7 +65,7 @@ def shingle_prefixes(docs: DataFrame, n: int, percent: int, id_col: str, text_co
     def answer(keys: np.ndarray, total: np.ndarray) -> np.ndarray:
         return total
 
-    def finish(table: pa.Table, total: np.ndarray) -> pa.Table:
+    def finish(table: pa.Table, total: np.ndarray, _: int) -> pa.Table:
         sets = list(_shingle_sets(table["text"], n))
         keys = np.unique(np.concatenate(sets))
         prefixes, shingles = [], []
@@ -83,8 +86,8 @@ def shingle_prefixes(docs: DataFrame, n: int, percent: int, id_col: str, text_co
             "prefix": pa.array(prefixes, pa.list_(pa.int64())), "shingles": pa.array(shingles, pa.binary())})
 
     kind = blocks.schema["doc_id"].dataType.simpleString()
-    return looked_up(blocks, count, ask, answer, finish,
-                     f"doc_id {kind}, n_shingles long, set_key binary, prefix array<long>, shingles binary")
+    return with_answers(blocks, answers_to(blocks, ask, answer, even_firsts(count)), finish,
+                        f"doc_id {kind}, n_shingles long, set_key binary, prefix array<long>, shingles binary")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -106,12 +109,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(similar, f"a {kind}, b {kind}"))
 
 
-def _in_components(index: DataFrame, links: DataFrame | None) -> DataFrame:
-    """The index ``key, doc, n`` with the component of every document so far."""
-    if links is None:
-        return index.withColumn("part", F.col("doc"))
-    found = components(links).withColumnsRenamed({"node": "doc", "component": "part"})
-    return index.join(found, "doc", "left").withColumn("part", F.coalesce("part", "doc"))
+def _joined_parts(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """The component ``part`` of every ``doc``, after the links ``a, b`` between documents."""
+    ends = (links.join(parts.withColumnsRenamed({"doc": "a", "part": "part_a"}), "a")
+            .join(parts.withColumnsRenamed({"doc": "b", "part": "part_b"}), "b")
+            .select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
+    moved = components(ends).withColumnsRenamed({"node": "part"})
+    return stored(parts.join(moved, "part", "left").select("doc", F.coalesce("component", "part").alias("part")), "parts")
 
 
 def _first_meetings(index: DataFrame) -> DataFrame:
@@ -160,17 +164,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     sets = stored(sharing.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shingle-sets")
     index = stored(sets.select(F.explode("prefix").alias("key"), F.col("doc_id").alias("doc"),
                                F.col("n_shingles").alias("n")), "shingle-index")
-    links = None
-    while True:
-        found = stored(_verified(_first_meetings(_in_components(index, links)), sets, percent), "near-links")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-    rest = stored(_verified(_all_meetings(_in_components(index, links), percent), sets, percent), "near-links")
-    links = rest if links is None else links.unionByName(rest)
-    joined = components(links).withColumnsRenamed({"node": "first_id"})
-    groups = classes.join(joined, "first_id", "left").select(
-        "set_key", F.coalesce("component", "first_id").alias("component"))
+    parts = stored(sets.select(F.col("doc_id").alias("doc"), F.col("doc_id").alias("part")), "parts")
+    total, joined = parts.count(), None
+    while joined is None or joined > total * WORTHWHILE:
+        found = stored(_verified(_first_meetings(index.join(parts, "doc")), sets, percent), "near-links")
+        joined = found.count()
+        parts = _joined_parts(parts, found)
+    parts = _joined_parts(parts, _verified(_all_meetings(index.join(parts, "doc"), percent), sets, percent))
+    groups = classes.join(parts.withColumnsRenamed({"doc": "first_id", "part": "component"}), "first_id")
     return (documents.select("doc_id", "n_shingles", F.when(F.col("prefix").isNotNull(), F.col("set_key")).alias("set_key"))
             .join(groups, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
