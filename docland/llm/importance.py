@@ -18,10 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docland.llm.samples import sample_of
 from docland.llm.stored import stored
 from docland.llm.words import WORDS_AND_MARKS, TextWords, runs, sliced_words
 from docland.runtime import read_table
 
+#: Target documents that the target model is fitted on, at most; the model of raw text covers all documents.
+TARGET_DOCUMENTS = 50_000
+
 #: Part of the target documents that may fall below the sample's edge before noise.
 LOST_PART = 0.001
 
@@ -99,7 +103,7 @@ def importance_sample(docs: DataFrame, target_ids: DataFrame, size: int | None =
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     wanted = target_ids.select(F.col(target_ids.columns[0]).alias("doc_id")).distinct()
-    target = rows.join(wanted, "doc_id", "left_semi")
+    target = rows.join(sample_of(wanted, "doc_id", TARGET_DOCUMENTS), "doc_id", "left_semi")
     ratio = log_ratios(target.select("text"), rows.select("text"), buckets)
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
