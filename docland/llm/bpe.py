@@ -139,12 +139,13 @@ class MergeReplay:
             out[k] = np.array(self.one(pieces[k]), "<u4").tobytes()
         return out
 
-    def chunks(self, chunks: list[str]) -> Iterator[bytes]:
-        """Ids of each chunk of text."""
+    def chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all chunks of text in a row, and how many each has."""
         split = [[p.encode("utf-8", "replace") for p in self.split.findall(c)] for c in chunks]
         distinct = list({p for pieces in split for p in pieces})
         known = dict(zip(distinct, self.pieces(distinct)))
-        return (b"".join(map(known.__getitem__, pieces)) for pieces in split)
+        found = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        return np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
 
     def text(self, ids: bytes) -> bytes:
         """The bytes that ids stand for."""
@@ -181,9 +182,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, encoder = _encoder(path, pattern)
         for batch in batches:
-            texts = (value.as_py() for value in batch.column(1))
-            ids = pa.array(encoder.ids(texts), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), encoder.ids(batch.column(1))], ["doc_id", "ids"])
 
     return rows.mapInArrow(encoded, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
 

@@ -1,69 +1,115 @@
-"""Encode texts chunk by chunk, remembering the chunks seen.
+"""Encode texts chunk by chunk, encoding each distinct chunk once.
 
 Tokenizers that follow the common split pattern of byte-level BPE start a new
 piece at every space that is followed by a character other than white space.
-A text cut at those places therefore gets the same ids as the whole text, and
-each distinct chunk needs to be encoded only once.
+A text cut at those places therefore gets the same ids as the whole text.
+Chunks are cut, told apart and put together again in Arrow and numpy arrays; only
+chunks that a worker hasn't seen lately reach the tokenizer.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Distinct chunks that a worker remembers; beyond that it starts afresh.
-REMEMBERED_CHUNKS = 800_000
+REMEMBERED_CHUNKS = 2_000_000
 
-#: Characters of text whose new chunks are encoded together.
-CHARS_AT_ONCE = 8_000_000
+#: Bytes of text that are cut up together.
+BYTES_AT_ONCE = 8 << 20
 
 _CUT = re.compile(r" (?=\S)")
-_OTHER_SPACE = re.compile(r" (?:\s|\Z)")
+#: A space before white space or the end, where a text must not be cut.
+_OTHER_SPACE = r" (?:[\s\v\x1c-\x1f\x{85}\p{Z}]|\z)"
+
+#: Gives the ids of all strings in a row, and how many each has.
+Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+
+
+class _Known:
+    """Ids of the strings seen, which all follow ``before``."""
+
+    def __init__(self, encode: Encode, before: str = ""):
+        self.encode, self.before = encode, before
+        self.forget()
 
+    def forget(self) -> None:
+        self.strings = pa.array([], pa.large_string())
+        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
-def chunks_of(text: str) -> list[str]:
-    """The text cut at single spaces; every chunk but the first has lost the space before it."""
-    return _CUT.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+    def places(self, strings: pa.Array) -> np.ndarray:
+        """Place of each distinct string; unknown ones are encoded first."""
+        place = pc.index_in(strings, value_set=self.strings)
+        new = strings.filter(place.is_null())
+        place = place.fill_null(-1).to_numpy().astype(np.int64)
+        if len(new):
+            ids, lengths = self.encode([self.before + x for x in new.to_pylist()])
+            place[place < 0] = np.arange(len(self.strings), len(self.strings) + len(new))
+            self.strings = pa.concat_arrays([self.strings, new])
+            self.ids = np.concatenate([self.ids, ids])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        return place
 
 
 class ChunkEncoder:
-    """Ids of whole texts, as little-endian unsigned 32-bit integers.
-
-    ``encode`` maps a list of distinct strings to the ids of each, as such bytes.
-    """
-
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
-        self.encode = encode
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-
-    def _learn(self, texts: list[str]) -> None:
-        first, later = set(), set()
-        for text in texts:
-            chunks = chunks_of(text)
-            first.add(chunks[0])
-            later.update(chunks[1:])
-        if len(self.first) + len(self.later) + len(first) + len(later) > REMEMBERED_CHUNKS:
-            self.first, self.later = {}, {}
-        new_first = [x for x in first if x not in self.first]
-        new_later = [x for x in later if x not in self.later]
-        ids = iter(self.encode(new_first + [" " + x for x in new_later]))
-        self.first.update(zip(new_first, ids))
-        self.later.update(zip(new_later, ids))
-
-    def ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """Ids of each text in order; a null text has none."""
-        waiting, chars = [], 0
-        for text in texts:
-            waiting.append(text or "")
-            chars += len(waiting[-1])
-            if chars >= CHARS_AT_ONCE:
-                yield from self._known(waiting)
-                waiting, chars = [], 0
-        yield from self._known(waiting)
-
-    def _known(self, texts: list[str]) -> Iterator[bytes]:
-        self._learn(texts)
-        for text in texts:
-            chunks = chunks_of(text)
-            yield self.first[chunks[0]] + b"".join(map(self.later.__getitem__, chunks[1:]))
+    """Ids of whole texts, as little-endian unsigned 32-bit integers."""
+
+    def __init__(self, encode: Encode):
+        self.first, self.later = _Known(encode), _Known(encode, " ")
+
+    def ids(self, texts: pa.Array, end: int | None = None) -> pa.Array:
+        """Ids of each text, followed by the id ``end`` if there is one; a null text is empty."""
+        texts = texts.fill_null("").cast(pa.large_string())
+        sizes = np.cumsum(pc.binary_length(texts).to_numpy())
+        found, start = [pa.array([], pa.binary())], 0
+        while start < len(texts):
+            before = sizes[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(sizes, before + BYTES_AT_ONCE, "right")))
+            found.append(self._slice(texts.slice(start, stop - start), end))
+            start = stop
+        return pa.concat_arrays(found)
+
+    def _slice(self, texts: pa.Array, end: int | None) -> pa.Array:
+        special = pc.match_substring_regex(texts, _OTHER_SPACE)
+        plain = self._encoded(pc.split_pattern(texts.filter(pc.invert(special)), " "), end)
+        if not pc.any(special).as_py():
+            return plain
+        cut = [_CUT.split(text) for text in texts.filter(special).to_pylist()]
+        other = self._encoded(pa.array(cut, pa.large_list(pa.large_string())), end)
+        special = special.to_numpy(zero_copy_only=False)
+        order = np.argsort(np.concatenate([np.flatnonzero(~special), np.flatnonzero(special)]))
+        return pa.concat_arrays([plain, other]).take(pa.array(order))
+
+    def _encoded(self, chunks: pa.Array, end: int | None) -> pa.Array:
+        """Ids of texts, given as the lists of their chunks."""
+        count = len(chunks)
+        if not count:
+            return pa.array([], pa.binary())
+        if len(self.first.strings) + len(self.later.strings) > REMEMBERED_CHUNKS:
+            self.first.forget()
+            self.later.forget()
+        lengths = pc.list_value_length(chunks).to_numpy().astype(np.int64)
+        begins = np.cumsum(lengths) - lengths
+        flat = chunks.flatten()
+        distinct = flat.dictionary_encode()
+        later = self.later.places(distinct.dictionary)[distinct.indices.to_numpy()]
+        firsts = flat.take(pa.array(begins)).dictionary_encode()
+        first = self.first.places(firsts.dictionary)[firsts.indices.to_numpy()]
+        # One table of ids: those after a space, those at the start of a text, and the end.
+        table = np.concatenate([self.later.ids, self.first.ids, np.array([end or 0], np.uint32)])
+        start = np.concatenate([self.later.ends[:-1], self.first.ends[:-1] + len(self.later.ids), [len(table) - 1]])
+        size = np.concatenate([np.diff(self.later.ends), np.diff(self.first.ends), [1]])
+        later[begins] = first + len(self.later.strings)
+        if end is not None:
+            later = np.insert(later, begins + lengths, len(start) - 1)
+            lengths = lengths + 1
+        sizes = size[later]
+        stops = np.cumsum(sizes)
+        ids = table[np.arange(stops[-1]) + np.repeat(start[later] - stops + sizes, sizes)]
+        offsets = np.concatenate([[0], stops[np.cumsum(lengths) - 1]]) * 4
+        return pa.Array.from_buffers(pa.binary(), count, [
+            None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])

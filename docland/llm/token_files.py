@@ -14,6 +14,7 @@ Spark commits the files, so a lost or repeated task leaves none behind.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -61,10 +62,13 @@ def _encoder(path: str) -> ChunkEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 
-    def encode(texts: list[str]) -> Iterator[bytes]:
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [np.empty(0, np.uint32)], np.zeros(len(texts), np.int64)
         for k in range(0, len(texts), 10_000):
-            for found in tokenizer.encode_batch_fast(texts[k:k + 10_000], add_special_tokens=False):
-                yield np.array(found.ids, "<u4").tobytes()
+            found = [one.ids for one in tokenizer.encode_batch_fast(texts[k:k + 10_000], add_special_tokens=False)]
+            lengths[k:k + len(found)] = list(map(len, found))
+            ids.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32))
+        return np.concatenate(ids), lengths
 
     return ChunkEncoder(encode)
 
@@ -74,13 +78,10 @@ def default_tokenizer() -> str:
 
 
 def _ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    end = np.array([end_id], "<u4").tobytes()
-
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path)
         for batch in batches:
-            texts = (value.as_py() for value in batch.column(1))
-            ids = pa.array((found + end for found in encoder.ids(texts)), pa.binary())
+            ids = encoder.ids(batch.column(1), end_id)
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
 
     return docs.mapInArrow(encoded, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
