@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docland.llm.block_lookup import answers_to, even_firsts, in_blocks, with_answers
@@ -51,10 +51,10 @@ def _least_shared(size: np.ndarray | int, percent: int) -> np.ndarray | int:
 
 
 def shingle_prefixes(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id, n_shingles, set_key, prefix, shingles`` for every document.
+    """``doc_id, n_shingles, set_key, alone, prefix, shingles`` for every document.
 
-    ``prefix`` has the shingles to index, rarest first, and ``shingles`` the whole
-    set.  Both are null where so many shingles occur in no other document that
+    ``alone`` counts the shingles that no other document has, ``prefix`` has those to
+    index, which follow them in rank, and ``shingles`` the whole set.  The last two are null where so many shingles occur in no other document that
     nothing can link.  ``set_key`` is a 128-bit hash of the set.
     """
     blocks, count = in_blocks(docs, id_col, text_col)
@@ -67,27 +67,25 @@ def shingle_prefixes(docs: DataFrame, n: int, percent: int, id_col: str, text_co
 
     def finish(table: pa.Table, total: np.ndarray, _: int) -> pa.Table:
         sets = list(_shingle_sets(table["text"], n))
-        keys = np.unique(np.concatenate(sets))
-        prefixes, shingles = [], []
-        for one in sets:
-            often = total[np.searchsorted(keys, one)]
-            length = len(one) - _least_shared(len(one), percent) + 1
-            alone = int((often == 1).sum())
-            if not len(one) or alone >= length:
-                prefixes.append(None)
-                shingles.append(None)
-                continue
-            ranked = one[np.lexsort((one, often))]
-            prefixes.append(ranked[alone:length + 1].view(np.int64))
-            shingles.append(one.tobytes())
+        sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+        ends = np.cumsum(sizes)
+        _, at = np.unique(np.concatenate(sets), return_inverse=True)
+        often = total[at]
+        alone = np.diff(np.concatenate([[0], np.cumsum(often == 1)])[np.concatenate([[0], ends])])
+        prefixes, shingles = [None] * len(sets), [None] * len(sets)
+        lengths = sizes - _least_shared(sizes, percent) + 1
+        for k in np.flatnonzero((sizes > 0) & (alone < lengths)).tolist():
+            ranked = sets[k][np.lexsort((sets[k], often[ends[k] - sizes[k]:ends[k]]))]
+            prefixes[k] = ranked[alone[k]:lengths[k] + 1].view(np.int64)
+            shingles[k] = sets[k].tobytes()
         return pa.table({
-            "doc_id": table["doc_id"], "n_shingles": pa.array(map(len, sets), pa.int64()),
+            "doc_id": table["doc_id"], "n_shingles": pa.array(sizes), "alone": pa.array(alone),
             "set_key": pa.array((xxhash.xxh3_128_digest(one.tobytes()) for one in sets), pa.binary()),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())), "shingles": pa.array(shingles, pa.binary())})
 
     kind = blocks.schema["doc_id"].dataType.simpleString()
     return with_answers(blocks, answers_to(blocks, ask, answer, even_firsts(count)), finish,
-                        f"doc_id {kind}, n_shingles long, set_key binary, prefix array<long>, shingles binary")
+                        f"doc_id {kind}, n_shingles long, alone long, set_key binary, prefix array<long>, shingles binary")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -118,33 +116,47 @@ def _joined_parts(parts: DataFrame, links: DataFrame) -> DataFrame:
     return stored(parts.join(moved, "part", "left").select("doc", F.coalesce("component", "part").alias("part")), "parts")
 
 
-def _first_meetings(index: DataFrame) -> DataFrame:
-    """For each document one of another component under its keys, if there is any."""
-    ends = index.groupBy("key").agg(F.min(F.struct("part", "doc")).alias("first"), F.max(F.struct("part", "doc")).alias("last"))
-    other = F.when(F.col("first.part") != F.col("part"), F.col("first.doc")).when(
-        F.col("last.part") != F.col("part"), F.col("last.doc"))
-    met = index.join(ends.where("first.part != last.part"), "key").select("doc", other.alias("met"))
-    return (met.groupBy("doc").agg(F.min("met").alias("met"))
-            .select(F.greatest("doc", "met").alias("a"), F.least("doc", "met").alias("b")).distinct())
+def _can_link(one: str, two: str, percent: int) -> Column:
+    """Whether sets can be similar enough whose last shared shingle so far has these ranks in them.
+
+    At most the shingles of higher rank are shared besides the ``met`` ones up to there.
+    """
+    rest = F.least(F.col(f"{one}.n") - F.col(f"{one}.place"), F.col(f"{two}.n") - F.col(f"{two}.place"))
+    most = F.col(f"{one}.met") - 1 + rest
+    return (100 + percent) * most >= percent * (F.col(f"{one}.n") + F.col(f"{two}.n"))
+
+
+def _hub_meetings(index: DataFrame, percent: int) -> DataFrame:
+    """For each document one of another component under its keys, the one most like others.
+
+    That is the one with the smallest part of shingles of its own; in a group of near
+    copies it is the text that the others vary.
+    """
+    entry = F.struct("own", "doc", "part", "n", "place", "met")
+    hubs = index.groupBy("key").agg(F.min(entry).alias("hub"))
+    return (index.alias("l").join(hubs, "key").where("hub.part != l.part").where(_can_link("l", "hub", percent))
+            .groupBy("l.doc").agg(F.min("hub").alias("hub"))
+            .select(F.greatest("doc", "hub.doc").alias("a"), F.least("doc", "hub.doc").alias("b")).distinct())
 
 
 def _all_meetings(index: DataFrame, percent: int) -> DataFrame:
     """All pairs of documents of different components that share a key and may be similar enough."""
     parts = index.select("key", "part").distinct().groupBy("key").agg(F.count("*").alias("parts")).where("parts > 1")
-    open_index = stored(index.join(parts, "key"), "open-index")
-    often = open_index.where(F.col("parts") > FREQUENT)
+    index = stored(index.join(parts, "key"), "open-index")
     # A document's frequent keys are part of its own prefix, so the list is no longer than that.
-    keys = often.groupBy("doc", "n", "part").agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    pairs = (keys.select("doc", "n", "part", "keys", F.posexplode("keys").alias("place", "one"))
-             .select("doc", "n", "part", "one", F.explode(F.expr("slice(keys, place + 2, size(keys))")).alias("two"))
-             .select(F.struct("one", "two").alias("key"), "doc", "n", "part"))
+    lists = (index.where(F.col("parts") > FREQUENT).groupBy("doc", "n", "part")
+             .agg(F.sort_array(F.collect_list(F.struct("place", "key"))).alias("keys")))
+    pairs = (lists.select("doc", "n", "part", "keys", F.posexplode("keys").alias("at", "one"))
+             .select("doc", "n", "part", "one", F.explode(F.expr("slice(keys, at + 2, size(keys))")).alias("two"))
+             .select(F.struct("one.key", F.col("two.key").alias("second")).alias("key"), "doc", "n", "part",
+                     "two.place", F.lit(2).alias("met")))
     # Sets that may link by one shared shingle are indexed under single frequent ones as well.
-    single = open_index.where((F.col("parts") <= FREQUENT) | (percent * F.col("n") <= 100)).select(
-        F.struct(F.col("key").alias("one"), F.lit(None).cast("long").alias("two")).alias("key"), "doc", "n", "part")
-    entries = single.unionByName(pairs).select(F.xxhash64("key").alias("key"), "doc", "n", "part")
+    single = index.where((F.col("parts") <= FREQUENT) | (percent * F.col("n") <= 100)).select(
+        F.struct("key", F.lit(None).cast("long").alias("second")).alias("key"), "doc", "n", "part", "place", "met")
+    entries = single.unionByName(pairs).withColumn("key", F.xxhash64("key"))
     left, right = entries.alias("l"), entries.alias("r")
     return (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.part") < F.col("r.part"))
-                      & (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n")))
+                      & _can_link("l", "r", percent))
             .select(F.greatest("l.doc", "r.doc").alias("a"), F.least("l.doc", "r.doc").alias("b")).distinct())
 
 
@@ -162,12 +174,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     classes = stored(sharing.groupBy("set_key").agg(F.min("doc_id").alias("first_id")), "shingle-classes")
     firsts = classes.select(F.col("first_id").alias("doc_id"))
     sets = stored(sharing.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shingle-sets")
-    index = stored(sets.select(F.explode("prefix").alias("key"), F.col("doc_id").alias("doc"),
-                               F.col("n_shingles").alias("n")), "shingle-index")
+    index = stored(sets.select(F.posexplode("prefix").alias("place", "key"), F.col("doc_id").alias("doc"), "alone",
+                               F.col("n_shingles").alias("n"))
+                   .select("key", "doc", "n", (F.col("alone") / F.col("n")).alias("own"),
+                           (F.col("alone") + F.col("place")).alias("place"), F.lit(1).alias("met")), "shingle-index")
     parts = stored(sets.select(F.col("doc_id").alias("doc"), F.col("doc_id").alias("part")), "parts")
     total, joined = parts.count(), None
     while joined is None or joined > total * WORTHWHILE:
-        found = stored(_verified(_first_meetings(index.join(parts, "doc")), sets, percent), "near-links")
+        found = stored(_verified(_hub_meetings(index.join(parts, "doc"), percent), sets, percent), "near-links")
         joined = found.count()
         parts = _joined_parts(parts, found)
     parts = _joined_parts(parts, _verified(_all_meetings(index.join(parts, "doc"), percent), sets, percent))
