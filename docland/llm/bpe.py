@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docland.llm.text_chunks import ChunkEncoder
+from docland.llm.text_chunks import ChunkEncoder, in_slices
 from docland.runtime import read_table
 
 #: The published split pattern of the rank files.
@@ -181,7 +181,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, encoder = _encoder(path, pattern)
-        for batch in batches:
+        for batch in in_slices(batches):
             yield pa.RecordBatch.from_arrays([batch.column(0), encoder.ids(batch.column(1))], ["doc_id", "ids"])
 
     return rows.mapInArrow(encoded, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
@@ -194,7 +194,7 @@ def decode(encoded: DataFrame, ranks_path: str | None = None, pattern: str = SPL
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replay, _ = _encoder(path, pattern)
-        for batch in batches:
+        for batch in in_slices(batches):
             found = pa.array((replay.text(ids.as_py()) for ids in batch.column(1)), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, found], ["doc_id", "ids", "decoded"])
 

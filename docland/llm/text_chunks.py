@@ -10,14 +10,14 @@ chunks that a worker hasn't seen lately reach the tokenizer.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Distinct chunks that a worker remembers; beyond that it starts afresh.
-REMEMBERED_CHUNKS = 2_000_000
+REMEMBERED_CHUNKS = 1_000_000
 
 #: Bytes of text that are cut up together.
 BYTES_AT_ONCE = 8 << 20
@@ -26,10 +26,21 @@ _CUT = re.compile(r" (?=\S)")
 #: A space before white space or the end, where a text must not be cut.
 _OTHER_SPACE = r" (?:[\s\v\x1c-\x1f\x{85}\p{Z}]|\z)"
 
+#: Rows that pass between Spark and a worker's result at a time.
+ROWS_AT_ONCE = 2000
+
 #: Gives the ids of all strings in a row, and how many each has.
 Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which keeps the results small that are sent back at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+        pa.default_memory_pool().release_unused()
+
+
 class _Known:
     """Ids of the strings seen, which all follow ``before``."""
 

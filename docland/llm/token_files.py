@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docland.llm.stored import stored
-from docland.llm.text_chunks import ChunkEncoder
+from docland.llm.text_chunks import ChunkEncoder, in_slices
 from docland.runtime import new_run_dir, read_table
 
 #: The four code lengths, 1 to 4 bytes, that each control byte stands for.
@@ -80,7 +80,7 @@ def default_tokenizer() -> str:
 def _ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path)
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = encoder.ids(batch.column(1), end_id)
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
 
@@ -90,7 +90,7 @@ def _ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
 def _frequencies(ids: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in in_slices(batches):
             for value in batch.column(0):
                 here = np.bincount(np.frombuffer(value.as_py(), "<u4"), minlength=len(total))
                 here[:len(total)] += total
@@ -119,7 +119,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     rank[order] = np.arange(len(order))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [np.frombuffer(value.as_py(), "<u4") for value in batch.column(1)]
             codes = [pack(rank[one]) for one in found]
             yield pa.RecordBatch.from_arrays(
@@ -138,7 +138,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     token = np.array(order, "<u4")
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = zip(*(batch.column(name).to_pylist() for name in ("control", "data", "n_tokens")))
             ids = pa.array((token[unpack(*row)].tobytes() for row in rows), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("shard"), batch.column("doc_id"), batch.column("n_tokens"),
@@ -156,7 +156,7 @@ def token_file_index(files: DataFrame) -> DataFrame:
     each shard and shifted by the ids of the shards before it.
     """
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             crc = pa.array((zlib.crc32(ids.as_py()) for ids in batch.column("ids")), pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], crc], ["shard", "doc_id", "n_tokens", "ids_crc32"])
 
