@@ -93,6 +93,15 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, found.view(np.uint64)
 
 
+def _sorted_keys(source: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, list]:
+    """All distinct keys in order, and each slice as places in its distinct keys, those, and text numbers."""
+    slices = []
+    for keys, own in source:
+        places, distinct = _distinct(keys)
+        slices.append((places.astype(np.int32), distinct, own.astype(np.int32)))
+    return np.unique(np.concatenate([distinct for _, distinct, _ in slices])), slices
+
+
 class Trie:
     """A branch of the trie: what followed the contexts that end in certain pairs of bytes."""
 
@@ -205,20 +214,17 @@ def model_scores(docs: DataFrame, held_out: Column, order: int = ORDER, id_col:
         return np.concatenate([known / np.log(10), total[cut:]]).astype(np.float32)
 
     def finish(table: pa.Table, values: np.ndarray, distinct_words: int) -> pa.Table:
-        def distinct_keys(source):
-            return np.unique(np.concatenate([_distinct(keys)[1] for keys, _ in source]))
-
         size = table.num_rows
         score, base, known, tokens = (np.zeros(size) for _ in range(4))
-        contexts = distinct_keys(_spelled(table["text"], order))
-        for keys, own in _spelled(table["text"], order):
-            places, distinct = _distinct(keys)
+        contexts, slices = _sorted_keys(_spelled(table["text"], order))
+        for places, distinct, own in slices:
             score += np.bincount(own, values[np.searchsorted(contexts, distinct)][places], size)
-        words, counts = distinct_keys(_word_keys(table["text"])), values[len(contexts):]
-        for keys, own in _word_keys(table["text"]):
-            n = counts[np.searchsorted(words, keys)].astype(np.float64)
-            base += np.bincount(own, np.log10(n + 0.5), size)
-            known += np.bincount(own, n > 0, size)
+        words, slices = _sorted_keys(_word_keys(table["text"]))
+        counts = values[len(contexts):].astype(np.float64)
+        for places, distinct, own in slices:
+            n = counts[np.searchsorted(words, distinct)]
+            base += np.bincount(own, np.log10(n + 0.5)[places], size)
+            known += np.bincount(own, (n > 0)[places], size)
             tokens += np.bincount(own, minlength=size)
         return pa.table({"doc_id": table["doc_id"], "held_out": table["held_out"],
                          "n_tokens": pa.array(tokens.astype(np.int64)), "n_known": pa.array(known.astype(np.int64)),
