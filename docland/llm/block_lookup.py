@@ -20,16 +20,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bytes of text in a block, on average.  Larger blocks repeat fewer questions, but take more memory.
-BLOCK_BYTES = 12 << 20
 
 
-def in_blocks(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> tuple[DataFrame, int]:
-    """``block, doc_id, text`` (as bytes; null as empty) and ``more``, and the number of blocks."""
+def in_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int, *more: Column) -> tuple[DataFrame, int]:
+    """``block, doc_id, text`` (as bytes; null as empty) and ``more``, and the number of blocks.
+
+    Blocks have ``block_bytes`` of text on average.  Larger ones repeat fewer
+    questions, but take more memory.
+    """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
                        *more)
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = max(1, -(-total // BLOCK_BYTES))
+    count = max(1, -(-total // block_bytes))
     block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(count)).cast("int")
     return rows.select(block.alias("block"), *rows.columns), count
 

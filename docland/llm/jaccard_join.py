@@ -28,6 +28,9 @@ from docland.llm.stored import stored
 from docland.llm.words import runs, sliced_words
 from docland.runtime import read_table
 
+#: Bytes of text whose shingles one task holds.  Most shingles occur in one block only, whatever its size.
+BLOCK_BYTES = 4 << 20
+
 #: A shingle is frequent if documents of more components than this have it in their prefix.
 FREQUENT = 64
 
@@ -57,7 +60,7 @@ def shingle_prefixes(docs: DataFrame, n: int, percent: int, id_col: str, text_co
     index, which follow them in rank, and ``shingles`` the whole set.  The last two are null where so many shingles occur in no other document that
     nothing can link.  ``set_key`` is a 128-bit hash of the set.
     """
-    blocks, count = in_blocks(docs, id_col, text_col)
+    blocks, count = in_blocks(docs, id_col, text_col, BLOCK_BYTES)
 
     def ask(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(np.concatenate(list(_shingle_sets(table["text"], n))), return_counts=True)

@@ -31,6 +31,9 @@ from docland.runtime import read_table
 #: Length of the longest context in bytes; 2 to 6 fit into a key.
 ORDER = 5
 
+#: Bytes of text whose contexts one task holds.  Blocks share many contexts, so larger ones ask for less in all.
+BLOCK_BYTES = 12 << 20
+
 #: Ends a text, and stands before its first byte; it never occurs in UTF-8.
 END = 0xFF
 
@@ -192,7 +195,7 @@ def model_scores(docs: DataFrame, held_out: Column, order: int = ORDER, id_col:
     63-bit hashes.
     """
     held = F.coalesce(held_out, F.lit(False)).alias("held_out")
-    blocks, count = in_blocks(docs, id_col, text_col, held)
+    blocks, count = in_blocks(docs, id_col, text_col, BLOCK_BYTES, held)
     pairs = _pair_counts(blocks.where(~F.col("held_out")).select("text"))
     tries = np.array([k * (1 << 16) // -(-count // 2) << 47 for k in range(-(-count // 2))], np.uint64)
     firsts = np.concatenate([tries, even_firsts(count // 2) // np.uint64(2) + _WORD]) if count > 1 else tries
