@@ -26,7 +26,7 @@ from docland.runtime import read_table
 #: Target documents that the target model is fitted on, at most; the model of raw text covers all documents.
 TARGET_DOCUMENTS = 50_000
 
-#: Part of the target documents that may fall below the sample's edge before noise.
+#: Part of the unseen target documents that may fall below the sample's edge before noise.
 LOST_PART = 0.001
 
 #: How far below that the sample reaches, so that noise hardly ever removes a target document.
@@ -98,12 +98,14 @@ def importance_sample(docs: DataFrame, target_ids: DataFrame, size: int | None =
     ratio, the ratio with noise, and whether the document is in the sample.
     Without ``size``, the sample is as large as the number of documents whose
     ratio comes within ``MARGIN`` of what all but ``LOST_PART`` of the target
-    documents reach.  Null and empty texts have a log ratio of 0.  Without target
+    documents reach that the model has not seen.  Null and empty texts have a log ratio of 0.  Without target
     documents every document is kept.  Rows that tie at the edge are all kept.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     wanted = target_ids.select(F.col(target_ids.columns[0]).alias("doc_id")).distinct()
-    target = rows.join(sample_of(wanted, "doc_id", TARGET_DOCUMENTS), "doc_id", "left_semi")
+    # A fifth of the target documents stays unseen, to show how those without a label will score.
+    unseen = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(5)) == 0
+    target = rows.join(sample_of(wanted.where(~unseen), "doc_id", TARGET_DOCUMENTS), "doc_id", "left_semi")
     ratio = log_ratios(target.select("text"), rows.select("text"), buckets)
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,15 +113,15 @@ def importance_sample(docs: DataFrame, target_ids: DataFrame, size: int | None =
             weights = []
             for words in sliced_words(batch.column(1), WORDS_AND_MARKS):
                 own, bucket = _ngrams(words, buckets)
-                weights.append(np.bincount(own, ratio[bucket], len(words.bounds) - 1))
-            found = pa.array(np.concatenate(weights) if weights else np.empty(0))
+                weights.append(np.bincount(own, ratio[bucket], len(words.bounds) - 1).astype(float))
+            found = pa.array(np.concatenate(weights) if weights else np.empty(0), pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column(0), found], ["doc_id", "log_weight"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     weights = stored(rows.mapInArrow(weighed, f"doc_id {kind}, log_weight double")
                      .withColumn("score", F.col("log_weight") + _gumbel(F.col("doc_id"), seed)), "importance")
     if size is None:
-        least = (weights.join(wanted, "doc_id", "left_semi")
+        least = (weights.join(wanted.where(unseen), "doc_id", "left_semi")
                  .agg(F.percentile_approx("log_weight", F.lit(LOST_PART), F.lit(100_000))).first()[0])
         size = weights.count() if least is None else weights.where(F.col("log_weight") >= least - MARGIN).count()
     edge = kth_highest(weights, "score", size) if size and not weights.isEmpty() else float("inf")

@@ -79,7 +79,7 @@ def _rate(tilt: Column, pull: Column, limit: float) -> Column:
 def tilts(sizes: DataFrame, targets: DataFrame, limit: float) -> DataFrame:
     """``targets`` with the tilt of each source; null where it supplies all that it can, or nothing."""
     groups = stored(sizes.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")), "mix-sizes")
-    part = F.col("target") / F.col("source_size")
+    part = F.try_divide("target", "source_size")
     state = stored(
         targets.withColumn("mean", F.col("source_size") / F.col("docs"))
         .withColumn("open", (F.col("target") > 0) & (part < limit * (1 - 1e-9)))
@@ -95,7 +95,7 @@ def tilts(sizes: DataFrame, targets: DataFrame, limit: float) -> DataFrame:
                                    F.sum(words * pull * F.col("rate") * (1 - F.col("rate") / limit)).alias("slope"),
                                    F.lit(True).alias("summed")))
         over = F.col("words") > F.col("target")
-        step = F.col("tilt") - (F.col("words") - F.col("target")) / F.col("slope")
+        step = F.col("tilt") - F.try_divide(F.col("words") - F.col("target"), F.col("slope"))
         close = F.abs(F.col("words") - F.col("target")) <= TOLERANCE * F.col("target")
         state = stored(
             state.join(sums, F.col("summed") & state["source"].eqNullSafe(sums["of"]), "left")
@@ -125,7 +125,7 @@ def mix_to_targets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sized = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                                word_count(F.col(text_col)).alias("size")), "mix-documents")
     by_source = tilts(sized, source_targets(sized, weights, limit), limit).withColumnRenamed("source", "of")
-    share = F.coalesce(F.least(F.lit(float(limit)), F.col("target") / F.col("source_size")), F.lit(0.0))
+    share = F.coalesce(F.least(F.lit(float(limit)), F.try_divide("target", "source_size")), F.lit(0.0))
     uniform = (F.xxhash64(F.col("doc_id"), F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1))) / float(1 << 52)
     rated = (sized.join(by_source, sized["source"].eqNullSafe(by_source["of"]))
              .withColumn("rate", F.when(F.col("tilt").isNull(), share)

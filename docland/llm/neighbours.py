@@ -46,7 +46,7 @@ MOST_COMPARED = 4000
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Vectors stored as half-precision numbers in a binary column, one for each row."""
     data = b"".join(value.as_py() for value in column)
-    return np.frombuffer(data, np.float16).reshape(len(column), -1).astype(np.float32)
+    return np.frombuffer(data, np.float16).reshape(len(column), -1 if data else 0).astype(np.float32)
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:

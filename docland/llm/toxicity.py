@@ -26,16 +26,19 @@ from docland.runtime import read_table
 #: Labelled documents that the models are fitted on, at most.
 TRAINING_DOCUMENTS = 20_000
 
-#: Words that each category contributes to the features.
+#: Words that each category contributes to the features, at most.
 WORDS_OF_CATEGORY = 1500
 
+#: Chi-squared statistic that a word needs; chance alone takes one word in ten thousand this far.
+SIGNIFICANT = 15.0
+
 #: Parts of the sample, each predicted by models fitted on the others.
 FOLDS = 4
 
 #: No document is flagged below this probability, however few labels there were to set the cut.
 LEAST_CUT = 0.25
 
-_STEPS, _RIDGE, _RARE = 150, 1.0, 5
+_STEPS, _RIDGE, _RARE = 150, 1.0, 3
 
 
 def _distinct_words(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -65,7 +68,8 @@ def _telling_words(sample: DataFrame, categories: list[str]) -> np.ndarray:
     for k in range(len(categories)):
         part = (totals[k + 1] or 0) / max(totals[0], 1)
         gap = F.col(f"with_{k}") - F.col("n") * F.lit(part)
-        top = counts.orderBy(F.desc(gap * gap / F.col("n")), "word").limit(WORDS_OF_CATEGORY)
+        squared = gap * gap / (F.col("n") * F.lit(max(part * (1 - part), 1e-9)))
+        top = counts.where(squared >= SIGNIFICANT).orderBy(F.desc(squared), "word").limit(WORDS_OF_CATEGORY)
         chosen |= {row["word"] for row in top.select("word").collect()}
     return np.sort(np.array(sorted(chosen), np.int64).view(np.uint64))
 
