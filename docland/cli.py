@@ -9,7 +9,8 @@ append-only table at ``--marks`` (initialised from
 ``<control>/last_processed_date.parquet`` on first use). Landing tables are
 ``<landing>/<table>``, quarantined rows ``<landing>/_quarantine/<table>``.
 JSON schemas are inferred over the whole source unless ``--schemas`` names a
-folder of pinned schemas (``<table>.json``), which is written on first use.
+folder of pinned schemas, which is written on first use. A load whose new rows
+have keys that the pinned schemas lack stops and names them.
 Tables load as concurrent Spark jobs; a failing table is reported and the
 others still load; the exit status is non-zero when any table failed.
 """
@@ -24,24 +25,18 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
-from docland.operators.incremental import json_schemas_from_text, json_schemas_to_text, pinned_json_schemas
+from docland.operators.incremental import new_json_keys, pinned_json_schemas, select_since, stored_json_schemas
 from docland.plans.landing import run_landing_load
 from docland.plans.loads import SOURCES
+from docland.runtime import existing_table
 from docland.sources.control import MarkStore, configured_columns
 
 log = logging.getLogger("docland")
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    try:
-        return "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
-    except Exception:
-        return None
-
-
 def _marks(spark: SparkSession, path: str, control: str) -> MarkStore:
     store = MarkStore(spark, path)
-    if _existing(spark, path) is None:
+    if existing_table(spark, path) is None:
         store.initialise(spark.read.parquet(f"{control}/last_processed_date.parquet"))
     return store
 
@@ -52,17 +47,15 @@ def _land_one(spark: SparkSession, args: argparse.Namespace, table: str, column_
     columns = configured_columns(column_list, spec.name)
     schemas = None
     if args.schemas:
-        text = _read_text(spark, f"{args.schemas}/{table}.json")
-        if text:
-            schemas = json_schemas_from_text(text)
-        else:
-            schemas = pinned_json_schemas(source, columns)
-            spark.createDataFrame([(json_schemas_to_text(schemas),)], "value string").coalesce(1) \
-                .write.mode("overwrite").text(f"{args.schemas}/{table}.json")
+        schemas = stored_json_schemas(spark, f"{args.schemas}/{table}", source, columns)
+        increment = source if args.mode.lower() != "append" else select_since(source, spec, marks.latest_floored(spec.name))
+        missing = new_json_keys(schemas, pinned_json_schemas(increment, columns))
+        if missing:
+            raise ValueError(f"keys that the stored schemas lack: {', '.join(missing)}; name a new folder to include them")
     result = run_landing_load(spark, source, spec, column_list, marks, f"{args.landing}/{table}",
                               mode=args.mode, json_schemas=schemas, columns=columns,
                               skip_landed_versions=args.skip_landed,
-                              landed=_existing(spark, f"{args.landing}/{table}") if args.skip_landed else None,
+                              landed=existing_table(spark, f"{args.landing}/{table}") if args.skip_landed else None,
                               quarantine_path=f"{args.landing}/_quarantine/{table}")
     return {"rows_written": result.rows_written, "versions": result.versions_selected,
             "skipped": result.versions_skipped, "quarantined": result.quarantined,
@@ -85,14 +78,6 @@ def land(spark: SparkSession, args: argparse.Namespace) -> dict:
         return dict(pool.map(one, args.tables))
 
 
-def _existing(spark: SparkSession, path: str):
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="docland", description="Incremental landing of nested documents.")
     sub = parser.add_subparsers(dest="command", required=True)

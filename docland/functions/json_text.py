@@ -44,6 +44,16 @@ def is_json_object(text: Column) -> Column:
         .otherwise(F.lit(False))
 
 
+def with_telling_fractions(text: Column) -> Column:
+    """JSON text for schema inference in which whole fractions such as ``6.0`` show as fractions.
+
+    A parser drops their zeros, and merged with integers they can't be told from
+    integers that are too wide for a bigint. Only the inferred types matter, so
+    the digit added here never reaches a table.
+    """
+    return F.regexp_replace(text, r"(?<=[:,\[\s])(-?\d+\.0+)(?=\s*[,}\]])", "$11")
+
+
 def parse_object_variant(text: Column) -> Column:
     """Variant of the text when it is one JSON object, else NULL."""
     return F.when(is_json_object(text), F.try_parse_json(text))
@@ -158,7 +168,8 @@ def _to_spark(node) -> DataType | None:
         precision, scale = node[1], node[2]
         if scale > 0:
             return DoubleType()
-        return LongType() if precision <= 18 else DecimalType(38, 0)
+        # Integers up to 18 digits have names of their own, so this was a fraction.
+        return DoubleType() if precision <= 18 else DecimalType(38, 0)
     name = node[1]
     if name in _INTEGER_NAMES:
         return LongType()

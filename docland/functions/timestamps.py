@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 # Accepted textual cursor forms.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 PLAIN_UTC = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
-EPOCH_MILLIS = r"^\d{1,15}$"
+EPOCH_MILLIS = r"^\d+$"
+
+EXPORTED_CURSOR = r"^(\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{3}Z|[+-]\d{2}:\d{2})| \d{2}:\d{2}:\d{2})|\d+)$"
+"""The exact forms that contact exports write: milliseconds with Z, an offset, plain UTC or epoch milliseconds."""
 
 OBJECT_ID = r"^[0-9a-fA-F]{24}$"
 
@@ -32,8 +35,8 @@ def epoch_millis(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
-MAX_EPOCH_MILLIS = 10**15
-"""Epoch milliseconds beyond this (about year 33,600) are not read as instants."""
+MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
+"""The greatest epoch milliseconds that a timestamp, counted in microseconds, can hold."""
 
 
 def millis_to_instant(millis: Column) -> Column:

@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from docland.functions.json_text import is_json_object, spark_type_from_variant_schema
+from docland.functions.json_text import is_json_object, spark_type_from_variant_schema, with_telling_fractions
 
 ARRAY = "[]"
 """Path step that stands for 'each element of the array'."""
@@ -136,7 +136,7 @@ def _object_texts(values: Column) -> Column:
     return F.filter(values, lambda v: is_json_object(v))
 
 
-def infer_json_schemas(df: DataFrame, pinned: JsonSchemas | None = None, max_depth: int = 16) -> JsonSchemas:
+def infer_json_schemas(df: DataFrame, pinned: JsonSchemas | None = None) -> JsonSchemas:
     """Decide, for every string leaf of ``df``, whether it holds JSON objects.
 
     A leaf is JSON when it has at least one non-NULL value and every non-NULL
@@ -150,10 +150,7 @@ def infer_json_schemas(df: DataFrame, pinned: JsonSchemas | None = None, max_dep
     examined on the next level.
     """
     decided: JsonSchemas = dict(pinned or {})
-    for _ in range(max_depth):
-        leaves = _string_leaves(df.schema, decided)
-        if not leaves:
-            break
+    while leaves := _string_leaves(df.schema, decided):
         # Values and object flags are projected first, so each value is tested
         # once even though two aggregates read the flag.
         projected, aggs = [], []
@@ -167,7 +164,7 @@ def infer_json_schemas(df: DataFrame, pinned: JsonSchemas | None = None, max_dep
                     F.sum(n_objects).alias(f"o{i}"),
                     F.schema_of_variant_agg(
                         F.when(n_objects > 0, F.try_parse_json(
-                            F.concat(F.lit("["), F.array_join(flag, ","), F.lit("]"))))
+                            with_telling_fractions(F.concat(F.lit("["), F.array_join(flag, ","), F.lit("]")))))
                     ).alias(f"s{i}"),
                 ]
             else:
@@ -175,7 +172,7 @@ def infer_json_schemas(df: DataFrame, pinned: JsonSchemas | None = None, max_dep
                 aggs += [
                     F.count(value).alias(f"n{i}"),
                     F.count_if(flag).alias(f"o{i}"),
-                    F.schema_of_variant_agg(F.when(flag, F.try_parse_json(value))).alias(f"s{i}"),
+                    F.schema_of_variant_agg(F.when(flag, F.try_parse_json(with_telling_fractions(value)))).alias(f"s{i}"),
                 ]
         row = df.select(*projected).agg(*aggs).first()
         for i, (path, _, multi) in enumerate(leaves):

@@ -16,14 +16,16 @@ rows whose text cannot be read are set aside for quarantine.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from docland.functions.timestamps import text_is_readable, text_to_instant
 from docland.operators.flatten import JsonSchemas, flatten, infer_json_schemas
+from docland.runtime import existing_table
 from docland.sources.control import mark_literal, project_configured
 
 
@@ -67,6 +69,16 @@ def unreadable_cursors(source: DataFrame, spec: TableSpec) -> DataFrame:
     return source.select(spec.key, spec.cursor).where(~text_is_readable(F.col(spec.cursor)))
 
 
+def quarantine_unreadable(spark: SparkSession, source: DataFrame, spec: TableSpec, path: str) -> int:
+    """Set unreadable cursors aside at ``path``, each once however often the source is loaded; how many are new."""
+    bad, known = unreadable_cursors(source, spec), existing_table(spark, path)
+    if known is not None:
+        bad = bad.join(known.distinct(), bad.columns, "left_anti")
+    new = Observation(f"{spec.name}_{uuid.uuid4().hex[:8]}_quarantine")
+    bad.distinct().observe(new, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    return new.get.get("rows", 0)
+
+
 def skip_landed(increment: DataFrame, landed: DataFrame, spec: TableSpec, mark_micros: int | None) -> DataFrame:
     """Drop increment rows whose (key, cursor) pair already sits in the landing table.
 
@@ -95,6 +107,33 @@ def json_schemas_from_text(text: str) -> JsonSchemas:
             for e in json.loads(text)}
 
 
+def stored_json_schemas(spark: SparkSession, path: str, source: DataFrame, columns: list[str]) -> JsonSchemas:
+    """The JSON decisions stored at ``path``; made over ``source`` and stored there on first use."""
+    stored = existing_table(spark, path)
+    if stored is not None:
+        return json_schemas_from_text(stored.first()["schemas"])
+    schemas = pinned_json_schemas(source, columns)
+    spark.createDataFrame([(json_schemas_to_text(schemas),)], "schemas string").coalesce(1).write.parquet(path)
+    return schemas
+
+
+def _key_paths(dtype: DataType, path: str) -> set[str]:
+    if isinstance(dtype, ArrayType):
+        return _key_paths(dtype.elementType, path)
+    if isinstance(dtype, StructType):
+        return {path}.union(*(_key_paths(f.dataType, f"{path}.{f.name}") for f in dtype.fields))
+    return {path}
+
+
+def new_json_keys(pinned: JsonSchemas, found: JsonSchemas) -> list[str]:
+    """Key paths of ``found`` that a load with the ``pinned`` schemas would leave out."""
+    def keys(schemas: JsonSchemas, columns) -> set[str]:
+        return set().union(*(_key_paths(schemas[c], ".".join(map(str, c))) for c in columns if schemas.get(c) is not None))
+
+    parsed = [path for path in found if pinned.get(path) is not None]
+    return sorted(keys(found, parsed) - keys(pinned, parsed))
+
+
 def flatten_increment(increment: DataFrame, spec: TableSpec, columns: list[str], json_schemas: JsonSchemas,
                       infer_missing: bool = True) -> DataFrame:
     """Project to the configured columns and flatten with the pinned schemas."""

@@ -45,7 +45,8 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column], columns: list[s
     columns = columns or df.columns
     ordered = F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)],
                        *[F.col(c).alias(f"_v_{c}") for c in columns if c != key])
-    best = df.groupBy(key).agg(F.min(ordered).alias("_best"))
+    # Few keys have several versions, so combining them before the shuffle would only add a sort.
+    best = df.repartition(key).groupBy(key).agg(F.min(ordered).alias("_best"))
     return best.select(F.col(key), *[F.col(f"_best._v_{c}").alias(c) for c in columns if c != key]).select(*columns)
 
 

@@ -153,26 +153,27 @@ def campaign_flatten_recursive(spark: SparkSession, tables_dir: str) -> DataFram
     return flatten(_campaigns(spark, tables_dir))
 
 
-def detect_source_deletes(landed: DataFrame, source_ids: DataFrame, key: str = "_id") -> DataFrame:
-    """Landed rows whose key no longer exists at the source, so they can be retired.
+def deleted_at_source(exports: DataFrame, listings: DataFrame) -> DataFrame:
+    """Exported documents that the newest full id listing lacks, though it was taken after their last export.
 
-    ``source_ids`` is a full id listing of the source store (ids only, so the
-    anti join moves one narrow column). Incremental loads never see deletes,
-    so this check runs beside them.
+    Incremental loads never see deletes, so this check runs beside them.
+    ``exports`` has ``_id`` and ``_exported_at``, ``listings`` has ``_id`` and
+    ``listed_at``. ``missing_since`` is the first listing without the document.
     """
-    return landed.join(source_ids.select(key).distinct(), key, "left_anti")
+    taken = [r[0] for r in listings.select(F.unix_micros("listed_at")).distinct().collect()]  # one per listing
+    moments = F.array(*[F.timestamp_micros(F.lit(t)) for t in sorted(taken)]).cast("array<timestamp>")
+    exported = exports.groupBy("_id").agg(F.max("_exported_at").alias("last_exported_at"))
+    listed = listings.groupBy("_id").agg(F.max("listed_at").alias("last_listed_at"))
+    last_seen = F.greatest("last_exported_at", "last_listed_at")
+    missing = exported.join(listed, "_id", "left").select(
+        "_id", "last_exported_at", "last_listed_at",
+        F.array_min(F.filter(moments, lambda t: t > last_seen)).alias("missing_since"))
+    return missing.where(F.col("missing_since").isNotNull())
 
 
 def source_delete_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Campaigns landed by the load before the cutoff that the store no longer holds.
-
-    The landed state is the current-state table of everything exported
-    before the cutoff; the store's id listing is every campaign id in the
-    export table.
-    """
-    campaigns = _campaigns(spark, tables_dir)
-    landed = campaign_current_rows(campaigns.where(F.col("_exported_at") < _utc(MERGE_CUTOFF)))
-    return detect_source_deletes(landed, campaigns.select("_id")).select("_id", "updatedAt", "_exported_at")
+    """Exported campaigns that were deleted at the source, so that their landed rows can be retired."""
+    return deleted_at_source(_campaigns(spark, tables_dir), read_table(spark, tables_dir, "campaign_id_listings"))
 
 
 # ---------------------------------------------------------------------------
@@ -259,11 +260,14 @@ SELECT _id, updatedAt, tags[1] AS tags_other_1, tags[2] AS tags_other_2, tags[3]
 FROM campaign_docs
 """
 
-SOURCE_DELETE_DETECTION_SQL = f"""
-WITH before_cut AS (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC NULLS LAST,
-                                                 _exported_at DESC NULLS LAST, name ASC NULLS FIRST,
-                                                 owner.id ASC NULLS FIRST, archived ASC NULLS FIRST) AS rn
-                    FROM campaign_docs WHERE _exported_at < TIMESTAMPTZ '{MERGE_CUTOFF}+00')
-SELECT _id, updatedAt, _exported_at FROM before_cut
-WHERE rn = 1 AND _id NOT IN (SELECT _id FROM campaign_docs WHERE _id IS NOT NULL)
+SOURCE_DELETE_DETECTION_SQL = """
+WITH exported AS (SELECT _id, max(_exported_at) AS last_exported_at FROM campaign_docs GROUP BY _id),
+     listed AS (SELECT _id, max(listed_at) AS last_listed_at FROM campaign_id_listings GROUP BY _id),
+     newest AS (SELECT max(listed_at) AS taken FROM campaign_id_listings),
+     gone AS (SELECT * FROM exported LEFT JOIN listed USING (_id), newest
+              WHERE last_exported_at < taken AND (last_listed_at IS NULL OR last_listed_at < taken))
+SELECT gone._id, last_exported_at, last_listed_at, min(l.listed_at) AS missing_since
+FROM gone JOIN campaign_id_listings l
+  ON l.listed_at > last_exported_at AND (last_listed_at IS NULL OR l.listed_at > last_listed_at)
+GROUP BY ALL
 """

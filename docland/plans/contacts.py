@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docland.functions.text import clean_lower
-from docland.functions.timestamps import text_is_readable, text_to_instant
+from docland.functions.timestamps import EXPORTED_CURSOR, text_to_instant
 from docland.operators.flatten import flatten
 from docland.operators.versions import campaign_current_rows
 from docland.runtime import read_table
@@ -78,9 +78,10 @@ def contact_primary_email_duplicates(spark: SparkSession, tables_dir: str) -> Da
     addresses = contacts.select("id", F.explode(primary_elements(F.col("emails"))).alias("e")) \
         .select("id", clean_lower(F.col("e.value")).alias("email")).where(F.col("email").isNotNull())
     # Distinct pairs first: the shuffle on (email, id) spreads a widely shared
-    # address over many tasks before its id list is assembled.
+    # address over many tasks, and only shared addresses get an id list.
     pairs = addresses.distinct()
-    per_address = pairs.groupBy("email").agg(F.array_sort(F.collect_list("id")).alias("contact_ids"))
+    shared = pairs.groupBy("email").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1").select("email")
+    per_address = pairs.join(shared, "email", "left_semi").groupBy("email").agg(F.array_sort(F.collect_list("id")).alias("contact_ids"))
     return per_address.select("email", F.size("contact_ids").cast("bigint").alias("n_contacts"), "contact_ids") \
         .where(F.col("n_contacts") >= 2)
 
@@ -114,8 +115,9 @@ def contact_custom_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contact_cursor_coerce(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each contact's textual cursor read as an instant, with a readability flag."""
     text = F.col("updatedAt")
-    return _contacts(spark, tables_dir).select("_id", "updatedAt", text_to_instant(text).alias("cursor"),
-                                               text_is_readable(text).alias("readable"))
+    cursor = F.when(text.rlike(EXPORTED_CURSOR), text_to_instant(text))
+    return _contacts(spark, tables_dir).select("_id", "updatedAt", cursor.alias("cursor"),
+                                               (text.isNull() | cursor.isNotNull()).alias("readable"))
 
 
 def project_configured_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,11 +210,11 @@ FROM contact_docs
 CONTACT_CURSOR_COERCE_SQL = r"""
 SELECT _id, updatedAt, cursor, (updatedAt IS NULL OR cursor IS NOT NULL) AS readable
 FROM (SELECT _id, updatedAt,
-             CASE WHEN regexp_full_match(updatedAt, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+             CASE WHEN regexp_full_match(updatedAt, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3}Z|[+-]\d{2}:\d{2})')
                        THEN TRY_CAST(updatedAt AS TIMESTAMPTZ)
-                  WHEN regexp_full_match(updatedAt, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?')
+                  WHEN regexp_full_match(updatedAt, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
                        THEN TRY_CAST(updatedAt || '+00' AS TIMESTAMPTZ)
-                  WHEN regexp_full_match(updatedAt, '\d{1,15}')
+                  WHEN regexp_full_match(updatedAt, '\d+')
                        THEN TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(CAST(updatedAt AS BIGINT))
                   END AS cursor
       FROM contact_docs)

@@ -19,9 +19,9 @@ from docland.operators.incremental import (
     TableSpec,
     flatten_increment,
     pinned_json_schemas,
+    quarantine_unreadable,
     select_since,
     skip_landed,
-    unreadable_cursors,
 )
 from docland.operators.flatten import JsonSchemas
 from docland.sinks.writer import check_write_mode
@@ -50,18 +50,21 @@ def run_landing_load(spark: SparkSession, source: DataFrame, spec: TableSpec, co
 
     * the write mode is checked before anything else happens;
     * the mark is the latest non-NULL mark of the table floored to the second
-      (no mark, or ``use_mark=False``: every row, NULL cursors included);
+      (no mark, ``use_mark=False`` or an overwrite: every row, NULL cursors included);
     * columns are the configured ones (read from ``column_list`` unless
       given), JSON schemas are pinned to the whole source unless given;
     * with ``skip_landed_versions``, (key, cursor) pairs already in ``landed``
       (the landing table's current rows) are dropped before flattening;
-    * unreadable text cursors go to ``quarantine_path`` when given;
+    * unreadable text cursors go to ``quarantine_path`` when given, each once
+      however often the source is loaded;
     * after a successful write the mark advances to the greatest selected
       cursor; an empty increment leaves it alone.
     """
     checked_mode = check_write_mode(mode)
     if columns is None:
         columns = configured_columns(column_list, spec.name)
+    # An overwrite replaces the whole table, so it has to load every row.
+    use_mark = use_mark and checked_mode == "append"
     mark = marks.latest_floored(spec.name) if (marks is not None and use_mark) else None
     if json_schemas is None:
         json_schemas = pinned_json_schemas(source, columns)
@@ -88,10 +91,7 @@ def run_landing_load(spark: SparkSession, source: DataFrame, spec: TableSpec, co
 
     quarantined = 0
     if quarantine_path is not None and spec.cursor_is_text:
-        bad_stats = Observation(f"{tag}_quarantine")
-        (unreadable_cursors(source, spec).observe(bad_stats, F.count(F.lit(1)).alias("rows"))
-         .write.mode("append").parquet(quarantine_path))
-        quarantined = bad_stats.get.get("rows", 0)
+        quarantined = quarantine_unreadable(spark, source, spec, quarantine_path)
 
     if marks is not None:
         marks.advance(spec.name, new_mark)

@@ -16,7 +16,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from docland.functions.timestamps import utc_month_start_after
 from docland.operators.incremental import CAMPAIGN, CONTACT, MAILING, incremental_extract, \
-    pinned_json_schemas
+    pinned_json_schemas, quarantine_unreadable
 from docland.plans.landing import LoadResult, run_landing_load
 from docland.runtime import new_run_dir, read_table, table_path
 from docland.sinks.writer import SchemaMismatchError, WriteModeError, append_aligned, write_table
@@ -57,7 +57,12 @@ def campaign_incremental_extract(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def contact_incremental_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Contacts changed since the contact mark, emails and phones spread into slots."""
+    """Contacts changed since the contact mark, emails and phones spread into slots.
+
+    Contacts whose cursor text can't be read are set aside in a quarantine table.
+    """
+    quarantine_unreadable(spark, read_table(spark, tables_dir, "contact_docs"), SOURCES["contact"][1],
+                          f"{new_run_dir(spark, 'contact_incremental_extract')}/quarantine")
     return _extract(spark, tables_dir, "contact")
 
 

@@ -114,6 +114,11 @@ LATEST_MARK_PER_TABLE_SQL = (
 """Query run by the control database: the latest non-NULL mark per table."""
 
 
+def quoted_name(table: str) -> str:
+    """A table name, with its schema if it has one, quoted for SQL."""
+    return ".".join('"' + part.replace('"', '""') + '"' for part in table.split("."))
+
+
 def read_latest_marks_jdbc(spark: SparkSession, url: str, table: str, **options) -> DataFrame:
     """Latest mark per table, computed by the database that stores the marks."""
-    return read_jdbc_query(spark, url, LATEST_MARK_PER_TABLE_SQL.format(table=table), **options)
+    return read_jdbc_query(spark, url, LATEST_MARK_PER_TABLE_SQL.format(table=quoted_name(table)), **options)

@@ -20,11 +20,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, TimestampType
 
 from docland.functions.json_text import is_json_object, spark_type_from_variant_schema
 from docland.functions.text import trim_blanks
-from docland.functions.timestamps import millis_to_instant, text_to_instant
+from docland.functions.timestamps import ISO_INSTANT, millis_to_instant, text_to_instant
 
 def _path(key: str, *inner: str) -> str:
     parts = [key, *inner]
@@ -64,31 +64,47 @@ _WRAPPER = r"^OBJECT<`?\$({names})`?:"
 def infer_document_types(docs: DataFrame, doc: str = "doc") -> dict[str, tuple[str, DataType]]:
     """Field name -> (form, Spark type) for every top-level key of the documents.
 
-    Forms: 'oid', 'date', 'long' for wrapped fields, 'plain' otherwise. One
-    aggregation grouped by key over the documents' top-level entries finds
-    the keys, counts each wrapper form and merges the plain values' types;
-    it is combined on each task first, so every key costs one row per task.
+    Forms: 'date', 'oid', 'long' and 'number' for fields whose values all fit,
+    wrapped or not, and 'plain' otherwise; a field that mixes wrapped values
+    with others is text, so that no value is lost. One aggregation grouped by
+    key over the documents' top-level entries counts the forms and merges the
+    plain values' types; it is combined on each task first.
     """
     entries = docs.select(F.explode(F.variant_get(F.col(doc), "$", "map<string,variant>")).alias("key", "value"))
     typed = entries.select("key", "value", F.schema_of_variant(F.col("value")).alias("schema"))
     schema = F.col("schema")
-    wrapped = schema.rlike(_WRAPPER.format(names="oid|date|numberLong"))
-    stats = typed.groupBy("key").agg(
-        F.count_if(schema.rlike(_WRAPPER.format(names="date"))).alias("date"),
-        F.count_if(schema.rlike(_WRAPPER.format(names="oid"))).alias("oid"),
-        F.count_if(schema.rlike(_WRAPPER.format(names="numberLong"))).alias("long"),
-        F.schema_of_variant_agg(F.when(~wrapped, F.col("value"))).alias("plain"))
-    out: dict[str, tuple[str, DataType]] = {}
-    for row in sorted(stats.collect(), key=lambda r: r.key):
-        if row.date:
+
+    def wrapped(names: str) -> Column:
+        return schema.rlike(_WRAPPER.format(names=names))
+
+    text = F.when(schema == "STRING", F.try_variant_get(F.col("value"), "$", "string"))
+    whole = schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | wrapped("numberLong")
+    number = whole | schema.startswith("DECIMAL") | schema.isin("DOUBLE", "FLOAT")
+    stats = typed.where(schema != "VOID").groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(wrapped("date") | text.rlike(ISO_INSTANT)).alias("date"),
+        F.count_if(wrapped("oid") | (schema == "STRING")).alias("text"),
+        F.count_if(wrapped("oid")).alias("oid"),
+        F.count_if(whole).alias("whole"),
+        F.count_if(number).alias("number"),
+        F.count_if(wrapped("oid|date|numberLong")).alias("wrapped"),
+        F.schema_of_variant_agg(F.col("value")).alias("plain"))
+    # Keys with nulls only are text columns.
+    out = {row.key: ("plain", StringType()) for row in typed.select("key").distinct().collect()}
+    for row in stats.collect():
+        if row.date == row.n:
             out[row.key] = ("date", TimestampType())
-        elif row.oid:
+        elif row.oid and row.text == row.n:
             out[row.key] = ("oid", StringType())
-        elif row.long:
+        elif row.whole == row.n:
             out[row.key] = ("long", LongType())
+        elif row.number == row.n:
+            out[row.key] = ("number", DoubleType())
+        elif row.wrapped:
+            out[row.key] = ("plain", StringType())
         else:
             out[row.key] = ("plain", spark_type_from_variant_schema(row.plain) or StringType())
-    return out
+    return dict(sorted(out.items()))
 
 
 def unwrap_field(doc: Column, key: str, form: str, dtype: DataType) -> Column:
@@ -105,6 +121,8 @@ def unwrap_field(doc: Column, key: str, form: str, dtype: DataType) -> Column:
                           millis_to_instant(F.try_variant_get(doc, _path(key), "bigint")))
     if form == "long":
         return F.coalesce(probe["long"].try_cast("bigint"), F.try_variant_get(doc, _path(key), "bigint"))
+    if form == "number":
+        return F.coalesce(probe["long"].try_cast("double"), F.try_variant_get(doc, _path(key), "double"))
     if isinstance(dtype, StringType):
         # Text fields keep their text; other JSON values give their JSON text.
         return F.try_variant_get(doc, _path(key), "string")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from docland.operators.incremental import CAMPAIGN, CONTACT, MAILING, pinned_json_schemas
+from docland.operators.incremental import CAMPAIGN, CONTACT, MAILING, stored_json_schemas
 from docland.sources.control import configured_columns, latest_mark_micros
 from docland.streaming.landing import land_stream, read_exports
 from docland.streaming.state import current_state_stream, hourly_event_stream
@@ -25,7 +25,8 @@ def start_landing_stream(spark: SparkSession, table: str, export_dir: str, refer
     """Land new exports of ``table`` continuously (see :func:`land_stream`)."""
     spec = SPECS[table]
     columns = configured_columns(column_list, spec.name)
-    schemas = pinned_json_schemas(reference, columns)
+    # A restarted stream has to go on with the columns that it began with.
+    schemas = stored_json_schemas(spark, f"{checkpoint_dir}/json-schemas", reference, columns)
     mark = latest_mark_micros(marks, spec.name)
     stream = read_exports(spark, export_dir, reference.schema)
     return land_stream(stream, spec, columns, schemas, mark, landing_path, checkpoint_dir,

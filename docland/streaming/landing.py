@@ -19,8 +19,8 @@ from docland.operators.incremental import TableSpec, flatten_increment, select_s
 MAX_FILES_PER_TRIGGER = 1000
 """Upper bound on export files per micro-batch, so a backlog is taken in steps."""
 
-DEDUP_WATERMARK = "7 days"
-"""How long repeated exports of one version are remembered, in export time."""
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_exports(spark: SparkSession, export_dir: str, schema: StructType,
@@ -41,22 +41,24 @@ def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> St
 def land_stream(stream: DataFrame, spec: TableSpec, columns: list[str], json_schemas: JsonSchemas,
                 mark_micros: int | None, landing_path: str, checkpoint_dir: str,
                 quarantine_path: str | None = None, drop_repeated_versions: bool = False,
-                exported: str = "_exported_at", available_now: bool = True) -> list[StreamingQuery]:
+                available_now: bool = True) -> list[StreamingQuery]:
     """Start the landing stream (and its quarantine stream for text cursors).
 
-    With ``drop_repeated_versions`` a version (key, cursor) lands once: the
-    state remembers versions seen within the export-time watermark, and the
-    export time is part of the state key so old entries are dropped. Repeats
-    of a version carry the same export time; a row more than the watermark
-    behind the newest export seen is late and dropped, which a stream read
-    in export-time order does not produce.
+    With ``drop_repeated_versions`` a version (key, cursor) lands once, however
+    late or often it is exported: every landed version is remembered, across
+    restarts, in a state store on disk rather than in memory.
     """
     selected = select_since(stream, spec, mark_micros)
     if drop_repeated_versions:
-        selected = (selected.withWatermark(exported, DEDUP_WATERMARK)
-                    .dropDuplicates([spec.key, spec.cursor, exported]))
+        selected = selected.dropDuplicates([spec.key, spec.cursor])
     flat = flatten_increment(selected, spec, columns, json_schemas, infer_missing=False)
-    queries = [_start(flat, landing_path, f"{checkpoint_dir}/landing", available_now)]
+    conf = stream.sparkSession.conf
+    before = conf.get(_STATE_STORE)
+    conf.set(_STATE_STORE, _DISK_STATE_STORE)  # read when the query starts
+    try:
+        queries = [_start(flat, landing_path, f"{checkpoint_dir}/landing", available_now)]
+    finally:
+        conf.set(_STATE_STORE, before)
     if quarantine_path is not None and spec.cursor_is_text:
         queries.append(_start(unreadable_cursors(stream, spec), quarantine_path, f"{checkpoint_dir}/quarantine",
                               available_now))

@@ -351,7 +351,7 @@ def test_partitioning_does_not_change_the_flat_rows(spark, sf001):
 
 
 _scalars = st.none() | st.booleans() | st.integers(-10**6, 10**6) | st.floats(-1e6, 1e6, allow_nan=False).map(
-    lambda f: f if f != int(f) else f + 0.5) | st.text("abcxyz ", max_size=5)
+    lambda f: round(f, 3)) | st.text("abcxyz ", max_size=5)
 _values = st.recursive(_scalars, lambda inner: st.lists(inner, max_size=3)
                        | st.dictionaries(st.sampled_from(["a", "b", "c"]), inner, max_size=3), max_leaves=8)
 
