@@ -15,5 +15,5 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     read them may be used; the folder's owner clears old runs.
     """
     path = new_run_dir(table.sparkSession, name)
-    table.write.parquet(path)
+    table.write.option("compression", "zstd").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Distinct chunks that a worker remembers; beyond that it starts afresh.
+#: Distinct chunks that a worker remembers; beyond that it forgets those that it met only once.
 REMEMBERED_CHUNKS = 1_000_000
 
 #: Bytes of text that are cut up together.
@@ -46,11 +46,18 @@ class _Known:
 
     def __init__(self, encode: Encode, before: str = ""):
         self.encode, self.before = encode, before
-        self.forget()
-
-    def forget(self) -> None:
         self.strings = pa.array([], pa.large_string())
         self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int32)
+
+    def forget(self) -> None:
+        """Drop the strings met only once, and the counts of the others."""
+        keep = self.uses > 1
+        lengths = np.diff(self.ends)
+        self.strings = self.strings.filter(pa.array(keep))
+        self.ids = self.ids[np.repeat(keep, lengths)]
+        self.ends = np.concatenate([[0], np.cumsum(lengths[keep])])
+        self.uses = np.zeros(len(self.strings), np.int32)
 
     def places(self, strings: pa.Array) -> np.ndarray:
         """Place of each distinct string; unknown ones are encoded first."""
@@ -63,6 +70,8 @@ class _Known:
             self.strings = pa.concat_arrays([self.strings, new])
             self.ids = np.concatenate([self.ids, ids])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+            self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int32)])
+        self.uses[place] += 1
         return place
 
 

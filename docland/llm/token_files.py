@@ -16,6 +16,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -54,6 +55,10 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return values
 
 
+#: A space, Latin letters and marks: the split pattern always parts the marks from the word.
+_SPACED_WORD = re.compile(r" ([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+
+
 @functools.lru_cache(maxsize=2)
 def _encoder(path: str) -> ChunkEncoder:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task for each core
@@ -62,13 +67,24 @@ def _encoder(path: str) -> ChunkEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 
+    def whole(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    model, marks_ids = tokenizer.model, functools.lru_cache(maxsize=10_000)(whole)
+    # The signs by which the model knows the bytes of a space and of letters beyond ASCII.
+    signs = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in map(chr, (0x20, *range(0xC0, 0x100)))}
+
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, np.uint32)], np.zeros(len(texts), np.int64)
-        for k in range(0, len(texts), 10_000):
-            found = [one.ids for one in tokenizer.encode_batch_fast(texts[k:k + 10_000], add_special_tokens=False)]
-            lengths[k:k + len(found)] = list(map(len, found))
-            ids.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32))
-        return np.concatenate(ids), lengths
+        found = []
+        for text in texts:
+            word = _SPACED_WORD.fullmatch(text)
+            if word:  # a single piece and marks, which the model can take without the steps before it
+                ids = [token.id for token in model.tokenize((" " + word[1]).translate(signs))]
+                found.append(ids + marks_ids(word[2]) if word[2] else ids)
+            else:
+                found.append(whole(text))
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(itertools.chain.from_iterable(found), np.uint32, lengths.sum()), lengths
 
     return ChunkEncoder(encode)
 
@@ -91,10 +107,9 @@ def _frequencies(ids: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in in_slices(batches):
-            for value in batch.column(0):
-                here = np.bincount(np.frombuffer(value.as_py(), "<u4"), minlength=len(total))
-                here[:len(total)] += total
-                total = here
+            here = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(total))
+            here[:len(total)] += total
+            total = here
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
 
@@ -127,9 +142,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
                  pa.array((d for _, d in codes), pa.binary())], ["doc_id", "n_tokens", "control", "data"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
+    # The shards' bounds come from the ids of documents alone, so that texts are packed only once.
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ids.select("doc_id").repartitionByRange(count, "doc_id").withColumn("range", F.spark_partition_id())
+    firsts = sorted(r["first"] for r in ranges.groupBy("range").agg(F.min("doc_id").alias("first")).collect()
+                    if r["first"] is not None)
+    passed = F.filter(F.array(*map(F.lit, firsts)).cast(f"array<{kind}>"), lambda first: first <= F.col("doc_id"))
     (ids.mapInArrow(packed, f"doc_id {kind}, n_tokens long, control binary, data binary")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "data")
-     .withColumn("shard", F.spark_partition_id()).write.parquet(f"{path}/documents"))
+     .withColumn("shard", F.greatest(F.size(passed) - 1, F.lit(0)))
+     .repartitionById(max(len(firsts), 1), "shard").sortWithinPartitions("doc_id", "n_tokens", "data")
+     .write.parquet(f"{path}/documents"))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

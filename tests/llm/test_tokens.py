@@ -5,9 +5,10 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from docland.llm import bpe, token_files
+from docland.llm import bpe, text_chunks, token_files
 from tests.llm.rows import documents, odd_texts
 
 
@@ -60,6 +61,16 @@ def test_token_files_hold_the_ids_of_the_library_in_order(spark, tmp_path):
         start += len(ids)
 
 
+def test_forgetting_chunks_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(text_chunks, "REMEMBERED_CHUNKS", 50)
+    monkeypatch.setattr(text_chunks, "BYTES_AT_ONCE", 300)
+    texts = pa.array(odd_texts() + _random_texts(400))
+    encoder = token_files._encoder(token_files.default_tokenizer())
+    forgetful = text_chunks.ChunkEncoder(encoder.first.encode).ids(texts, 2)
+    monkeypatch.undo()
+    assert forgetful == encoder.ids(texts, 2)
+
+
 def test_empty_tables(spark, tmp_path):
     empty = documents(spark, ["a"]).limit(0)
     assert bpe.token_digests(empty).collect() == []
