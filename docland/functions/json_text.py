@@ -6,7 +6,10 @@ codegen and never ship rows to Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -21,6 +24,22 @@ from pyspark.sql.types import (
 )
 
 
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Expressions built inside parse objects that repeat a key, and take its last value.
+
+    Spark fixes the setting when an expression is built, so it needn't last until
+    the query runs.
+    """
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 _JSON_BLANKS = " \t\n\r"
 """White space allowed around a JSON text."""
 

@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from docland.functions.json_text import is_json_object, spark_type_from_variant_schema, with_telling_fractions
+from docland.functions.json_text import is_json_object, repeated_keys_allowed, spark_type_from_variant_schema, with_telling_fractions
 
 ARRAY = "[]"
 """Path step that stands for 'each element of the array'."""
@@ -174,7 +174,8 @@ def infer_json_schemas(df: DataFrame, pinned: JsonSchemas | None = None) -> Json
                     F.count_if(flag).alias(f"o{i}"),
                     F.schema_of_variant_agg(F.when(flag, F.try_parse_json(with_telling_fractions(value)))).alias(f"s{i}"),
                 ]
-        row = df.select(*projected).agg(*aggs).first()
+        with repeated_keys_allowed(df.sparkSession):
+            row = df.select(*projected).agg(*aggs).first()
         for i, (path, _, multi) in enumerate(leaves):
             n_nonnull, n_objects, text = row[f"n{i}"] or 0, row[f"o{i}"] or 0, row[f"s{i}"]
             if n_nonnull > 0 and n_objects == n_nonnull:

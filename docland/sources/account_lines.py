@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, TimestampType
 
-from docland.functions.json_text import is_json_object, spark_type_from_variant_schema
+from docland.functions.json_text import is_json_object, repeated_keys_allowed, spark_type_from_variant_schema
 from docland.functions.text import trim_blanks
 from docland.functions.timestamps import ISO_INSTANT, millis_to_instant, text_to_instant
 
@@ -42,8 +42,9 @@ def split_lines(lines: DataFrame, line: str = "line") -> tuple[DataFrame, DataFr
     text = clean_line(F.col(line))
     marked = lines.select("*", text.alias("_text"), is_json_object(text).alias("_is_object"))
     nonempty = marked.where(F.col("_text") != "")
-    docs = nonempty.where(F.col("_is_object")).select(
-        *[c for c in lines.columns if c != line], F.try_parse_json(F.col("_text")).alias("doc"))
+    with repeated_keys_allowed(lines.sparkSession):
+        docs = nonempty.where(F.col("_is_object")).select(
+            *[c for c in lines.columns if c != line], F.try_parse_json(F.col("_text")).alias("doc"))
     quarantine = nonempty.where(~F.col("_is_object")).select(*lines.columns)
     return docs, quarantine
 

@@ -120,6 +120,14 @@ def test_account_fields_keep_every_value(spark):
     assert docs.schema["updatedAt"].dataType.typeName() == "timestamp" and None not in [r.updatedAt for r in rows]
 
 
+def test_repeated_keys_keep_a_value(spark):
+    lines = spark.createDataFrame([(1, '{"name":"old","name":"new","size":3}')], "line_no long, line string")
+    docs, quarantine = scan_documents(lines)
+    assert [(r.name, r.size) for r in docs.collect()] == [("new", 3)] and quarantine.isEmpty()
+    flat = flatten(_texts(spark, '{"a":1,"a":2,"only_here":3}', '{"a":4}'))
+    assert [(r.j_a, r.j_only_here) for r in flat.orderBy("id").collect()] == [(2, 3), (4, None)]
+
+
 def test_deletes_show_in_the_newest_listing_only(spark):
     exports = spark.createDataFrame([("kept", _day(0)), ("gone", _day(0)), ("back", _day(0)), ("new", _day(70)), ("gone", _day(1))],
                                     "_id string, _exported_at timestamp")
