@@ -41,6 +41,18 @@ def even_firsts(buckets: int) -> np.ndarray:
     return np.array([min(-(-(k << 64) // buckets), 2**64 - 1) for k in range(buckets)], np.uint64)
 
 
+def packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them, upper bytes apart from lower ones, which shuffles compress well."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The keys that ``packed`` took."""
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.cumsum(steps, dtype=np.uint64)
+
+
 def answers_to(blocks: DataFrame, ask: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
                answer: Callable[[np.ndarray, np.ndarray], np.ndarray], firsts: np.ndarray) -> DataFrame:
     """Answers to the keys of all blocks.
@@ -56,11 +68,11 @@ def answers_to(blocks: DataFrame, ask: Callable[[pa.Table], tuple[np.ndarray, np
         used = np.flatnonzero(bounds[1:] > bounds[:-1])
         cuts = [slice(bounds[k], bounds[k + 1]) for k in used]
         return pa.table({"block": pa.repeat(table["block"][0], len(used)), "bucket": pa.array(used, pa.int32()),
-                         "asked_keys": pa.array([keys[c].tobytes() for c in cuts], pa.binary()),
+                         "asked_keys": pa.array([packed(keys[c]) for c in cuts], pa.binary()),
                          "asked_counts": pa.array([counts[c].astype(np.int64).tobytes() for c in cuts], pa.binary())})
 
     def answered(table: pa.Table) -> pa.Table:
-        asked_keys = [np.frombuffer(x.as_py(), np.uint64) for x in table["asked_keys"]]
+        asked_keys = [unpacked(x.as_py()) for x in table["asked_keys"]]
         counts = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table["asked_counts"]])
         keys, at = np.unique(np.concatenate(asked_keys), return_inverse=True)
         total = np.bincount(at, counts, len(keys)).astype(np.int64)
