@@ -49,7 +49,7 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     starts = np.cumsum(lengths) - lengths
     octets = np.frombuffer(data + b"\0\0\0", np.uint8)
     values = np.zeros(count, np.uint32)
-    for k in range(4):
+    for k in range(int(lengths.max(initial=0))):
         part = octets[np.minimum(starts + k, len(octets) - 1)].astype(np.uint32)
         values |= np.where(lengths > k, part, np.uint32(0)) << np.uint32(8 * k)
     return values
