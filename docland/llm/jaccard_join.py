@@ -153,9 +153,11 @@ def _all_meetings(index: DataFrame, percent: int) -> DataFrame:
              .select("doc", "n", "part", "one", F.explode(F.expr("slice(keys, at + 2, size(keys))")).alias("two"))
              .select(F.struct("one.key", F.col("two.key").alias("second")).alias("key"), "doc", "n", "part",
                      "two.place", F.lit(2).alias("met")))
-    # Sets that may link by one shared shingle are indexed under single frequent ones as well.
+    # Sets that may link by one shared shingle are indexed under single frequent ones as well.  Before their
+    # first rare shared shingle two sets may share a frequent one, which counts as met; with two they meet as a pair.
     single = index.where((F.col("parts") <= FREQUENT) | (percent * F.col("n") <= 100)).select(
-        F.struct("key", F.lit(None).cast("long").alias("second")).alias("key"), "doc", "n", "part", "place", "met")
+        F.struct("key", F.lit(None).cast("long").alias("second")).alias("key"), "doc", "n", "part", "place",
+        F.lit(2).alias("met"))
     entries = single.unionByName(pairs).withColumn("key", F.xxhash64("key"))
     left, right = entries.alias("l"), entries.alias("r")
     return (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.part") < F.col("r.part"))

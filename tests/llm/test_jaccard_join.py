@@ -52,6 +52,21 @@ def test_components_match_all_pairs(spark, monkeypatch, frequent, block_bytes):
     assert found == _expected(texts)
 
 
+def test_link_at_the_limit_by_a_frequent_and_a_rare_shingle(spark, monkeypatch):
+    """Two sets of 45 share 40: first one that many sets are indexed under, then others that only these two are."""
+    monkeypatch.setattr(jaccard_join, "FREQUENT", 2)
+    shared = [f"shared{k}" for k in range(39)]
+    others = [[f"other{k}-{i}" for i in range(9)] for k in range(3)]
+    texts = [["first", *shared, *(f"own{k}-{i}" for i in range(5))] for k in range(2)]
+    texts += [["first", *words] for words in others]
+    # These link with nothing, but make all words except "first" common.
+    common = shared + sum(others, [])
+    texts += [common + [f"filler{k}-{i}" for i in range(len(common))] for k in range(6)]
+    texts = [" ".join(words) for words in texts]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents(spark, texts), n=1).collect()}
+    assert found == _expected(texts, n=1) and found[1] == (45, 0)
+
+
 def test_one_document_of_each_component_stays(spark):
     docs = documents(spark, [None, "", prose(1), prose(1).encode().upper().decode(), prose(1) + " end", prose(2)])
     kept = without_near_duplicates(docs)
