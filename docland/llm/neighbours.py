@@ -30,18 +30,21 @@ from docland.runtime import read_table
 #: Neighbours of each vector in the graph.
 DEGREE = 20
 
-#: Rounds of comparing neighbours of neighbours.
-ROUNDS = 2
+#: Neighbours of neighbours are compared until no more than this part of all links is new.
+SETTLED = 0.01
 
 #: Nearest vectors that a query keeps while it searches; more find more.
 KEPT = 250
 
-#: Vectors in a cell, on average; pivots of the cells, at most; and cells that each vector is put into.
+#: Vectors for each pivot; pivots that a cell is split by at once, at most; and cells that each vector is put into.
 CELL_SIZE, MOST_PIVOTS, CELLS = 500, 1024, 5
 
-#: Vectors that are compared with one another in one task; larger cells are split at random.
+#: Vectors that are compared with one another in one task; larger cells are split around pivots of their own.
 MOST_COMPARED = 4000
 
+#: A cell that keeps more than this part of the one it was split from holds vectors too alike for pivots to part.
+ALIKE = 0.9
+
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Vectors stored as half-precision numbers in a binary column, one for each row."""
@@ -76,10 +79,39 @@ def _nodes(rows: DataFrame) -> DataFrame:
 def _nearest(links: DataFrame, count: int) -> DataFrame:
     """The ``count`` nearest distinct neighbours of each node."""
     rank = Window.partitionBy("node").orderBy(F.desc("near"), "other")
-    best = links.groupBy("node", "other").agg(F.max("near").alias("near"))
+    best = links.groupBy("node", "other").agg(F.max("near").alias("near"), F.min("since").alias("since"))
     return best.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= count).drop("rank")
 
 
+def _split(cells: DataFrame) -> DataFrame:
+    """Cells of which none is too large to compare, unless pivots can't part its vectors.
+
+    ``was`` is the size of the cell that a vector's cell was split from.  Each vector of
+    a large cell goes to the nearest of some pivots from that cell, again and again.
+    """
+    def put(key: tuple, table: pa.Table, pivots: pa.Table) -> pa.Table:
+        if not len(table) or not len(pivots):
+            return table.select(["cell", "node", "code", "was"])
+        nearest = np.argmax(_matrix(table["code"]) @ _matrix(pivots["code"]).T, axis=1)
+        inner = pa.array([hash((key[0].as_py(), pivot)) for pivot in pivots["node"].to_pylist()], pa.int64())
+        return pa.table({"cell": inner.take(pa.array(nearest)), "node": table["node"], "code": table["code"], "was": table["was"]})
+
+    while True:
+        sizes = cells.groupBy("cell").agg(F.count("*").alias("size"), F.max("was").alias("before"))
+        large = stored(sizes.where((F.col("size") > MOST_COMPARED) & (F.col("size") <= ALIKE * F.col("before"))), "large-cells")
+        if large.isEmpty():
+            return cells
+        rows = (cells.join(large, "cell").withColumn("was", F.col("size"))
+                .withColumn("chunks", F.ceil(F.col("size") / MOST_COMPARED)))
+        one_of = F.ceil(F.col("size") / F.least(F.lit(MOST_PIVOTS), F.col("size") / CELL_SIZE))
+        pivots = stored(rows.where(F.pmod(F.xxhash64("node", "cell"), one_of) == 0).select("cell", "node", "code", "chunks"), "pivots")
+        pivots = pivots.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
+        rows = rows.select("cell", "node", "code", "was", F.pmod(F.xxhash64("cell", "node", "size"), "chunks").alias("chunk"))
+        inner = (rows.groupBy("cell", "chunk").cogroup(pivots.groupBy("cell", "chunk"))
+                 .applyInArrow(put, "cell long, node long, code binary, was long"))
+        cells = stored(cells.join(large, "cell", "left_anti").unionByName(inner), "cells")
+
+
 def _in_cells(nodes: DataFrame, degree: int) -> DataFrame:
     """First links, from comparing all vectors that share a cell."""
     count = nodes.count()
@@ -91,7 +123,7 @@ def _in_cells(nodes: DataFrame, degree: int) -> DataFrame:
             near = _matrix(batch.column("code")) @ pivots.T
             cells = np.argsort(-near, axis=1, kind="stable")[:, :CELLS]
             rows = pa.array(np.repeat(np.arange(batch.num_rows), cells.shape[1]))
-            yield pa.RecordBatch.from_arrays([pa.array(cells.ravel().astype(np.int32)), *(c.take(rows) for c in batch.columns)],
+            yield pa.RecordBatch.from_arrays([pa.array(cells.ravel().astype(np.int64)), *(c.take(rows) for c in batch.columns)],
                                              ["cell", "node", "code"])
 
     def compared(table: pa.Table) -> pa.Table:
@@ -107,21 +139,27 @@ def _in_cells(nodes: DataFrame, degree: int) -> DataFrame:
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 2 + [np.empty(0, np.float32)]
         return pa.table(dict(zip(("node", "other", "near"), columns)))
 
-    cells = stored(nodes.select("node", "code").mapInArrow(put, "cell int, node long, code binary"), "cells")
+    cells = nodes.select("node", "code").mapInArrow(put, "cell long, node long, code binary")
+    cells = _split(stored(cells.withColumn("was", F.lit(CELLS * count).cast("long")), "cells"))
     parts = cells.groupBy("cell").agg(F.ceil(F.count("*") / MOST_COMPARED).alias("parts"))
     return (cells.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("node", "cell"), F.col("parts")))
             .groupBy("cell", "part").applyInArrow(lambda key, table: compared(table), "node long, other long, near float"))
 
 
-def _neighbours_of_neighbours(graph: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
-    """Links found by comparing the neighbours of each node, where they improve a list."""
+def _neighbours_of_neighbours(graph: DataFrame, nodes: DataFrame, degree: int, last: int) -> DataFrame:
+    """Links found by comparing the neighbours of each node, where they improve a list.
+
+    Nodes without a link since the ``last`` round have had theirs compared before.
+    """
     worst = graph.groupBy("node").agg(F.min("near").alias("worst"), F.count("*").alias("links"))
     members = nodes.select("node", "code").join(worst, "node").select(
         F.col("node").alias("member"), "code", F.when(F.col("links") >= degree, F.col("worst")).otherwise(-2.0).cast("float").alias("worst"))
     # A node also meets those that list it, as many as it lists itself.
-    back = graph.select(F.col("other").alias("node"), F.col("node").alias("other")).withColumn(
+    back = graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "since").withColumn(
         "rank", F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("node", "other"))))
-    pairs = graph.select("node", "other").union(back.where(F.col("rank") <= degree).select("node", "other")).distinct()
+    pairs = graph.select("node", "other", "since").union(back.where(F.col("rank") <= degree).select("node", "other", "since"))
+    changed = pairs.where(F.col("since") == last).select("node").distinct()
+    pairs = pairs.select("node", "other").distinct().join(changed, "node", "left_semi")
     count = int(graph.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
 
     def compared(table: pa.Table) -> pa.Table:
@@ -143,11 +181,16 @@ def _neighbours_of_neighbours(graph: DataFrame, nodes: DataFrame, degree: int) -
             .groupBy("group").applyInArrow(compared, "node long, other long, near float"))
 
 
-def neighbour_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS) -> DataFrame:
-    """``node, other, near``: up to ``degree`` near nodes of every node, with their cosine."""
-    graph = stored(_nearest(_in_cells(nodes, degree), degree), "neighbours")
-    for _ in range(rounds):
-        graph = stored(_nearest(graph.union(_neighbours_of_neighbours(graph, nodes, degree)), degree), "neighbours")
+def neighbour_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
+    """``node, other, near, since``: up to ``degree`` near nodes of every node, their cosine, and the round that found them."""
+    graph = stored(_nearest(_in_cells(nodes, degree).withColumn("since", F.lit(0)), degree), "neighbours")
+    last, links = 0, graph.count()
+    new = links
+    while new > SETTLED * links:
+        found = _neighbours_of_neighbours(graph, nodes, degree, last).withColumn("since", F.lit(last + 1))
+        graph = stored(_nearest(graph.select(found.columns).union(found), degree), "neighbours")
+        last += 1
+        new = graph.where(F.col("since") == last).count()
     return graph
 
 

@@ -28,6 +28,21 @@ def test_recall_against_all_pairs(spark, monkeypatch):
     assert hits >= 0.9 * 300
 
 
+def test_large_cells_are_split_by_nearness(spark, monkeypatch):
+    """Lists of near vectors stay good where the first cells are far too large to compare."""
+    monkeypatch.setattr(neighbours, "MOST_PIVOTS", 4)
+    monkeypatch.setattr(neighbours, "CELL_SIZE", 20)
+    monkeypatch.setattr(neighbours, "MOST_COMPARED", 60)
+    random = np.random.default_rng(5)
+    vectors = random.normal(size=(4000, 12))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for row in neighbours.neighbour_graph(neighbours._nodes(table.withColumnRenamed("embedding", "vector")), 10).collect():
+        found.setdefault(row.node, set()).add(row.other)
+    hits = sum(len(found[k] & {i for i, _ in _nearest(range(4000), vectors, k, 10)}) for k in range(0, 4000, 40))
+    assert hits >= 0.9 * 1000
+
+
 def test_copies_and_unusable_vectors(spark):
     rows = [(k, [1.0, 2.0, 0.0]) for k in range(40)] + [(50, [0.0, 1.0, 1.0]), (51, [1.0, 0.0, 0.0]), (51, [1.0, 0.0, 0.0])]
     rows += [(60, None), (61, [0.0, 0.0, 0.0]), (62, [1.0, None, 1.0]), (63, [1.0, float("nan"), 1.0]),
