@@ -47,9 +47,9 @@ ALIKE = 0.9
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """Vectors stored as half-precision numbers in a binary column, one for each row."""
+    """Vectors stored as single-precision numbers in a binary column, one for each row."""
     data = b"".join(value.as_py() for value in column)
-    return np.frombuffer(data, np.float16).reshape(len(column), -1 if data else 0).astype(np.float32)
+    return np.frombuffer(data, np.float32).reshape(len(column), -1 if data else 0)
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -63,12 +63,12 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def _nodes(rows: DataFrame) -> DataFrame:
-    """Distinct vectors: ``node``, its smallest id, the vector, and ``code``, its direction in half precision."""
+    """Distinct vectors: ``node``, its smallest id, the vector, and ``code``, its direction in single precision."""
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array(batch.column("vector").to_pylist(), np.float64).reshape(batch.num_rows, -1)
             found /= np.abs(found).max(1, keepdims=True)
-            codes = (found / np.linalg.norm(found, axis=1, keepdims=True)).astype(np.float16)
+            codes = (found / np.linalg.norm(found, axis=1, keepdims=True)).astype(np.float32)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([c.tobytes() for c in codes], pa.binary())],
                                              ["node", "vector", "code"])
 
@@ -252,10 +252,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5, id_
     queries = stored(rows.where(is_query).join(nodes.select("node", "vector"), "vector")
                      .select(F.col("vec_id").alias("query"), "node", "vector"), "query-vectors")
     near = _searched(queries.select("query", "node"), neighbour_graph(nodes), nodes, kept)
-    first = Window.partitionBy("query").orderBy(F.desc("near"), "node")
-    # Half precision may swap close ones, so more than asked for are compared exactly.
-    close = near.withColumn("place", F.row_number().over(first)).where(F.col("place") <= 4 * count + 10).select("query", "node")
-    scored = (close.join(nodes.select("node", F.col("vector").alias("other")), "node")
+    # Single precision may swap close ones, so all that were kept are compared exactly.
+    scored = (near.select("query", "node").join(nodes.select("node", F.col("vector").alias("other")), "node")
               .join(queries.select("query", "vector"), "query")
               .select("query", "node", cosine(F.col("vector"), F.col("other")).alias("score")))
     place = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")

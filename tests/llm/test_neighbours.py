@@ -43,6 +43,16 @@ def test_large_cells_are_split_by_nearness(spark, monkeypatch):
     assert hits >= 0.9 * 1000
 
 
+def test_nearest_of_many_nearly_equal_vectors(spark):
+    random = np.random.default_rng(6)
+    vectors = random.normal(size=16) + 0.001 * random.normal(size=(120, 16))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for row in nearest_neighbours(table, F.col("vec_id") % 10 == 0).orderBy("query_id", "rank").collect():
+        found.setdefault(row.query_id, []).append(row.vec_id)
+    assert found == {k: [i for i, _ in _nearest(range(120), vectors, k)] for k in range(0, 120, 10)}
+
+
 def test_copies_and_unusable_vectors(spark):
     rows = [(k, [1.0, 2.0, 0.0]) for k in range(40)] + [(50, [0.0, 1.0, 1.0]), (51, [1.0, 0.0, 0.0]), (51, [1.0, 0.0, 0.0])]
     rows += [(60, None), (61, [0.0, 0.0, 0.0]), (62, [1.0, None, 1.0]), (63, [1.0, float("nan"), 1.0]),
