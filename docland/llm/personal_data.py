@@ -98,15 +98,27 @@ SPELLED_DIGITS = {
 }
 
 _DIGIT_WORD = "(?:" + "|".join(sorted(SPELLED_DIGITS, key=len, reverse=True)) + ")"
-_SPELLED = re.compile(rf"\b(?:plus[ -])?{_DIGIT_WORD}(?:[ ,-]{{1,2}}{_DIGIT_WORD}){{3,}}\b", re.IGNORECASE)
+# Groups of spelled digits may stand in brackets.
+_SPELLED = re.compile(
+    rf"\b(?:plus[ -][(\[{{<]?)?{_DIGIT_WORD}(?:[ ,()\[\]{{}}<>-]{{1,4}}{_DIGIT_WORD}){{3,}}\b", re.IGNORECASE)
+# Shorter groups count next to figures.
+_FEW = rf"{_DIGIT_WORD}(?:[ ,-]{{1,2}}{_DIGIT_WORD})+"
+_AMONG_FIGURES = re.compile(rf"(?:(?<=[0-9][ -])|(?<=[0-9][ -]\()){_FEW}\b|\b{_FEW}(?=\)?[ -][0-9])", re.IGNORECASE)
 # A number is not all ones, and "un" is too common a word to look closer for it alone.
 _TELLING_DIGITS = frozenset(SPELLED_DIGITS) - {"un"}
-_WORD = re.compile(r"[^\W\d_]+")
+_BETWEEN_DIGITS = str.maketrans(dict.fromkeys("-,()[]{}<>", " "))
+_DOTS = ("dot", "punkt", "point", "punto")
+_SIGN_WORD = rf"(?:\.|\s?[\[({{<]\s?(?:{'|'.join(_DOTS)})\s?[\])}}>]\s?|\s(?:{'|'.join(_DOTS)})\s)"
+_UP_TO_THREE = rf"(?:[0-9]{{1,3}}|{_DIGIT_WORD}(?:[ ,-]{{1,2}}{_DIGIT_WORD}){{0,2}})"
+_SPOKEN_IP = re.compile(rf"(?<![\w.]){_UP_TO_THREE}(?:{_SIGN_WORD}{_UP_TO_THREE}){{3}}(?!\w)", re.IGNORECASE)
+_WORD = re.compile(r"[^\W\d_]+|[0-9.]")
 _BRACKETED = re.compile(r"[\[({<]\s?(?:at|dot|punkt|point|punto)\s?[\])}>]", re.IGNORECASE)
 _AT = re.compile(r"\s?[\[({<]\s?at\s?[\])}>]\s?", re.IGNORECASE)
 _DOT = re.compile(r"\s?[\[({<]\s?(?:dot|punkt|point|punto)\s?[\])}>]\s?", re.IGNORECASE)
 _SPOKEN_MAIL = re.compile(
-    r"[A-Za-z0-9_%+-]+(?:(?: dot |\.)[A-Za-z0-9_%+-]+)*(?: at |@)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*(?: dot [A-Za-z0-9-]+)+")
+    r"[A-Za-z0-9_%+-]+(?:(?: dot |\.)[A-Za-z0-9_%+-]+)*(?: at |@)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*(?: dot [A-Za-z0-9-]+)+",
+    re.IGNORECASE)
+_SPOKEN_AT, _SPOKEN_DOT = re.compile(" at ", re.IGNORECASE), re.compile(" dot ", re.IGNORECASE)
 
 
 @functools.lru_cache(maxsize=1)
@@ -143,23 +155,29 @@ class Rewritten:
 
 def _figures(words: str) -> str:
     sign = "+" if words[:4].lower() == "plus" else ""
-    return sign + "".join(SPELLED_DIGITS.get(w.lower(), "") for w in _WORD.findall(words))
+    signs = SPELLED_DIGITS | dict.fromkeys(_DOTS, ".")
+    return sign + "".join(signs.get(w.lower(), w if w in "0123456789." else "") for w in _WORD.findall(words))
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Personal data that only the rewritten text shows, apart from what ``plain`` covers."""
     letters = set() if text.isascii() else _look_alikes().keys() & set(text)
-    spelled = not _TELLING_DIGITS.isdisjoint(text.lower().replace("-", " ").replace(",", " ").split())
-    if not (letters or spelled or " dot " in text or _BRACKETED.search(text)):
+    lower = text.lower()
+    spelled = not _TELLING_DIGITS.isdisjoint(lower.translate(_BETWEEN_DIGITS).split())
+    dots = any(word in lower for word in _DOTS)
+    if not (letters or spelled or dots or _BRACKETED.search(text)):
         return []
     new = Rewritten(text)
     if letters:
         new.rewrite(re.compile("[" + "".join(map(re.escape, letters)) + "]"), _look_alikes().get)
+    if dots:
+        new.rewrite(_SPOKEN_IP, _figures)
     if spelled:
         new.rewrite(_SPELLED, _figures)
+        new.rewrite(_AMONG_FIGURES, _figures)
     new.rewrite(_AT, lambda _: "@")
     new.rewrite(_DOT, lambda _: ".")
-    new.rewrite(_SPOKEN_MAIL, lambda words: words.replace(" at ", "@").replace(" dot ", "."))
+    new.rewrite(_SPOKEN_MAIL, lambda words: _SPOKEN_DOT.sub(".", _SPOKEN_AT.sub("@", words)))
     found, known, k = [], sorted(plain), 0
     taken = 0  # end of the plain spans that start before the one looked at
     for span in plain_spans(new.text):

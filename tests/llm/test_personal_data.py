@@ -34,6 +34,14 @@ def test_plain_spans_match_the_patterns(signs):
     ("write to john dot smith at example dot com today", "email", "john dot smith at example dot com"),
     ("bob [at] mail (dot) org", "email", "bob [at] mail (dot) org"),
     ("jоhn@exаmple.com", "email", "jоhn@exаmple.com"),
+    ("mail john AT example DOT com now", "email", "john AT example DOT com"),
+    ("host 192 dot 168 dot 1 dot 1 is up", "ip", "192 dot 168 dot 1 dot 1"),
+    ("host 192 DOT 168 [dot] 1 dot 1.", "ip", "192 DOT 168 [dot] 1 dot 1"),
+    ("at one nine two dot one six eight dot one dot one today", "ip", "one nine two dot one six eight dot one dot one"),
+    ("plus one (five five five) (zero one zero) (nine nine nine nine)", "phone",
+     "plus one (five five five) (zero one zero) (nine nine nine nine"),
+    ("call +1 (five five five) 010 9999", "phone", "+1 (five five five) 010 9999"),
+    ("call +1 555 zero one zero 9999", "phone", "+1 555 zero one zero 9999"),
     ("call plus one two three four five six seven eight nine zero", "phone", "plus one two three four five six seven eight nine zero"),
     ("card ４１１１ １１１１ １１１１ １１１１!", "card", "４１１１ １１１１ １１１１ １１１１"),
 ])
