@@ -46,10 +46,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              keep: str = "smallest") -> DataFrame:
-    """The rows of ``docs`` that stay, with their columns; a repeated row stays once."""
+    """The rows of ``docs`` that stay, with their columns; a row repeated with its id and text stays once."""
     kept = (exact_duplicates(docs, id_col, text_col, keep).where("kept")
-            .select(F.col("doc_id").alias("_kept_id")))
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi").dropDuplicates([id_col])
+            .select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_sha256")))
+    rows = docs.withColumn("_sha256", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
+    same = rows[id_col].eqNullSafe(kept["_kept_id"]) & (rows["_sha256"] == kept["_kept_sha256"])
+    return rows.join(kept, same, "left_semi").dropDuplicates([id_col, "_sha256"]).drop("_sha256")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

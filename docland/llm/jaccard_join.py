@@ -197,9 +197,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
 
 
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their component, with their columns."""
+    """The rows of ``docs`` with the smallest id of their component or without an id, with their columns."""
     kept = near_duplicates(docs, **options).where("doc_id = component_id").select(F.col("doc_id").alias("_first_id"))
-    return docs.join(kept, docs[options.get("id_col", "doc_id")] == kept["_first_id"], "left_semi")
+    own_id = docs[options.get("id_col", "doc_id")]
+    return docs.join(kept, own_id == kept["_first_id"], "left_semi").unionByName(docs.where(own_id.isNull()))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

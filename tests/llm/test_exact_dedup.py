@@ -4,6 +4,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from docland.llm.exact_dedup import exact_duplicates, without_exact_duplicates
+from docland.llm.jaccard_join import without_near_duplicates
 from tests.llm.rows import documents, odd_texts
 
 
@@ -35,5 +36,14 @@ def test_documents_that_stay_keep_their_columns(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 4]
 
 
+def test_different_texts_with_one_id_or_none_stay(spark):
+    rows = [(0, "a"), (1, "a"), (1, "b"), (1, "b"), (None, "c"), (None, "d"), (None, "d"), (None, "a")]
+    kept = without_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(0, "a"), (1, "b"), (None, "c"), (None, "d")]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
+    without_id = kept.where("doc_id is null")
+    assert sorted(r.text for r in without_near_duplicates(without_id).collect()) == ["c", "d"]
+
+
 def test_empty_table(spark):
     assert exact_duplicates(documents(spark, ["a"]).limit(0)).collect() == []
