@@ -91,6 +91,23 @@ def skip_landed(increment: DataFrame, landed: DataFrame, spec: TableSpec, mark_m
     return increment.join(seen.distinct(), [spec.key, spec.cursor], "left_anti")
 
 
+def missing_versions(source: DataFrame, landed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Source rows whose (key, cursor) pair has no row in the landing table; a NULL cursor equals NULL.
+
+    The pairs are compared first, from two columns of each table.  Whole rows are only
+    read for the missing pairs, which are few in a table that loads keep up to date.
+    """
+    def pairs(table: DataFrame) -> DataFrame:
+        return table.select(F.col(spec.key).alias("_key"), F.col(spec.cursor).alias("_cursor")).distinct()
+
+    def same(left: DataFrame, right: DataFrame, key: str, cursor: str) -> Column:
+        return left[key].eqNullSafe(right["_key"]) & left[cursor].eqNullSafe(right["_cursor"])
+
+    wanted, seen = pairs(source), pairs(landed)
+    missing = wanted.join(seen, same(wanted, seen, "_key", "_cursor"), "left_anti").toDF("_key", "_cursor")
+    return source.join(missing, same(source, missing, spec.key, spec.cursor), "left_semi")
+
+
 def pinned_json_schemas(source: DataFrame, columns: list[str]) -> JsonSchemas:
     """JSON decisions over the whole source table, for the configured columns."""
     return infer_json_schemas(project_configured(source, columns))

@@ -112,10 +112,15 @@ def contact_custom_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten(_contacts(spark, tables_dir).select("_id", "custom"))
 
 
+def exported_cursor(text: Column) -> Column:
+    """The instant of a cursor text in one of the exact forms that contact exports write; NULL for any other."""
+    return F.when(text.rlike(EXPORTED_CURSOR), text_to_instant(text))
+
+
 def contact_cursor_coerce(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each contact's textual cursor read as an instant, with a readability flag."""
     text = F.col("updatedAt")
-    cursor = F.when(text.rlike(EXPORTED_CURSOR), text_to_instant(text))
+    cursor = exported_cursor(text)
     return _contacts(spark, tables_dir).select("_id", "updatedAt", cursor.alias("cursor"),
                                                (text.isNull() | cursor.isNotNull()).alias("readable"))
 
@@ -207,17 +212,19 @@ SELECT _id, json_extract_string(custom, '$.linkedin') AS custom_linkedin,
 FROM contact_docs
 """
 
-CONTACT_CURSOR_COERCE_SQL = r"""
+CONTACT_CURSOR_SQL = r"""
+CASE WHEN regexp_full_match(updatedAt, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3}Z|[+-]\d{2}:\d{2})')
+          THEN TRY_CAST(updatedAt AS TIMESTAMPTZ)
+     WHEN regexp_full_match(updatedAt, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+          THEN TRY_CAST(updatedAt || '+00' AS TIMESTAMPTZ)
+     WHEN regexp_full_match(updatedAt, '\d+')
+          THEN TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(CAST(updatedAt AS BIGINT))
+     END
+"""
+
+CONTACT_CURSOR_COERCE_SQL = f"""
 SELECT _id, updatedAt, cursor, (updatedAt IS NULL OR cursor IS NOT NULL) AS readable
-FROM (SELECT _id, updatedAt,
-             CASE WHEN regexp_full_match(updatedAt, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3}Z|[+-]\d{2}:\d{2})')
-                       THEN TRY_CAST(updatedAt AS TIMESTAMPTZ)
-                  WHEN regexp_full_match(updatedAt, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-                       THEN TRY_CAST(updatedAt || '+00' AS TIMESTAMPTZ)
-                  WHEN regexp_full_match(updatedAt, '\d+')
-                       THEN TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(CAST(updatedAt AS BIGINT))
-                  END AS cursor
-      FROM contact_docs)
+FROM (SELECT _id, updatedAt, {CONTACT_CURSOR_SQL} AS cursor FROM contact_docs)
 """
 
 OWNER_WORKLOAD_SQL = """

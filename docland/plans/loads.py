@@ -168,7 +168,7 @@ def campaign_full_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.read_landing("campaign")
 
 
-def _monthly_campaign_loads(spark: SparkSession, tables_dir: str, name: str) -> tuple[LoadRun, list]:
+def monthly_campaign_loads(spark: SparkSession, tables_dir: str, name: str) -> tuple[LoadRun, list]:
     """Campaign loads over what had been exported by the end of each month of exports.
 
     The first run has no mark and loads everything visible; each later run
@@ -189,7 +189,7 @@ def _monthly_campaign_loads(spark: SparkSession, tables_dir: str, name: str) ->
 
 def incremental_runs_converge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sequence of campaign loads over what had been exported by each month's end."""
-    run, _ = _monthly_campaign_loads(spark, tables_dir, "incremental_runs_converge")
+    run, _ = monthly_campaign_loads(spark, tables_dir, "incremental_runs_converge")
     return run.read_landing("campaign")
 
 
@@ -202,7 +202,7 @@ def landing_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     wrote and the mark it left. The figures are observed while each run
     writes, so auditing costs no extra pass.
     """
-    _, results = _monthly_campaign_loads(spark, tables_dir, "landing_load_audit")
+    _, results = monthly_campaign_loads(spark, tables_dir, "landing_load_audit")
     rows, mark = [], None
     for k, (end, result) in enumerate(results):
         after = result.new_mark_micros if result.new_mark_micros is not None else mark

@@ -13,7 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,6 +38,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/docland-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write a table that a job reads several times to the shared checkpoint folder, and read it back.
+
+    The files stay for as long as results that read them may be used; the folder's
+    owner clears old runs.
+    """
+    path = new_run_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from docland.plans import campaigns, contacts, control_reports, json_reports, loads, mailings
+from docland.plans import campaigns, contact_history, contacts, control_reports, json_reports, landing_care, loads, mailings
 from tests.oracle import assert_same_rows, duck
 
 CASES = {
@@ -53,6 +53,11 @@ CASES = {
     "contact_email_domain_counts": (contacts.contact_email_domain_counts, contacts.CONTACT_EMAIL_DOMAIN_COUNTS_SQL),
     "contact_custom_parse": (contacts.contact_custom_parse, contacts.CONTACT_CUSTOM_PARSE_SQL),
     "contact_cursor_coerce": (contacts.contact_cursor_coerce, contacts.CONTACT_CURSOR_COERCE_SQL),
+    "contact_current_state": (contact_history.contact_current_state, contact_history.CONTACT_CURRENT_STATE_SQL),
+    "contact_attribute_history": (contact_history.contact_attribute_history, contact_history.CONTACT_ATTRIBUTE_HISTORY_SQL),
+    "mailing_contact_as_of": (contact_history.mailing_contact_as_of, contact_history.MAILING_CONTACT_AS_OF_SQL),
+    "mailings_after_unsubscribe": (contact_history.mailings_after_unsubscribe, contact_history.MAILINGS_AFTER_UNSUBSCRIBE_SQL),
+    "contact_child_tables_load": (landing_care.contact_child_tables_load, landing_care.CONTACT_CHILD_TABLES_LOAD_SQL),
     "owner_workload": (contacts.owner_workload, contacts.OWNER_WORKLOAD_SQL),
     "project_configured_columns": (contacts.project_configured_columns, contacts.PROJECT_CONFIGURED_COLUMNS_SQL),
     "high_water_mark_per_table": (control_reports.high_water_mark_per_table,
