@@ -12,7 +12,8 @@ from __future__ import annotations
 import functools
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -115,12 +116,38 @@ _WORD = re.compile(r"[^\W\d_]+|[0-9.]")
 _BRACKETED = re.compile(r"[\[({<]\s?(?:at|dot|punkt|point|punto)\s?[\])}>]", re.IGNORECASE)
 _AT = re.compile(r"\s?[\[({<]\s?at\s?[\])}>]\s?", re.IGNORECASE)
 _DOT = re.compile(r"\s?[\[({<]\s?(?:dot|punkt|point|punto)\s?[\])}>]\s?", re.IGNORECASE)
-_SPOKEN_MAIL = re.compile(
-    r"[A-Za-z0-9_%+-]+(?:(?: dot |\.)[A-Za-z0-9_%+-]+)*(?: at |@)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*(?: dot [A-Za-z0-9-]+)+",
-    re.IGNORECASE)
+_SPOKEN_NAME = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_%+-")
+_SPOKEN_SIGN = re.compile(" at |@", re.IGNORECASE)
+_SPOKEN_HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+(?: dot [A-Za-z0-9-]++)+", re.IGNORECASE)
 _SPOKEN_AT, _SPOKEN_DOT = re.compile(" at ", re.IGNORECASE), re.compile(" dot ", re.IGNORECASE)
 
 
+def _spoken_mails(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses with " dot " in their host, looked for from each "at" outwards, so that long runs of letters cost no more."""
+    done, sign = 0, _SPOKEN_SIGN.search(text)
+    while sign:
+        start, first = sign.start(), None
+        while True:
+            end = start
+            while start > done and text[start - 1] in _SPOKEN_NAME:
+                start -= 1
+            if start == end:
+                break
+            first = start
+            # Another part of the name may come before a full stop or "dot".
+            if start > done and text[start - 1] == ".":
+                start -= 1
+            elif start - 5 >= done and text[start - 5:start].lower() == " dot ":
+                start -= 5
+            else:
+                break
+        host = _SPOKEN_HOST.match(text, sign.end()) if first is not None else None
+        if host:
+            done = host.end()
+            yield first, done
+        sign = _SPOKEN_SIGN.search(text, max(sign.start() + 1, done))
+
+
 @functools.lru_cache(maxsize=1)
 def _look_alikes() -> dict[str, str]:
     """Characters that stand for one ASCII character, or for none."""
@@ -136,17 +163,17 @@ class Rewritten:
     """A text after some rewriting, with the source stretch of each of its characters."""
 
     def __init__(self, source: str):
-        self.text, self.starts, self.ends = source, list(range(len(source))), list(range(1, len(source) + 1))
-
-    def rewrite(self, pattern: re.Pattern, new: Callable[[str], str]) -> None:
-        """Replace what matches; the new characters stand for the whole match."""
-        parts, starts, ends, done = [], [], [], 0
-        for match in pattern.finditer(self.text):
-            first, end = match.span()
-            put = new(match.group())
+        self.text, self.starts, self.ends = source, array("q", range(len(source))), array("q", range(1, len(source) + 1))
+
+    def rewrite(self, found: re.Pattern | Callable[[str], Iterable[tuple[int, int]]], new: Callable[[str], str]) -> None:
+        """Replace what is found; the new characters stand for the whole stretch."""
+        spans = (m.span() for m in found.finditer(self.text)) if isinstance(found, re.Pattern) else found(self.text)
+        parts, starts, ends, done = [], array("q"), array("q"), 0
+        for first, end in spans:
+            put = new(self.text[first:end])
             parts += [self.text[done:first], put]
-            starts += self.starts[done:first] + [self.starts[first]] * len(put)
-            ends += self.ends[done:first] + [self.ends[end - 1]] * len(put)
+            starts += self.starts[done:first] + self.starts[first:first + 1] * len(put)
+            ends += self.ends[done:first] + self.ends[end - 1:end] * len(put)
             done = end
         if done:
             self.text = "".join(parts) + self.text[done:]
@@ -177,7 +204,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         new.rewrite(_AMONG_FIGURES, _figures)
     new.rewrite(_AT, lambda _: "@")
     new.rewrite(_DOT, lambda _: ".")
-    new.rewrite(_SPOKEN_MAIL, lambda words: _SPOKEN_DOT.sub(".", _SPOKEN_AT.sub("@", words)))
+    new.rewrite(_spoken_mails, lambda words: _SPOKEN_DOT.sub(".", _SPOKEN_AT.sub("@", words)))
     found, known, k = [], sorted(plain), 0
     taken = 0  # end of the plain spans that start before the one looked at
     for span in plain_spans(new.text):

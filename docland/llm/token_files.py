@@ -13,12 +13,14 @@ Spark commits the files, so a lost or repeated task leaves none behind.
 
 from __future__ import annotations
 
+import bisect
+import codecs
 import functools
 import itertools
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +57,17 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return values
 
 
-#: A space, Latin letters and marks: the split pattern always parts the marks from the word.
-_SPACED_WORD = re.compile(r" ([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", r"[.,;:!?#$%&*+/=@^_`~(){}\"\\-]+"  # no signs that special tokens are made of
+#: A space and Latin words with nothing between them but marks and single line ends.
+_SPACED_WORDS = re.compile(rf" {_LETTERS}(?:(?:{_MARKS}\n?|\n){_LETTERS})*(?:{_MARKS})?\n?")
+#: The pieces that the split pattern cuts them into.
+_PIECES = re.compile(rf" ?{_LETTERS}|{_MARKS}|\n")
+
+
+def _byte_signs() -> str:
+    """The sign by which the model knows each byte: its own character if it can be seen, else one from U+0100 on."""
+    hidden = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
+    return "".join(chr(0x100 + hidden.index(byte)) if byte in hidden else chr(byte) for byte in range(256))
 
 
 @functools.lru_cache(maxsize=2)
@@ -65,24 +76,21 @@ def _encoder(path: str) -> ChunkEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenize, signs, to_signs = tokenizer.model.tokenize, _byte_signs(), codecs.charmap_decode
 
-    def whole(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+    def piece(text: str) -> list[int]:
+        return [token.id for token in tokenize(to_signs(text.encode(), "strict", signs)[0])]
 
-    model, marks_ids = tokenizer.model, functools.lru_cache(maxsize=10_000)(whole)
-    # The signs by which the model knows the bytes of a space and of letters beyond ASCII.
-    signs = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in map(chr, (0x20, *range(0xC0, 0x100)))}
+    known = functools.lru_cache(maxsize=200_000)(piece)
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = []
         for text in texts:
-            word = _SPACED_WORD.fullmatch(text)
-            if word:  # a single piece and marks, which the model can take without the steps before it
-                ids = [token.id for token in model.tokenize((" " + word[1]).translate(signs))]
-                found.append(ids + marks_ids(word[2]) if word[2] else ids)
+            if _SPACED_WORDS.fullmatch(text):  # the model can take the pieces without the steps before it
+                pieces = _PIECES.findall(text)
+                found.append(piece(text) if len(pieces) == 1 else list(itertools.chain.from_iterable(map(known, pieces))))
             else:
-                found.append(whole(text))
+                found.append(tokenizer.encode(text, add_special_tokens=False).ids)
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(itertools.chain.from_iterable(found), np.uint32, lengths.sum()), lengths
 
@@ -94,26 +102,34 @@ def default_tokenizer() -> str:
 
 
 def _ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+    """``doc_id, ids, counts``: a row for every text, and one for each task with how often it met each id."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_path)
+        encoder, total = _encoder(tokenizer_path), np.zeros(0, np.int64)
+        names, id_type = ["doc_id", "ids", "counts"], None
         for batch in in_slices(batches):
-            ids = encoder.ids(batch.column(1), end_id)
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+            ids, id_type = encoder.ids(batch.column(1), end_id), batch.column(0).type
+            here = np.bincount(np.frombuffer(ids.buffers()[2], "<u4"), minlength=len(total))
+            here[:len(total)] += total
+            total = here
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.nulls(len(ids), pa.binary())], names)
+        if id_type is not None:
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, id_type), pa.nulls(1, pa.binary()), pa.array([total.tobytes()])], names)
 
-    return docs.mapInArrow(encoded, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
+    return docs.mapInArrow(encoded, f"doc_id {kind}, ids binary, counts binary")
 
 
 def _frequencies(ids: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in in_slices(batches):
-            here = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(total))
-            here[:len(total)] += total
-            total = here
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
+        for batch in batches:
+            for counts in batch.column(0):
+                total = np.frombuffer(counts.as_py(), np.int64)
+                used = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used])], ["id", "n"])
 
-    return ids.select("ids").mapInArrow(counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return (ids.where("counts is not null").select("counts").mapInArrow(counted, "id long, n long")
+            .groupBy("id").agg(F.sum("n").alias("n")))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = None, end_id: int = 2,
@@ -121,7 +137,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     """Encode every text and write its ids, followed by ``end_id``, to token files in a new folder.
 
     A null text counts as empty and has the end id alone.  Rows with a null id come
-    first, and rows with the same id stay next to each other.  The tokenizer's file
+    first, and rows with the same id stay next to each other.  The string of a special token in
+    a text becomes that token's id, as the library does it by default.  The tokenizer's file
     must lie at the same path on every executor (by default in TOKENIZER_DIR).
     """
     spark = docs.sparkSession
@@ -132,58 +149,60 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     (spark.createDataFrame(list(enumerate(order)), "rank long, id long").coalesce(1).write.parquet(f"{path}/ranks"))
     rank = np.zeros(max(order, default=0) + 1, np.uint32)
     rank[order] = np.arange(len(order))
+    ids = ids.where("counts is null")
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    # The shards' bounds come from the ids of documents alone, so that texts are packed only once.
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ids.select("doc_id").repartitionByRange(count, "doc_id").withColumn("range", F.spark_partition_id())
+    firsts = sorted(r["first"] for r in ranges.groupBy("range").agg(F.min("doc_id").alias("first")).collect()
+                    if r["first"] is not None)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             found = [np.frombuffer(value.as_py(), "<u4") for value in batch.column(1)]
             codes = [pack(rank[one]) for one in found]
+            shards = [0 if one is None else max(bisect.bisect_right(firsts, one) - 1, 0) for one in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, found), pa.int64()), pa.array((c for c, _ in codes), pa.binary()),
-                 pa.array((d for _, d in codes), pa.binary())], ["doc_id", "n_tokens", "control", "data"])
+                 pa.array((d for _, d in codes), pa.binary()), pa.array(shards, pa.int32())],
+                ["doc_id", "n_tokens", "control", "data", "shard"])
 
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    # The shards' bounds come from the ids of documents alone, so that texts are packed only once.
-    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = ids.select("doc_id").repartitionByRange(count, "doc_id").withColumn("range", F.spark_partition_id())
-    firsts = sorted(r["first"] for r in ranges.groupBy("range").agg(F.min("doc_id").alias("first")).collect()
-                    if r["first"] is not None)
-    passed = F.filter(F.array(*map(F.lit, firsts)).cast(f"array<{kind}>"), lambda first: first <= F.col("doc_id"))
-    (ids.mapInArrow(packed, f"doc_id {kind}, n_tokens long, control binary, data binary")
-     .withColumn("shard", F.greatest(F.size(passed) - 1, F.lit(0)))
+    (ids.select("doc_id", "ids").mapInArrow(packed, f"doc_id {kind}, n_tokens long, control binary, data binary, shard int")
      .repartitionById(max(len(firsts), 1), "shard").sortWithinPartitions("doc_id", "n_tokens", "data")
      .write.parquet(f"{path}/documents"))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``shard, doc_id, n_tokens`` and ``ids``, as little-endian unsigned 32-bit integers, from token files."""
+def _read(spark: SparkSession, path: str, name: str, sql_type: str, made_of: Callable[[bytes], object]) -> DataFrame:
+    """``shard, doc_id, n_tokens`` of token files, and what is made of each document's ids."""
     order = [row["id"] for row in spark.read.parquet(f"{path}/ranks").orderBy("rank").collect()]
     token = np.array(order, "<u4")
+    arrow_type = {"binary": pa.binary(), "long": pa.int64()}[sql_type]
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            rows = zip(*(batch.column(name).to_pylist() for name in ("control", "data", "n_tokens")))
-            ids = pa.array((token[unpack(*row)].tobytes() for row in rows), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("shard"), batch.column("doc_id"), batch.column("n_tokens"),
-                                              ids], ["shard", "doc_id", "n_tokens", "ids"])
+            rows = zip(*(batch.column(column).to_pylist() for column in ("control", "data", "n_tokens")))
+            found = pa.array((made_of(token[unpack(*row)].tobytes()) for row in rows), arrow_type)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("shard", "doc_id", "n_tokens")), found],
+                                             ["shard", "doc_id", "n_tokens", name])
 
     files = spark.read.parquet(f"{path}/documents")
     kind = files.schema["doc_id"].dataType.simpleString()
-    return files.mapInArrow(unpacked, f"shard int, doc_id {kind}, n_tokens long, ids binary")
+    return files.mapInArrow(unpacked, f"shard int, doc_id {kind}, n_tokens long, {name} {sql_type}")
 
 
-def token_file_index(files: DataFrame) -> DataFrame:
-    """Where each document's ids begin in the sequence of all, and their checksum.
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """``shard, doc_id, n_tokens`` and ``ids``, as little-endian unsigned 32-bit integers, from token files."""
+    return _read(spark, path, "ids", "binary", bytes)
+
+
+def token_file_index(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id, start, n_tokens, ids_crc32`` from token files: where each document's ids begin in the sequence of all.
 
-    ``files`` is what ``read_token_files`` gives.  The running sum is taken within
+    The checksum is taken of the ids as they are read.  The running sum is taken within
     each shard and shifted by the ids of the shards before it.
     """
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            crc = pa.array((zlib.crc32(ids.as_py()) for ids in batch.column("ids")), pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], crc], ["shard", "doc_id", "n_tokens", "ids_crc32"])
-
-    kind = files.schema["doc_id"].dataType.simpleString()
-    sums = stored(files.mapInArrow(summed, f"shard int, doc_id {kind}, n_tokens long, ids_crc32 long"), "token-index")
+    sums = stored(_read(spark, path, "ids_crc32", "long", zlib.crc32), "token-index")
     earlier = F.sum("in_shard").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     shards = (sums.groupBy("shard").agg(F.sum("n_tokens").alias("in_shard"))
               .select("shard", F.coalesce(earlier, F.lit(0)).alias("earlier")))
@@ -198,4 +217,4 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write token files of all documents, and index the files as read back."""
     path = new_run_dir(spark, "token-files")
     write_token_files(read_table(spark, tables_dir, "documents"), path)
-    return token_file_index(read_token_files(spark, path))
+    return token_file_index(spark, path)

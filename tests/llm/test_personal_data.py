@@ -1,11 +1,13 @@
 """All addresses and numbers here are made up."""
 
+import hashlib
 import random
 import re
+import time
 
 import pytest
 
-from docland.llm.personal_data import KINDS, disguised_spans, personal_data, plain_spans
+from docland.llm.personal_data import KINDS, _spoken_mails, disguised_spans, document_personal_data, personal_data, plain_spans
 from tests.llm.rows import documents, odd_texts
 
 
@@ -57,6 +59,33 @@ def test_ordinary_text_is_left_alone(text):
 
 def test_long_runs_take_no_longer_than_their_length():
     assert plain_spans("a" * 200_000 + " " + "1" * 200_000 + "." * 1000) == []
+    began = time.monotonic()
+    for run in ("a" * 1_000_000, "a." * 500_000, "a dot " * 150_000, "a at " * 200_000, "a@" * 500_000, "one two " * 100_000, "+1(" * 300_000,
+                "1.1" * 300_000, "a at b." * 150_000, "(at) " * 200_000):
+        text = f"one dot {run} dot one"
+        disguised_spans(text, plain_spans(text))
+    assert time.monotonic() - began < 120
+
+
+def test_spoken_addresses_match_their_pattern():
+    """Searching from the signs outwards finds what a plain search from the left does."""
+    pattern = re.compile(r"[A-Za-z0-9_%+-]+(?:(?: dot |\.)[A-Za-z0-9_%+-]+)*(?: at |@)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*(?: dot [A-Za-z0-9-]+)+",
+                         re.IGNORECASE)
+    chosen = random.Random(8)
+    parts = ["a", "b-c", " at ", " AT ", "@", " dot ", ".", " ", "%", "at", "dot", "é"]
+    for _ in range(40_000):
+        text = "".join(chosen.choice(parts) for _ in range(chosen.randrange(4, 16)))
+        assert list(_spoken_mails(text)) == [m.span() for m in pattern.finditer(text)], text
+
+
+def test_columns_of_the_documents_job(spark, tmp_path):
+    texts = ["x a@b.com y +1 (555) 010-9999", "bob [at] mail (dot) org, c@d.org", None, "1.2.3.4; 4111 1111 1111 1111"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = ["email:2:9,phone:12:29", "email:25:32", "", "ip:0:7,card:9:28"]
+    expected = [(0, 1, 0, 0, 1, listed[0]), (1, 1, 0, 0, 0, "email:0:23," + listed[1]), (2, 0, 0, 0, 0, ""), (3, 0, 1, 1, 0, listed[3])]
+    found = document_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.n_email, r.n_ip, r.n_card, r.n_phone, r.spans) for r in found] == expected
+    assert [r.base_sha256 for r in found] == [hashlib.sha256(text.encode()).hexdigest() for text in listed]
 
 
 def test_every_row_is_answered(spark):

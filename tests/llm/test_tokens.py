@@ -50,13 +50,18 @@ def test_codes_of_any_length_round_trip(count):
 def test_token_files_hold_the_ids_of_the_library_in_order(spark, tmp_path):
     tokenizers = pytest.importorskip("tokenizers")
     library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     texts = odd_texts() + _random_texts(300)
+    # Made-up texts that quote a special token, and words that touch marks and line ends in many ways.
+    texts += ["a<|endoftext|>b", "<|endoftext|>", "x <|endoftext|> <|endoftext|>y\n", " <|endoftext|>"]
+    texts += [f" Über.\n{mark}Été{mark}\n\nx{mark}y\n Ça\n z's{mark}\n" for mark in ("", ".", "?!", "\n", " ", "'", "1", "\t")]
     token_files.write_token_files(documents(spark, texts), str(tmp_path / "files"))
-    found = {r.doc_id: r for r in token_files.token_file_index(token_files.read_token_files(spark, str(tmp_path / "files"))).collect()}
+    path = str(tmp_path / "files")
+    found = {r.doc_id: r for r in token_files.token_file_index(spark, path).collect()}
+    read = {r.doc_id: r.ids for r in token_files.read_token_files(spark, path).collect()}
     start = 0
     for k, text in enumerate(texts):
         ids = np.array(library.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
+        assert read[k] == ids.tobytes()
         assert (found[k].start, found[k].n_tokens, found[k].ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
 
@@ -75,4 +80,4 @@ def test_empty_tables(spark, tmp_path):
     empty = documents(spark, ["a"]).limit(0)
     assert bpe.token_digests(empty).collect() == []
     token_files.write_token_files(empty, str(tmp_path / "files"))
-    assert token_files.token_file_index(token_files.read_token_files(spark, str(tmp_path / "files"))).collect() == []
+    assert token_files.token_file_index(spark, str(tmp_path / "files")).collect() == []
