@@ -9,7 +9,8 @@ under a key are compared in full.
 
 What keeps large groups of near copies cheap: documents with equal sets are
 compared once, and a document is first compared with one other under its keys.
-Only documents that are in different components after that meet in all pairs.
+Components that are still apart after that are compared by a document in the middle of
+each, and in pairs of documents only where these two aren't far enough apart.
 """
 
 from __future__ import annotations
@@ -91,23 +92,31 @@ def shingle_prefixes(docs: DataFrame, n: int, percent: int, id_col: str, text_co
                         f"doc_id {kind}, n_shingles long, alone long, set_key binary, prefix array<long>, shingles binary")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the distinct pairs ``a, b`` whose sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs ``a, b`` with ``near``, the similarity of their sets, and whether they are ``linked``."""
     def side(name: str) -> DataFrame:
         return sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}"))
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            near, linked = [], []
             for left, right in zip(batch.column("of_a"), batch.column("of_b")):
                 left, right = (np.frombuffer(x.as_py(), np.uint64) for x in (left, right))
-                shared = len(left) + len(right) - len(np.union1d(left, right))
-                keep.append(100 * shared >= percent * (len(left) + len(right) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                every = len(np.union1d(left, right))
+                shared = len(left) + len(right) - every
+                near.append(shared / every)
+                linked.append(100 * shared >= percent * every)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(near, pa.float64()), pa.array(linked, pa.bool_())],
+                                             ["a", "b", "near", "linked"])
 
     kind = sets.schema["doc_id"].dataType.simpleString()
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b")
-            .mapInArrow(similar, f"a {kind}, b {kind}"))
+            .mapInArrow(compare, f"a {kind}, b {kind}, near double, linked boolean"))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the distinct pairs ``a, b`` whose sets are similar enough."""
+    return _compared(pairs, sets, percent).where("linked").select("a", "b")
 
 
 def _joined_parts(parts: DataFrame, links: DataFrame) -> DataFrame:
@@ -142,10 +151,8 @@ def _hub_meetings(index: DataFrame, percent: int) -> DataFrame:
             .select(F.greatest("doc", "hub.doc").alias("a"), F.least("doc", "hub.doc").alias("b")).distinct())
 
 
-def _all_meetings(index: DataFrame, percent: int) -> DataFrame:
-    """All pairs of documents of different components that share a key and may be similar enough."""
-    parts = index.select("key", "part").distinct().groupBy("key").agg(F.count("*").alias("parts")).where("parts > 1")
-    index = stored(index.join(parts, "key"), "open-index")
+def _entries(index: DataFrame, percent: int) -> DataFrame:
+    """Keys under which documents of different components may meet: rare shingles, and pairs of frequent ones."""
     # A document's frequent keys are part of its own prefix, so the list is no longer than that.
     lists = (index.where(F.col("parts") > FREQUENT).groupBy("doc", "n", "part")
              .agg(F.sort_array(F.collect_list(F.struct("place", "key"))).alias("keys")))
@@ -158,11 +165,60 @@ def _all_meetings(index: DataFrame, percent: int) -> DataFrame:
     single = index.where((F.col("parts") <= FREQUENT) | (percent * F.col("n") <= 100)).select(
         F.struct("key", F.lit(None).cast("long").alias("second")).alias("key"), "doc", "n", "part", "place",
         F.lit(2).alias("met"))
-    entries = single.unionByName(pairs).withColumn("key", F.xxhash64("key"))
-    left, right = entries.alias("l"), entries.alias("r")
-    return (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.part") < F.col("r.part"))
-                      & _can_link("l", "r", percent))
-            .select(F.greatest("l.doc", "r.doc").alias("a"), F.least("l.doc", "r.doc").alias("b")).distinct())
+    return single.unionByName(pairs).withColumn("key", F.xxhash64("key"))
+
+
+def _remaining_links(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that join all components of which any two documents are similar enough.
+
+    Components that share a key are compared by one document of each.  1 - similarity is a
+    distance: two documents can only link if the way from one to the other over those two isn't
+    too long.  So large groups of near copies that share no more than a passage are told apart at
+    once, and only documents far enough from the middle of their group meet in pairs.
+    """
+    parts = index.select("key", "part").distinct().groupBy("key").agg(F.count("*").alias("parts")).where("parts > 1")
+    index = stored(index.join(parts, "key"), "open-index")
+    middles = (index.groupBy("part").agg(F.min(F.struct("own", "doc")).alias("first"), (F.min("doc") != F.max("doc")).alias("many"))
+               .select("part", F.col("first.doc").alias("middle"), "many"))
+    middles = stored(middles, "middles")
+    entries = _entries(index, percent)
+    # The smallest set and the longest rest of a component stand for all its documents under a key.
+    groups = entries.groupBy("key", "part").agg(F.min("n").alias("n"), F.max(F.col("n") - F.col("place")).alias("rest"), F.max("met").alias("met"))
+    groups = groups.withColumn("place", F.col("n") - F.col("rest"))
+    left, right = groups.alias("l"), groups.alias("r")
+    meeting = (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.part") < F.col("r.part")) & _can_link("l", "r", percent))
+               .select(F.col("l.part").alias("part_a"), F.col("r.part").alias("part_b")).distinct())
+
+    def side(table: DataFrame, name: str) -> DataFrame:
+        return table.select(*(F.col(c).alias(f"{c}_{name}") for c in table.columns))
+
+    meeting = stored(meeting.join(side(middles, "a"), "part_a").join(side(middles, "b"), "part_b")
+                     .withColumnsRenamed({"middle_a": "a", "middle_b": "b"}), "meeting-parts")
+    compared = stored(_compared(meeting.select("a", "b"), sets, percent), "compared-parts")
+    linked = compared.where("linked").select("a", "b")
+    # How much further apart than linked documents the middles are; a little less, since the distances are rounded.
+    apart = (meeting.where("many_a or many_b").join(compared.where("not linked"), ["a", "b"])
+             .select("part_a", "part_b", (percent / 100 - F.col("near") - 1e-9).alias("gap")))
+    wide = middles.where("many").join(apart.select(F.explode(F.array("part_a", "part_b")).alias("part")).distinct(), "part")
+    members = index.select("part", "doc").distinct()
+    ways = (members.join(wide, "part").where("doc != middle").select(F.col("doc").alias("a"), F.col("middle").alias("b")))
+    ways = _compared(ways, sets, percent).select(F.col("a").alias("doc"), (1 - F.col("near")).alias("way"))
+    members = stored(members.join(ways, "doc", "left").select("part", "doc", F.coalesce("way", F.lit(0.0)).alias("way")), "ways")
+    longest = members.groupBy("part").agg(F.max("way").alias("longest"))
+    open_pairs = stored(apart.join(side(longest, "a"), "part_a").join(side(longest, "b"), "part_b")
+                        .where("gap <= longest_a + longest_b"), "open-parts")
+    placed = entries.join(members.drop("part"), "doc")
+
+    def far(name: str, other: str) -> DataFrame:
+        rows = placed.withColumnRenamed("part", f"part_{name}").join(open_pairs, f"part_{name}")
+        return rows.where(F.col("way") >= F.col("gap") - F.col(f"longest_{other}")).select(
+            "key", "part_a", "part_b", "gap", "doc", "n", "place", "met", "way")
+
+    left, right = far("a", "b").alias("l"), far("b", "a").alias("r")
+    same = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in ("key", "part_a", "part_b")]
+    pairs = (left.join(right, same[0] & same[1] & same[2] & (F.col("l.way") + F.col("r.way") >= F.col("l.gap")) & _can_link("l", "r", percent))
+             .select(F.greatest("l.doc", "r.doc").alias("a"), F.least("l.doc", "r.doc").alias("b")).distinct())
+    return linked.unionByName(_verified(pairs, sets, percent))
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -189,7 +245,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
         found = stored(_verified(_hub_meetings(index.join(parts, "doc"), percent), sets, percent), "near-links")
         joined = found.count()
         parts = _joined_parts(parts, found)
-    parts = _joined_parts(parts, _verified(_all_meetings(index.join(parts, "doc"), percent), sets, percent))
+    parts = _joined_parts(parts, _remaining_links(index.join(parts, "doc"), sets, percent))
     groups = classes.join(parts.withColumnsRenamed({"doc": "first_id", "part": "component"}), "first_id")
     return (documents.select("doc_id", "n_shingles", F.when(F.col("prefix").isNotNull(), F.col("set_key")).alias("set_key"))
             .join(groups, "set_key", "left")

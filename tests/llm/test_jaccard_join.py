@@ -7,6 +7,7 @@ import pytest
 from docland.llm import jaccard_join
 from docland.llm.components import components
 from docland.llm.jaccard_join import near_duplicates, without_near_duplicates
+from docland.llm.stored import stored
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -80,3 +81,19 @@ def test_components_of_chains_stars_and_loops(spark):
     for row in components(spark.createDataFrame(links, "a long, b long")).collect():
         expected[row.component].add(row.node)
     assert expected == {100: set(range(100, 161)), 7: {7, *range(20, 60)}, 1: {1, 2}}
+
+
+def test_large_groups_that_share_a_passage_form_no_pairs_of_documents(spark, monkeypatch):
+    counts = {}
+
+    def recorded(table, name):
+        found = stored(table, name)
+        counts[name] = found.count()
+        return found
+
+    monkeypatch.setattr(jaccard_join, "stored", recorded)
+    passage = prose(99, 60)
+    texts = [f"{prose(seed, 90)} {passage} last{k}" for seed in (11, 12) for k in range(50)]
+    found = {r.doc_id: r.component_id for r in near_duplicates(documents(spark, texts)).collect()}
+    assert found == {k: k // 50 * 50 for k in range(100)}
+    assert counts["meeting-parts"] <= 1 and counts["open-parts"] == 0
