@@ -10,7 +10,7 @@ under a key are compared in full.
 What keeps large groups of near copies cheap: documents with equal sets are
 compared once, and a document is first compared with one other under its keys.
 Components that are still apart after that are compared by a document in the middle of
-each, and in pairs of documents only where these two aren't far enough apart.
+each, and by pairs of documents only where these two aren't far enough apart.
 """
 
 from __future__ import annotations
@@ -139,16 +139,16 @@ def _can_link(one: str, two: str, percent: int) -> Column:
 
 
 def _hub_meetings(index: DataFrame, percent: int) -> DataFrame:
-    """For each document one of another component under its keys, the one most like others.
+    """For each document one of another component that is the most like others under most of its keys.
 
     That is the one with the smallest part of shingles of its own; in a group of near
-    copies it is the text that the others vary.
+    copies it is the text that the others vary, and they share many keys with it.
     """
     entry = F.struct("own", "doc", "part", "n", "place", "met")
     hubs = index.groupBy("key").agg(F.min(entry).alias("hub"))
     return (index.alias("l").join(hubs, "key").where("hub.part != l.part").where(_can_link("l", "hub", percent))
-            .groupBy("l.doc").agg(F.min("hub").alias("hub"))
-            .select(F.greatest("doc", "hub.doc").alias("a"), F.least("doc", "hub.doc").alias("b")).distinct())
+            .groupBy("l.doc").agg(F.mode("hub.doc", True).alias("hub"))
+            .select(F.greatest("doc", "hub").alias("a"), F.least("doc", "hub").alias("b")).distinct())
 
 
 def _entries(index: DataFrame, percent: int) -> DataFrame:
@@ -174,7 +174,7 @@ def _remaining_links(index: DataFrame, sets: DataFrame, percent: int) -> DataFra
     Components that share a key are compared by one document of each.  1 - similarity is a
     distance: two documents can only link if the way from one to the other over those two isn't
     too long.  So large groups of near copies that share no more than a passage are told apart at
-    once, and only documents far enough from the middle of their group meet in pairs.
+    once, and documents meet in pairs only where groups reach far enough towards each other.
     """
     parts = index.select("key", "part").distinct().groupBy("key").agg(F.count("*").alias("parts")).where("parts > 1")
     index = stored(index.join(parts, "key"), "open-index")
@@ -186,37 +186,32 @@ def _remaining_links(index: DataFrame, sets: DataFrame, percent: int) -> DataFra
     groups = entries.groupBy("key", "part").agg(F.min("n").alias("n"), F.max(F.col("n") - F.col("place")).alias("rest"), F.max("met").alias("met"))
     groups = groups.withColumn("place", F.col("n") - F.col("rest"))
     left, right = groups.alias("l"), groups.alias("r")
-    meeting = (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.part") < F.col("r.part")) & _can_link("l", "r", percent))
-               .select(F.col("l.part").alias("part_a"), F.col("r.part").alias("part_b")).distinct())
+    meeting = stored(left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.part") < F.col("r.part")) & _can_link("l", "r", percent))
+                     .select(F.col("l.key").alias("key"), F.col("l.part").alias("part_a"), F.col("r.part").alias("part_b")), "meetings")
 
     def side(table: DataFrame, name: str) -> DataFrame:
         return table.select(*(F.col(c).alias(f"{c}_{name}") for c in table.columns))
 
-    meeting = stored(meeting.join(side(middles, "a"), "part_a").join(side(middles, "b"), "part_b")
+    middle_pairs = stored(meeting.select("part_a", "part_b").distinct().join(side(middles, "a"), "part_a").join(side(middles, "b"), "part_b")
                      .withColumnsRenamed({"middle_a": "a", "middle_b": "b"}), "meeting-parts")
-    compared = stored(_compared(meeting.select("a", "b"), sets, percent), "compared-parts")
+    compared = stored(_compared(middle_pairs.select("a", "b"), sets, percent), "compared-parts")
     linked = compared.where("linked").select("a", "b")
     # How much further apart than linked documents the middles are; a little less, since the distances are rounded.
-    apart = (meeting.where("many_a or many_b").join(compared.where("not linked"), ["a", "b"])
+    apart = (middle_pairs.where("many_a or many_b").join(compared.where("not linked"), ["a", "b"])
              .select("part_a", "part_b", (percent / 100 - F.col("near") - 1e-9).alias("gap")))
     wide = middles.where("many").join(apart.select(F.explode(F.array("part_a", "part_b")).alias("part")).distinct(), "part")
-    members = index.select("part", "doc").distinct()
-    ways = (members.join(wide, "part").where("doc != middle").select(F.col("doc").alias("a"), F.col("middle").alias("b")))
-    ways = _compared(ways, sets, percent).select(F.col("a").alias("doc"), (1 - F.col("near")).alias("way"))
-    members = stored(members.join(ways, "doc", "left").select("part", "doc", F.coalesce("way", F.lit(0.0)).alias("way")), "ways")
-    longest = members.groupBy("part").agg(F.max("way").alias("longest"))
-    open_pairs = stored(apart.join(side(longest, "a"), "part_a").join(side(longest, "b"), "part_b")
-                        .where("gap <= longest_a + longest_b"), "open-parts")
-    placed = entries.join(members.drop("part"), "doc")
-
-    def far(name: str, other: str) -> DataFrame:
-        rows = placed.withColumnRenamed("part", f"part_{name}").join(open_pairs, f"part_{name}")
-        return rows.where(F.col("way") >= F.col("gap") - F.col(f"longest_{other}")).select(
-            "key", "part_a", "part_b", "gap", "doc", "n", "place", "met", "way")
-
-    left, right = far("a", "b").alias("l"), far("b", "a").alias("r")
-    same = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in ("key", "part_a", "part_b")]
-    pairs = (left.join(right, same[0] & same[1] & same[2] & (F.col("l.way") + F.col("r.way") >= F.col("l.gap")) & _can_link("l", "r", percent))
+    ways = (index.select("part", "doc").distinct().join(wide, "part").where("doc != middle")
+            .select(F.col("doc").alias("a"), F.col("middle").alias("b"), "part"))
+    longest = (_compared(ways.select("a", "b"), sets, percent).join(ways.select("a", "part"), "a")
+               .groupBy("part").agg(F.max(1 - F.col("near")).alias("longest")))
+    # A component of one document reaches nowhere.
+    longest = stored(middles.select("part").join(longest, "part", "left").select("part", F.coalesce("longest", F.lit(0.0)).alias("longest")), "reaches")
+    near = stored(apart.join(side(longest, "a"), "part_a").join(side(longest, "b"), "part_b")
+                  .where("gap <= longest_a + longest_b").select("part_a", "part_b"), "near-parts")
+    places = (meeting.join(near, ["part_a", "part_b"]).select("key", F.explode(F.array("part_a", "part_b")).alias("part")).distinct())
+    meeting_entries = entries.join(places, ["key", "part"], "left_semi")
+    left, right = meeting_entries.alias("l"), meeting_entries.alias("r")
+    pairs = (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.part") < F.col("r.part")) & _can_link("l", "r", percent))
              .select(F.greatest("l.doc", "r.doc").alias("a"), F.least("l.doc", "r.doc").alias("b")).distinct())
     return linked.unionByName(_verified(pairs, sets, percent))
 

@@ -86,9 +86,11 @@ def _encoder(path: str) -> ChunkEncoder:
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = []
         for text in texts:
-            if _SPACED_WORDS.fullmatch(text):  # the model can take the pieces without the steps before it
-                pieces = _PIECES.findall(text)
-                found.append(piece(text) if len(pieces) == 1 else list(itertools.chain.from_iterable(map(known, pieces))))
+            # The model can take words of letters as they are, without the steps that come before it.
+            if text[1:].isalpha() and text[0] == " " and (text.isascii() or max(text) < "\u0180"):
+                found.append([token.id for token in tokenize(to_signs(text.encode(), "strict", signs)[0])])
+            elif _SPACED_WORDS.fullmatch(text):
+                found.append(list(itertools.chain.from_iterable(map(known, _PIECES.findall(text)))))
             else:
                 found.append(tokenizer.encode(text, add_special_tokens=False).ids)
         lengths = np.fromiter(map(len, found), np.int64, len(found))

@@ -96,4 +96,4 @@ def test_large_groups_that_share_a_passage_form_no_pairs_of_documents(spark, mon
     texts = [f"{prose(seed, 90)} {passage} last{k}" for seed in (11, 12) for k in range(50)]
     found = {r.doc_id: r.component_id for r in near_duplicates(documents(spark, texts)).collect()}
     assert found == {k: k // 50 * 50 for k in range(100)}
-    assert counts["meeting-parts"] <= 1 and counts["open-parts"] == 0
+    assert counts["meeting-parts"] <= 1 and counts["near-parts"] == 0
