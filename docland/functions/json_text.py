@@ -6,6 +6,7 @@ codegen and never ship rows to Python.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -24,20 +25,24 @@ from pyspark.sql.types import (
 )
 
 
+_SETTING = threading.RLock()
+
+
 @contextmanager
 def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
     """Expressions built inside parse objects that repeat a key, and take its last value.
 
     Spark fixes the setting when an expression is built, so it needn't last until
-    the query runs.
+    the query runs.  Loads that run in several threads of one session take turns.
     """
     name = "spark.sql.variant.allowDuplicateKeys"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    with _SETTING:
+        before = spark.conf.get(name)
+        spark.conf.set(name, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
 
 
 _JSON_BLANKS = " \t\n\r"
@@ -68,9 +73,19 @@ def with_telling_fractions(text: Column) -> Column:
 
     A parser drops their zeros, and merged with integers they can't be told from
     integers that are too wide for a bigint. Only the inferred types matter, so
-    the digit added here never reaches a table.
+    the digit added here never reaches a table.  Strings, and so the names of keys, stay as
+    they are: once escaped signs are out of the way, every other piece between quotes is one.
     """
-    return F.regexp_replace(text, r"(?<=[:,\[\s])(-?\d+\.0+)(?=\s*[,}\]])", "$11")
+    escaped = {"\\\\": "\ufdd0", '\\"': "\ufdd1"}
+    hidden = text
+    for sign, stand_in in escaped.items():
+        hidden = F.replace(hidden, F.lit(sign), F.lit(stand_in))
+    told = F.transform(F.split(hidden, '"', -1), lambda piece, k: F.when(
+        k % 2 == 0, F.regexp_replace(piece, r"(?<=[:,\[\s])(-?\d+\.0+)(?=\s*[,}\]])", "$11")).otherwise(piece))
+    shown = F.array_join(told, '"')
+    for sign, stand_in in escaped.items():
+        shown = F.replace(shown, F.lit(stand_in), F.lit(sign))
+    return F.when(F.contains(text, F.lit(".0")), shown).otherwise(text)
 
 
 def parse_object_variant(text: Column) -> Column:

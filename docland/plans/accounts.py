@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docland.operators.flatten import flatten, infer_json_schemas
-from docland.runtime import new_run_dir, read_table
+from docland.runtime import existing_table, new_run_dir, read_table
 from docland.sinks.writer import check_write_mode
 from docland.sources.account_lines import date_forms, scan_documents, split_lines
 from docland.sources.control import MarkStore
@@ -45,7 +45,10 @@ def load_account_lines(spark: SparkSession, lines: DataFrame, landing_path: str,
     """
     checked = check_write_mode(mode)
     docs, quarantine = scan_documents(lines)
-    quarantine.select("file_name", "line_no", "line").write.mode("append").parquet(quarantine_path)
+    bad, known = quarantine.select("file_name", "line_no", "line").distinct(), existing_table(spark, quarantine_path)
+    if known is not None:  # each line is set aside once, however often it is loaded
+        bad = bad.join(known, bad.columns, "left_anti")
+    bad.write.mode("append").parquet(quarantine_path)
     documents = docs.drop("line_id", "file_name", "line_no")
     schemas = infer_json_schemas(documents)
     stats = Observation(f"account_documents_{uuid.uuid4().hex[:8]}")

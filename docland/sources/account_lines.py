@@ -24,7 +24,7 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Timest
 
 from docland.functions.json_text import is_json_object, repeated_keys_allowed, spark_type_from_variant_schema
 from docland.functions.text import trim_blanks
-from docland.functions.timestamps import ISO_INSTANT, millis_to_instant, text_to_instant
+from docland.functions.timestamps import millis_to_instant, text_to_instant
 
 def _path(key: str, *inner: str) -> str:
     parts = [key, *inner]
@@ -43,8 +43,7 @@ def split_lines(lines: DataFrame, line: str = "line") -> tuple[DataFrame, DataFr
     marked = lines.select("*", text.alias("_text"), is_json_object(text).alias("_is_object"))
     nonempty = marked.where(F.col("_text") != "")
     with repeated_keys_allowed(lines.sparkSession):
-        docs = nonempty.where(F.col("_is_object")).select(
-            *[c for c in lines.columns if c != line], F.try_parse_json(F.col("_text")).alias("doc"))
+        docs = nonempty.where(F.col("_is_object")).select(*lines.columns, F.try_parse_json(F.col("_text")).alias("doc"))
     quarantine = nonempty.where(~F.col("_is_object")).select(*lines.columns)
     return docs, quarantine
 
@@ -62,12 +61,13 @@ def _wrapper_probe(doc: Column, key: str) -> dict[str, Column]:
 _WRAPPER = r"^OBJECT<`?\$({names})`?:"
 
 
-def infer_document_types(docs: DataFrame, doc: str = "doc") -> dict[str, tuple[str, DataType]]:
+def infer_document_types(docs: DataFrame, doc: str = "doc", cursor: str = "updatedAt") -> dict[str, tuple[str, DataType]]:
     """Field name -> (form, Spark type) for every top-level key of the documents.
 
     Forms: 'date', 'oid', 'long' and 'number' for fields whose values all fit,
     wrapped or not, and 'plain' otherwise; a field that mixes wrapped values
-    with others is text, so that no value is lost. One aggregation grouped by
+    with others is text, so that no value is lost. The ``cursor`` is always a
+    date, also as plain text; plain text of other fields stays text, with its offset. One aggregation grouped by
     key over the documents' top-level entries counts the forms and merges the
     plain values' types; it is combined on each task first.
     """
@@ -78,12 +78,11 @@ def infer_document_types(docs: DataFrame, doc: str = "doc") -> dict[str, tuple[s
     def wrapped(names: str) -> Column:
         return schema.rlike(_WRAPPER.format(names=names))
 
-    text = F.when(schema == "STRING", F.try_variant_get(F.col("value"), "$", "string"))
     whole = schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | wrapped("numberLong")
     number = whole | schema.startswith("DECIMAL") | schema.isin("DOUBLE", "FLOAT")
     stats = typed.where(schema != "VOID").groupBy("key").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(wrapped("date") | text.rlike(ISO_INSTANT)).alias("date"),
+        F.count_if(wrapped("date")).alias("date"),
         F.count_if(wrapped("oid") | (schema == "STRING")).alias("text"),
         F.count_if(wrapped("oid")).alias("oid"),
         F.count_if(whole).alias("whole"),
@@ -93,7 +92,7 @@ def infer_document_types(docs: DataFrame, doc: str = "doc") -> dict[str, tuple[s
     # Keys with nulls only are text columns.
     out = {row.key: ("plain", StringType()) for row in typed.select("key").distinct().collect()}
     for row in stats.collect():
-        if row.date == row.n:
+        if row.date == row.n or row.key == cursor:
             out[row.key] = ("date", TimestampType())
         elif row.oid and row.text == row.n:
             out[row.key] = ("oid", StringType())
@@ -130,14 +129,20 @@ def unwrap_field(doc: Column, key: str, form: str, dtype: DataType) -> Column:
     return F.try_variant_get(doc, _path(key), dtype.simpleString())
 
 
-def scan_documents(lines: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Typed documents (keys in sorted order, then the source columns) and the quarantine."""
+def scan_documents(lines: DataFrame, line: str = "line", cursor: str = "updatedAt") -> tuple[DataFrame, DataFrame]:
+    """Typed documents (keys in sorted order, then the source columns) and the quarantine.
+
+    A document whose ``cursor`` can't be read has a NULL there, and its line is in the quarantine too.
+    """
     docs, quarantine = split_lines(lines, line)
-    types = infer_document_types(docs)
+    types = infer_document_types(docs, cursor=cursor)
     d = F.col("doc")
-    fields = [unwrap_field(d, k, form, t).cast(t).alias(k) for k, (form, t) in types.items()]
-    keep = [c for c in docs.columns if c != "doc"]
-    return docs.select(*fields, *keep), quarantine
+    fields = {k: unwrap_field(d, k, form, t).cast(t) for k, (form, t) in types.items()}
+    if cursor in fields:
+        given = F.schema_of_variant(F.variant_get(d, _path(cursor), "variant"))
+        quarantine = quarantine.unionByName(docs.where((given != "VOID") & fields[cursor].isNull()).select(*lines.columns))
+    keep = [c for c in lines.columns if c != line]
+    return docs.select(*(field.alias(k) for k, field in fields.items()), *keep), quarantine
 
 
 def date_forms(docs: DataFrame, key: str = "updatedAt") -> DataFrame:

@@ -9,6 +9,7 @@ import uuid
 import pytest
 from pyspark.sql.types import DecimalType, DoubleType, LongType
 
+from docland.plans.accounts import load_account_lines
 from docland.operators.flatten import flatten, infer_json_schemas
 from docland.operators.incremental import CAMPAIGN, CONTACT, MAILING, new_json_keys
 from docland.plans.campaigns import deleted_at_source
@@ -135,3 +136,24 @@ def test_deletes_show_in_the_newest_listing_only(spark):
     listings = spark.createDataFrame([(k, _day(d)) for k, d in listed], "_id string, listed_at timestamp")
     (row,) = deleted_at_source(exports, listings).selectExpr("_id", "unix_seconds(missing_since) AS since").collect()
     assert (row._id, row.since) == ("gone", int(_day(40).timestamp()))
+
+
+def test_key_names_that_hold_numbers_stay(spark):
+    flat = flatten(_texts(spark, '{"v 5.0, beta": 7, "s": "x: 6.0, ", "q\\\\": 3.0, \\"": 2, "n": 6.0}', '{"n": 1}'))
+    row = flat.orderBy("id").first().asDict()
+    assert [v for name, v in row.items() if name.startswith("j_v_5_0") and "1" not in name] == [7]
+    assert (row["j_s"], row["j_n"]) == ("x: 6.0, ", 6.0) and 2 in row.values()
+
+
+def test_account_dates_that_cannot_be_read_and_other_texts(spark, root):
+    # Made-up documents: one unreadable cursor, and a text field that holds a date with an offset.
+    texts = [{"_id": {"$oid": "a"}, "updatedAt": "n/a", "note": "2025-05-01T02:00:00+02:00"},
+             {"_id": {"$oid": "b"}, "updatedAt": {"$date": "2025-05-02T00:00:00Z"}}, {"_id": {"$oid": "c"}, "updatedAt": None}]
+    lines = spark.createDataFrame([("f", k, json.dumps(text)) for k, text in enumerate(texts)] + [("f", 9, "{broken")],
+                                  "file_name string, line_no long, line string")
+    for _ in range(2):
+        load_account_lines(spark, lines, f"{root}/landing", f"{root}/quarantine", mode="overwrite")
+    landed = {r["_id"]: r for r in spark.read.parquet(f"{root}/landing").collect()}
+    assert len(landed) == 3 and [k for k in sorted(landed) if landed[k].updatedAt] == ["b"]
+    assert landed["a"].note == "2025-05-01T02:00:00+02:00"
+    assert sorted(r.line_no for r in spark.read.parquet(f"{root}/quarantine").collect()) == [0, 9]
