@@ -139,10 +139,9 @@ def test_deletes_show_in_the_newest_listing_only(spark):
 
 
 def test_key_names_that_hold_numbers_stay(spark):
-    flat = flatten(_texts(spark, '{"v 5.0, beta": 7, "s": "x: 6.0, ", "q\\\\": 3.0, \\"": 2, "n": 6.0}', '{"n": 1}'))
+    flat = flatten(_texts(spark, '{"v 5.0, beta": 7, "s": "x: 6.0, ", "r\\": 2.0, ": 2, "n": 6.0}', '{"n": 1}'))
     row = flat.orderBy("id").first().asDict()
-    assert [v for name, v in row.items() if name.startswith("j_v_5_0") and "1" not in name] == [7]
-    assert (row["j_s"], row["j_n"]) == ("x: 6.0, ", 6.0) and 2 in row.values()
+    assert (row["j_v_5_0__beta"], row["j_s"], row["j_n"]) == (7, "x: 6.0, ", 6.0) and 2 in row.values()
 
 
 def test_account_dates_that_cannot_be_read_and_other_texts(spark, root):
