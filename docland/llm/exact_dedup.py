@@ -49,9 +49,10 @@ def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col:
     """The rows of ``docs`` that stay, with their columns; a row repeated with its id and text stays once."""
     kept = (exact_duplicates(docs, id_col, text_col, keep).where("kept")
             .select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_sha256")))
-    rows = docs.withColumn("_sha256", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
-    same = rows[id_col].eqNullSafe(kept["_kept_id"]) & (rows["_sha256"] == kept["_kept_sha256"])
-    return rows.join(kept, same, "left_semi").dropDuplicates([id_col, "_sha256"]).drop("_sha256")
+    # The columns travel as one, so that none of them can clash with those needed here.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("sha256"))
+    same = rows["id"].eqNullSafe(kept["_kept_id"]) & (rows["sha256"] == kept["_kept_sha256"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "sha256"]).select("row.*")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

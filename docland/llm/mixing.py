@@ -162,9 +162,10 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataF
     """The rows that the mix takes, each as often as it does, with the columns of ``docs``."""
     copies = (mix_to_targets(docs, id_col, **options).groupBy(F.col("doc_id").alias("_mix_id"))
               .agg(F.max("copies").alias("_mix_copies")).where("_mix_copies > 0"))
-    return (docs.join(copies, docs[id_col].eqNullSafe(copies["_mix_id"]))
-            .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))))
-            .select(*(docs[c] for c in docs.columns)))
+    # The columns travel as one, so that none of them can clash with those needed here.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+    return (rows.join(copies, rows["id"].eqNullSafe(copies["_mix_id"]))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("_mix_copies")))).select("row.*"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
