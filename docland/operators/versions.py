@@ -109,3 +109,14 @@ def merge_current(target: DataFrame, incoming: DataFrame, key: str = "_id",
 def mailing_latest(mailings: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Latest version of each mailing: greatest cursor, then greatest export time."""
     return latest_per_key(mailings, "_id", recency_key(), columns)
+
+
+def one_per_instant(df: DataFrame, order: list[Column], key: str = "_id", cursor: str = "updatedAt") -> DataFrame:
+    """Versions with a cursor, one for each key and instant: the first under ``order`` (ascending).
+
+    Rows that ``order`` leaves tied are settled by their JSON text, so the pick never depends on row order.
+    """
+    ranked = F.struct(*(o.alias(f"_k{i}") for i, o in enumerate(order)), F.to_json(F.struct("*")).alias("_text"))
+    rest = [c for c in df.columns if c not in (key, cursor)]
+    return (df.where(F.col(cursor).isNotNull()).select(key, cursor, ranked.alias("_order"), F.struct(*rest).alias("_row"))
+            .groupBy(key, cursor).agg(F.min_by("_row", "_order").alias("_row")).select(key, cursor, "_row.*"))

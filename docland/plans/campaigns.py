@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from docland.functions.text import clean_lower, clean_lower_nfc
 from docland.functions.timestamps import seconds_between
+from docland.operators.changes import version_changes
 from docland.operators.flatten import explode_rows, flatten, flatten_struct
 from docland.operators.joins import skew_safe_join
 from docland.operators.versions import (
     campaign_current_rows,
     latest_per_key,
     merge_current,
+    one_per_instant,
     recency_key,
 )
 from docland.operators.versions import campaign_current_state as current_state
@@ -57,6 +59,18 @@ def campaign_current_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/current/v2")
 
 
+def campaign_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit log: each column that a campaign version changed, from what and to what.
+
+    A version exported late takes its place by its cursor.  Of versions with one cursor, the one
+    that the current state would choose counts.
+    """
+    order = [*recency_key(tie="name"), F.col("owner.id"), F.col("archived")]
+    versions = one_per_instant(_campaigns(spark, tables_dir), order).drop("_exported_at")
+    return version_changes(versions, "_id", "updatedAt").select(
+        "_id", "updatedAt", "field", "previous_updatedAt", "old_value", "new_value")
+
+
 def campaign_step_channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Steps and campaigns per normalised channel over current campaign versions.
 

@@ -26,6 +26,11 @@ class TableSet:
         published = existing_table(self.spark, f"{self.path}/published")
         return published.orderBy(F.desc("number")).first() if published is not None else None
 
+    def exists(self, name: str | None = None) -> bool:
+        """Whether anything has been published, or the last published version has the table ``name``."""
+        newest = self._newest()
+        return newest is not None and (name is None or existing_table(self.spark, f"{self.path}/{newest['version']}/{name}") is not None)
+
     def write(self, tables: dict[str, DataFrame]) -> None:
         """Replace the whole set by ``tables``; they may be made from the set's own tables."""
         newest = self._newest()

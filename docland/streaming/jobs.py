@@ -12,7 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docland.operators.incremental import CAMPAIGN, CONTACT, MAILING, stored_json_schemas
 from docland.sources.control import configured_columns, latest_mark_micros
+from docland.streaming.contact_changes import contact_change_stream
 from docland.streaming.landing import land_stream, read_exports
+from docland.streaming.silence import silence_stream
 from docland.streaming.state import current_state_stream, hourly_event_stream
 
 SPECS = {"campaign": CAMPAIGN, "contact": CONTACT, "mailing": MAILING}
@@ -46,3 +48,16 @@ def start_hourly_events_stream(spark: SparkSession, export_dir: str, reference:
     """Hourly distinct mailing events by type from the mailing export stream."""
     return hourly_event_stream(read_exports(spark, export_dir, reference.schema), table_path, checkpoint_dir,
                                available_now)
+
+
+def start_contact_change_stream(spark: SparkSession, mailing_dir: str, change_dir: str, mailings: DataFrame, changes: DataFrame,
+                                table_path: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Match contact changes to the mailings before them from both export streams."""
+    return contact_change_stream(read_exports(spark, mailing_dir, mailings.schema), read_exports(spark, change_dir, changes.schema),
+                                 table_path, checkpoint_dir, available_now)
+
+
+def start_silence_stream(spark: SparkSession, export_dir: str, reference: DataFrame, table_path: str,
+                         checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Keep alerts on mailings without any event up to date from the mailing export stream."""
+    return silence_stream(read_exports(spark, export_dir, reference.schema), table_path, checkpoint_dir, available_now)

@@ -9,6 +9,9 @@ stops, restarts and lost executors.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -32,10 +35,24 @@ def read_exports(spark: SparkSession, export_dir: str, schema: StructType,
     return reader.load(export_dir)
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on disk rather than in memory."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _DISK_STATE_STORE)  # read when a query starts
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
+def append_stream(df: DataFrame, path: str, checkpoint: str, available_now: bool,
+                  state_on_disk: bool = False) -> StreamingQuery:
+    """Append the rows of a stream to the Parquet table at ``path``, each batch exactly once."""
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(path)
+    with disk_state(df.sparkSession) if state_on_disk else nullcontext():
+        return writer.start(path)
 
 
 def land_stream(stream: DataFrame, spec: TableSpec, columns: list[str], json_schemas: JsonSchemas,
@@ -52,16 +69,10 @@ def land_stream(stream: DataFrame, spec: TableSpec, columns: list[str], json_sch
     if drop_repeated_versions:
         selected = selected.dropDuplicates([spec.key, spec.cursor])
     flat = flatten_increment(selected, spec, columns, json_schemas, infer_missing=False)
-    conf = stream.sparkSession.conf
-    before = conf.get(_STATE_STORE)
-    conf.set(_STATE_STORE, _DISK_STATE_STORE)  # read when the query starts
-    try:
-        queries = [_start(flat, landing_path, f"{checkpoint_dir}/landing", available_now)]
-    finally:
-        conf.set(_STATE_STORE, before)
+    queries = [append_stream(flat, landing_path, f"{checkpoint_dir}/landing", available_now, state_on_disk=True)]
     if quarantine_path is not None and spec.cursor_is_text:
-        queries.append(_start(unreadable_cursors(stream, spec), quarantine_path, f"{checkpoint_dir}/quarantine",
-                              available_now))
+        queries.append(append_stream(unreadable_cursors(stream, spec), quarantine_path, f"{checkpoint_dir}/quarantine",
+                                     available_now))
     return queries
 
 

@@ -10,12 +10,15 @@ to it, and readers take the row of the highest batch per key.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docland.functions.text import clean_lower
 from docland.operators.versions import recency_key
+from docland.streaming.landing import disk_state
 
 EVENT_LATENESS = "35 days"
 """How late, in event time, an event may arrive and still be counted."""
@@ -78,11 +81,14 @@ def compact_keyed(spark: SparkSession, path: str, keys: list[str]) -> int | None
     return upto
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def upsert_stream(df: DataFrame, path: str, checkpoint: str, available_now: bool,
+                  state_on_disk: bool = False) -> StreamingQuery:
+    """Write the changed rows of a stream to the keyed table at ``path``, to be read by :func:`read_keyed`."""
     writer = (df.writeStream.outputMode("update").foreachBatch(_upsert_log(path))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with disk_state(df.sparkSession) if state_on_disk else nullcontext():
+        return writer.start()
 
 
 def current_state_stream(stream: DataFrame, table_path: str, checkpoint: str,
@@ -100,7 +106,7 @@ def current_state_stream(stream: DataFrame, table_path: str, checkpoint: str,
     newest = stream.groupBy("_id").agg(F.min(best).alias("_best"))
     rows = newest.select("_best._id", "_best.updatedAt", "_best._exported_at", "_best.name", "_best.owner_id",
                          "_best.archived")
-    return _start(rows, table_path, checkpoint, available_now)
+    return upsert_stream(rows, table_path, checkpoint, available_now)
 
 
 def read_current_state(spark: SparkSession, table_path: str) -> DataFrame:
@@ -122,7 +128,7 @@ def hourly_event_stream(stream: DataFrame, table_path: str, checkpoint: str,
     counts = (unique.groupBy(F.window("at", WINDOW).alias("w"), "event_type")
               .agg(F.count(F.lit(1)).alias("n_events"))
               .select(F.col("w.start").alias("window_start"), "event_type", "n_events"))
-    return _start(counts, table_path, checkpoint, available_now)
+    return upsert_stream(counts, table_path, checkpoint, available_now)
 
 
 def read_hourly_events(spark: SparkSession, table_path: str) -> DataFrame:
