@@ -42,6 +42,9 @@ CELL_SIZE, MOST_PIVOTS, CELLS = 500, 1024, 5
 #: Vectors that are compared with one another in one task; larger cells are split around pivots of their own.
 MOST_COMPARED = 4000
 
+#: Bytes of vectors that one task compares as neighbours of neighbours, about.
+GROUP_BYTES = 64 << 20
+
 #: A cell that keeps more than this part of the one it was split from holds vectors too alike for pivots to part.
 ALIKE = 0.9
 
@@ -160,7 +163,11 @@ def _neighbours_of_neighbours(graph: DataFrame, nodes: DataFrame, degree: int, l
     pairs = graph.select("node", "other", "since").union(back.where(F.col("rank") <= degree).select("node", "other", "since"))
     changed = pairs.where(F.col("since") == last).select("node").distinct()
     pairs = pairs.select("node", "other").distinct().join(changed, "node", "left_semi")
-    count = int(graph.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    # Each of the pairs brings a vector; the number of groups follows from their bytes, whatever the session's settings.
+    pairs = stored(pairs, "pairs")
+    size = nodes.select(F.octet_length("code")).first()
+    tasks = int(graph.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    count = max(tasks, pairs.count() * (size[0] if size else 0) // GROUP_BYTES + 1)
 
     def compared(table: pa.Table) -> pa.Table:
         table = table.sort_by("center")

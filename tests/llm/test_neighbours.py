@@ -43,6 +43,26 @@ def test_large_cells_are_split_by_nearness(spark, monkeypatch):
     assert hits >= 0.9 * 1000
 
 
+def test_descent_improves_the_first_lists(spark, monkeypatch):
+    """With few small cells for each vector, most near vectors are only found as neighbours of neighbours."""
+    for name, value in {"CELLS": 2, "CELL_SIZE": 40, "GROUP_BYTES": 50_000}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    vectors = np.random.default_rng(9).normal(size=(3000, 8))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    nodes = neighbours.stored(neighbours._nodes(table), "nodes")
+
+    def recall(graph):
+        found = {}
+        for row in graph.collect():
+            found.setdefault(row.node, set()).add(row.other)
+        return sum(len(found.get(k, set()) & {i for i, _ in _nearest(range(3000), vectors, k, 10)}) for k in range(0, 3000, 30)) / 1000
+
+    first = recall(neighbours._nearest(neighbours._in_cells(nodes, 10).withColumn("since", F.lit(0)), 10))
+    last = recall(neighbours.neighbour_graph(nodes, 10))
+    print(f"recall {first} before the descent, {last} after")
+    assert last >= max(0.9, first + 0.1)
+
+
 def test_nearest_of_many_nearly_equal_vectors(spark):
     random = np.random.default_rng(6)
     vectors = random.normal(size=16) + 0.001 * random.normal(size=(120, 16))
