@@ -226,3 +226,31 @@ def spark_type_from_variant_schema(text: str | None) -> DataType | None:
     if text is None:
         return None
     return _to_spark(_TypeText(text).read())
+
+
+def _kind(node) -> str | None:
+    if node[0] == "decimal":
+        # Integers up to 18 digits have names of their own, so shorter decimals were fractions.
+        return "integer" if node[2] == 0 and node[1] > 18 else "fraction"
+    if node[0] != "atom":
+        return node[0]
+    if node[1] in _INTEGER_NAMES:
+        return "integer"
+    if node[1] in _FRACTION_NAMES:
+        return "fraction"
+    return {"STRING": "string", "BOOLEAN": "boolean"}.get(node[1])
+
+
+def path_kinds_of_variant_schema(text: str | None) -> list[tuple[str, str]]:
+    """Each key path of one object's schema text with the kind of its value; nulls have none."""
+    node = ("atom", "VOID") if text is None else _TypeText(text).read()
+    found, objects = [], [((), node)] if node[0] == "object" else []
+    while objects:
+        above, node = objects.pop()
+        for name, child in node[1]:
+            path, kind = (*above, name), _kind(child)
+            if kind:
+                found.append((".".join(path), kind))
+            if kind == "object":
+                objects.append((path, child))
+    return found

@@ -70,7 +70,7 @@ def test_settings_parse_keeps_json_text_for_string_fields(spark, which):
 
 def _paths(value, prefix, out):
     for key, v in value.items():
-        path = f"{prefix}.{key}" if prefix else key
+        path = key if prefix is None else f"{prefix}.{key}"
         kind = _kind(v)
         if kind is not None:
             out.add((path, kind))
@@ -88,7 +88,7 @@ def test_json_type_conflicts_match_a_python_walk(spark, which):
             if value is None:
                 continue
             found: set = set()
-            _paths(value, "", found)
+            _paths(value, None, found)
             for path, kind in found:
                 kinds.setdefault((table, column, path), set()).add(kind)
     expected = {(t, c, p, tuple(sorted(k)), "double" if sorted(k) == ["fraction", "integer"] else "string")
@@ -98,6 +98,18 @@ def test_json_type_conflicts_match_a_python_walk(spark, which):
     assert got == expected
 
 
+def test_path_kinds_of_unusual_objects(spark):
+    values = [{}, {"a b": {"c:d": 1, "e`f": [1, "x"]}, "g<h": None}, {"a b": 2.5, "i, j": {}, "k": 10 ** 20},
+              {"a.b": {"ä": True}, "": {"": "text"}}, {"k": 7.0, "a b": {"c:d": "1"}}]
+    texts = [json.dumps(v, ensure_ascii=False) for v in values] * 2 + [None, "", "[1]", "{}{}", "plain"]
+    expected: set = set()
+    for value in values:
+        _paths(value, None, expected)
+    rows = spark.createDataFrame([("t", "c", text) for text in texts], "table_name string, column_name string, text string")
+    got = [(r.path, r.kind) for r in json_reports.json_path_kinds(rows).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
+
+
 # ---------------------------------------------------------------------------
 # Account export lines
 # ---------------------------------------------------------------------------
