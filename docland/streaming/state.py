@@ -10,7 +10,7 @@ to it, and readers take the row of the highest batch per key.
 
 from __future__ import annotations
 
-from contextlib import nullcontext
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docland.functions.text import clean_lower
 from docland.operators.versions import recency_key
-from docland.streaming.landing import disk_state
 
 EVENT_LATENESS = "35 days"
 """How late, in event time, an event may arrive and still be counted."""
@@ -26,7 +25,8 @@ EVENT_LATENESS = "35 days"
 WINDOW = "1 hour"
 
 
-def _upsert_log(path: str):
+def upsert_log(path: str) -> Callable[[DataFrame, int], None]:
+    """Writes the rows of a batch under its id, in place of those that an earlier try of the batch left."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -49,7 +49,7 @@ def _latest_snapshot(spark: SparkSession, path: str) -> tuple[DataFrame | None,
 
 
 def read_keyed(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current rows of a keyed table written by :func:`_upsert_log`: newest batch per key.
+    """Current rows of a keyed table written by :func:`upsert_log`: newest batch per key.
 
     Reading starts from the latest compacted snapshot, if any, and only the
     log batches after it (partition pruning on ``batch_id``).
@@ -81,14 +81,16 @@ def compact_keyed(spark: SparkSession, path: str, keys: list[str]) -> int | None
     return upto
 
 
-def upsert_stream(df: DataFrame, path: str, checkpoint: str, available_now: bool,
-                  state_on_disk: bool = False) -> StreamingQuery:
-    """Write the changed rows of a stream to the keyed table at ``path``, to be read by :func:`read_keyed`."""
-    writer = (df.writeStream.outputMode("update").foreachBatch(_upsert_log(path))
-              .option("checkpointLocation", checkpoint))
+def batch_stream(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Hand each batch of a stream, with its id, to ``write``."""
+    writer = df.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    with disk_state(df.sparkSession) if state_on_disk else nullcontext():
-        return writer.start()
+    return writer.start()
+
+
+def upsert_stream(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Write the changed rows of a stream to the keyed table at ``path``, to be read by :func:`read_keyed`."""
+    return batch_stream(df, upsert_log(path), checkpoint, available_now)
 
 
 def current_state_stream(stream: DataFrame, table_path: str, checkpoint: str,
