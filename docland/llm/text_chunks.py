@@ -65,7 +65,7 @@ class _Known:
         new = strings.filter(place.is_null())
         place = place.fill_null(-1).to_numpy().astype(np.int64)
         if len(new):
-            ids, lengths = self.encode([self.before + x for x in new.to_pylist()])
+            ids, lengths = self.encode([self.before + x for x in new.to_numpy(zero_copy_only=False)])
             place[place < 0] = np.arange(len(self.strings), len(self.strings) + len(new))
             self.strings = pa.concat_arrays([self.strings, new])
             self.ids = np.concatenate([self.ids, ids])

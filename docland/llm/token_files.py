@@ -6,7 +6,7 @@ frequent ones take a single byte.  ``documents`` has one row per document in
 ascending order of id, with two byte strings: ``control`` packs four 2-bit
 lengths into each byte, and ``data`` has the 1 to 4 bytes of every rank, lowest
 first.  Keeping the lengths apart lets a reader find all codes of a document at
-once, by table lookup and a running sum, instead of one after the other.
+once, by table lookup, instead of one after the other.
 
 Spark commits the files, so a lost or repeated task leaves none behind.
 """
@@ -17,6 +17,7 @@ import bisect
 import codecs
 import functools
 import itertools
+import operator
 import os
 import re
 import zlib
@@ -31,37 +32,39 @@ from docland.llm.stored import stored
 from docland.llm.text_chunks import ChunkEncoder, in_slices
 from docland.runtime import new_run_dir, read_table
 
-#: The four code lengths, 1 to 4 bytes, that each control byte stands for.
-LENGTHS = np.array([[(byte >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for byte in range(256)], np.int64)
+#: For each control byte, its four code lengths less one, each as a byte.
+_EXTRA = np.array([sum((byte >> shift & 3) << 4 * shift for shift in (0, 2, 4, 6)) for byte in range(256)], "<u4")
+#: For each code length less one, which of a value's four bytes are kept.
+_KEPT = np.array([0x1, 0x101, 0x10101, 0x1010101], "<u4")
 
 
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
     """Control and data bytes of unsigned 32-bit values."""
-    octets = np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(-1, 4)
+    octets = np.ascontiguousarray(values, "<u4").view(np.uint8)
     extra = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
     codes = np.zeros(-(-len(values) // 4) * 4, np.uint8)
     codes[:len(values)] = extra
     control = codes[0::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
-    return control.tobytes(), octets[np.arange(4) <= extra[:, None]].tobytes()
+    return control.tobytes(), octets.compress(_KEPT.take(extra).view(bool)).tobytes()
 
 
 def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     """The ``count`` values that ``pack`` stored."""
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:count]
-    starts = np.cumsum(lengths) - lengths
-    octets = np.frombuffer(data + b"\0\0\0", np.uint8)
-    values = np.zeros(count, np.uint32)
-    for k in range(int(lengths.max(initial=0))):
-        part = octets[np.minimum(starts + k, len(octets) - 1)].astype(np.uint32)
-        values |= np.where(lengths > k, part, np.uint32(0)) << np.uint32(8 * k)
-    return values
+    extra = _EXTRA.take(np.frombuffer(control, np.uint8)).view(np.uint8)[:count]
+    octets = np.zeros(4 * count, np.uint8)
+    octets[_KEPT.take(extra).view(bool)] = np.frombuffer(data, np.uint8)
+    return octets.view("<u4")
 
 
-_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", r"[.,;:!?#$%&*+/=@^_`~(){}\"\\-]+"  # no signs that special tokens are made of
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ſ", r".,;:!?#$%&*+/=@^_`~(){}\"\\\-"  # no signs that special tokens are made of
 #: A space and Latin words with nothing between them but marks and single line ends.
-_SPACED_WORDS = re.compile(rf" {_LETTERS}(?:(?:{_MARKS}\n?|\n){_LETTERS})*(?:{_MARKS})?\n?")
-#: The pieces that the split pattern cuts them into.
-_PIECES = re.compile(rf" ?{_LETTERS}|{_MARKS}|\n")
+_SPACED_WORDS = re.compile(rf" [{_LETTERS}]+(?:(?:[{_MARKS}]+\n?|\n)[{_LETTERS}]+)*[{_MARKS}]*")
+#: Bytes of these letters in UTF-8, as characters of the same numbers.
+_BYTES = "A-Za-z\x80-\xbf\xc3-\xc5"
+#: A token of spaced words that reaches across a place where the split pattern cuts them.
+_ACROSS = re.compile(rf"(?s)(?!.*[^{_BYTES}{_MARKS} \n]).*(?:[{_BYTES}{_MARKS}][ \n]|[{_BYTES}][{_MARKS}]|[{_MARKS}\n][{_BYTES}])")
+#: Spaced words that the model takes at once; its time for each grows with longer texts.
+_WORDS_AT_ONCE = 30
 
 
 def _byte_signs() -> str:
@@ -76,25 +79,29 @@ def _encoder(path: str) -> ChunkEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenize, signs, to_signs = tokenizer.model.tokenize, _byte_signs(), codecs.charmap_decode
-
-    def piece(text: str) -> list[int]:
-        return [token.id for token in tokenize(to_signs(text.encode(), "strict", signs)[0])]
-
-    known = functools.lru_cache(maxsize=200_000)(piece)
+    model, signs, to_signs, vocabulary = tokenizer.model, _byte_signs(), codecs.charmap_decode, tokenizer.get_vocab()
+    to_bytes = str.maketrans(signs, "".join(map(chr, range(256))))
+    # The model only joins neighbours into tokens that it has.  If none reaches across a cut, it can take
+    # many words in a row, without the steps that come before it, and each begins with the token of its space.
+    in_a_row = not model.ignore_merges and not any(_ACROSS.match(token.translate(to_bytes)) for token in vocabulary)
+    spaced = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+    spaced[[number for token, number in vocabulary.items() if token[0] == signs[0x20]]] = True
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = []
-        for text in texts:
-            # The model can take words of letters as they are, without the steps that come before it.
-            if text[1:].isalpha() and text[0] == " " and (text.isascii() or max(text) < "\u0180"):
-                found.append([token.id for token in tokenize(to_signs(text.encode(), "strict", signs)[0])])
-            elif _SPACED_WORDS.fullmatch(text):
-                found.append(list(itertools.chain.from_iterable(map(known, _PIECES.findall(text)))))
-            else:
-                found.append(tokenizer.encode(text, add_special_tokens=False).ids)
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(itertools.chain.from_iterable(found), np.uint32, lengths.sum()), lengths
+        plain = np.fromiter(map(bool, map(_SPACED_WORDS.fullmatch, texts)), bool, len(texts)) & in_a_row
+        words = list(itertools.compress(texts, plain))
+        rows = ("".join(words[k:k + _WORDS_AT_ONCE]).encode() for k in range(0, len(words), _WORDS_AT_ONCE))
+        tokens = itertools.chain.from_iterable(model.tokenize(to_signs(row, "strict", signs)[0]) for row in rows)
+        ids = np.fromiter(map(operator.attrgetter("id"), tokens), np.uint32)
+        other = [tokenizer.encode(text, add_special_tokens=False).ids for text in itertools.compress(texts, ~plain)]
+        lengths = np.empty(len(texts), np.int64)
+        lengths[plain] = np.diff(np.flatnonzero(spaced[ids]), append=len(ids))
+        lengths[~plain] = np.fromiter(map(len, other), np.int64, len(other))
+        if other:
+            order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+            ids = np.concatenate([ids, np.fromiter(itertools.chain.from_iterable(other), np.uint32)])
+            ids = ids[np.argsort(np.repeat(order, lengths[order]), kind="stable")]
+        return ids, lengths
 
     return ChunkEncoder(encode)
 

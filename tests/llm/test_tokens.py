@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -66,6 +67,36 @@ def test_token_files_hold_the_ids_of_the_library_in_order(spark, tmp_path):
         start += len(ids)
 
 
+def test_many_words_take_less_time_than_a_call_for_each():
+    tokenizers = pytest.importorskip("tokenizers")
+    library = tokenizers.Tokenizer.from_file(token_files.default_tokenizer())
+    chosen = random.Random(3)
+    # Made-up words, some with marks and line ends, and a few that aren't plain in between.
+    words = [" " + "".join(chosen.choices("abcdeghinorstué", k=5)) + chosen.choice(["", "", ",", ".\nThe"])
+             for _ in range(40_000)] + [" 12's", " 漢字"]
+    chosen.shuffle(words)
+    encode = token_files._encoder(token_files.default_tokenizer()).first.encode
+    begun = time.process_time()
+    ids, lengths = encode(words)
+    own, begun = time.process_time() - begun, time.process_time()
+    expected = [library.encode(word, add_special_tokens=False).ids for word in words]
+    assert own < (time.process_time() - begun) / 2
+    assert lengths.tolist() == list(map(len, expected)) and ids.tolist() == [k for one in expected for k in one]
+
+
+def test_tokens_that_reach_across_the_cuts_between_words_are_not_used(tmp_path):
+    tokenizers = pytest.importorskip("tokenizers")
+    # A made-up vocabulary with a token that the split pattern never lets a text have.
+    vocabulary = {sign: k for k, sign in enumerate(token_files._byte_signs())} | {"a.": 256, "ba": 257}
+    library = tokenizers.Tokenizer(tokenizers.models.BPE(vocabulary, [("a", "."), ("b", "a")]))
+    library.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
+    library.save(str(tmp_path / "made-up.json"))
+    words = [" a.", " ba.", " ba", " b.a"]
+    ids, lengths = token_files._encoder(str(tmp_path / "made-up.json")).first.encode(words)
+    expected = [library.encode(word).ids for word in words]
+    assert lengths.tolist() == list(map(len, expected)) and ids.tolist() == [k for one in expected for k in one]
+
+
 def test_forgetting_chunks_changes_no_ids(monkeypatch):
     monkeypatch.setattr(text_chunks, "REMEMBERED_CHUNKS", 50)
     monkeypatch.setattr(text_chunks, "BYTES_AT_ONCE", 300)
